@@ -342,3 +342,19 @@ FROM (SELECT category_name FROM new_entries UNION SELECT category_name FROM edit
 LEFT JOIN categories c ON c.name = n.category_name AND NOT c.archived
 WHERE n.category_name IS NOT NULL
 """
+
+ENTRY_RECEIPTS_SQL = """
+SELECT s.seq,
+  n.category_name || ' · ' || strftime(s.entry_date, '%Y-%m-%d')
+    || CASE WHEN s.payment_method IS NOT NULL THEN ' · ' || s.payment_method ELSE '' END AS caption,
+  CASE WHEN s.amount > 0 THEN '+' ELSE '-' END || COALESCE(a.symbol, 'Rp') || ' ' ||
+  replace(replace(replace(CASE COALESCE(a.decimals, 2)
+      WHEN 0 THEN format('{:,.0f}', round_even(ABS(s.amount), 0))
+      WHEN 1 THEN format('{:,.1f}', round_even(ABS(s.amount), 1))
+      WHEN 2 THEN format('{:,.2f}', round_even(ABS(s.amount), 2))
+      WHEN 3 THEN format('{:,.3f}', round_even(ABS(s.amount), 3)) END,
+    ',', chr(1)), '.', COALESCE(a.decimal_sep, ',')), chr(1), COALESCE(a.thousands_sep, '.')) AS amount_text
+FROM (""" + SUBMIT_NEW_ENTRIES_SQL + """) s JOIN new_entries n ON n.seq = s.seq
+LEFT JOIN accounts a ON a.user_id = s.user_id
+WHERE s.status = 'accepted'
+"""
