@@ -195,3 +195,8 @@ SELECT e.id, e.user_id, COALESCE(a.symbol, 'Rp') AS symbol, COALESCE(a.decimals,
   CASE WHEN a.tracks_payment THEN e.payment_method END AS payment_method
 FROM entries e LEFT JOIN accounts a ON a.user_id = e.user_id
 """
+
+FILTER_ITEM_SEARCH_SQL = """
+SELECT id, user_id, item FROM entries
+WHERE user_id IS NOT NULL AND regexp_matches(item, 'CAFÉ', 'i')
+"""

@@ -462,16 +462,80 @@ def home_dashboard(entries: DataFrame, categories: DataFrame, accounts: DataFram
     return base.join(top, "user_id", "left")
 
 
-def month_report(entries: DataFrame, categories: DataFrame) -> DataFrame:
-    """Analytics page rows: totals, label and whether it is the newest month."""
+def category_months(entries: DataFrame, categories: DataFrame) -> DataFrame:
+    """Net amount per account, month and category (unknown ones as null):
+    the small aggregate every analytics-page output is derived from."""
     rows = _monthly(entries, categories)
-    totals = _with_saved(rows.groupBy("user_id", "month").agg(
-        F.min("entry_date").alias("_d"),
-        *[c.alias(n) for c, n in zip(_flows(), ["income", "spent"])]))
+    return rows.groupBy("user_id", "month", "category_name", "is_income").agg(
+        F.sum("amount").alias("net"), F.min("entry_date").alias("first_date"))
+
+
+def month_report(entries: DataFrame, categories: DataFrame,
+                 palette: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Analytics page per account and month: (report, breakdown, trend).
+
+    All three come from :func:`category_months`, so the ledger is read and
+    shuffled once; the caller may checkpoint that aggregate to share it."""
+    return month_report_from(category_months(entries, categories), palette)
+
+
+def month_report_from(cat_months: DataFrame, palette: DataFrame
+                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    totals = _with_saved(cat_months.groupBy("user_id", "month").agg(
+        F.min("first_date").alias("_d"),
+        *[c.alias(n) for c, n in zip(_flows(amount="net"), ["income", "spent"])]))
     newest = Window.partitionBy("user_id")
-    return totals.select(
+    report = totals.select(
         "user_id", "month", month_label("_d").alias("month_label"), "income", "spent", "saved",
         (F.col("month") == F.max("month").over(newest)).alias("is_newest"))
+    trend = totals.select("user_id", "month", month_label("_d").alias("month_label"),
+                          "income", "spent")
+    spend = cat_months.where(~F.col("is_income")).select(
+        "user_id", "month", "category_name", F.abs("net").cast(TOTAL).alias("spend"))
+    spend = with_rank(with_share(spend))
+    pal = bounded_broadcast(palette.select(F.col("category_name").alias("_pname"),
+                                           F.col("color").alias("_pcolor")))
+    breakdown = spend.join(pal, spend["category_name"] == pal["_pname"], "left").select(
+        "user_id", "month", "category_name", "spend", "share", "rank",
+        F.coalesce("_pcolor", F.lit(MUTED_COLOR)).alias("color"))
+    return report, breakdown, trend
+
+
+MONTH_REPORT_SQL = """
+SELECT t.user_id, t.month, t.month_label, t.income, t.spent,
+  CAST(t.income - t.spent AS DECIMAL(22,2)) AS saved,
+  t.month = MAX(t.month) OVER (PARTITION BY t.user_id) AS is_newest
+FROM (""" + MONTHLY_TREND_SQL + """) t
+"""
+
+
+HOME_DASHBOARD_SQL = """
+WITH u AS (SELECT user_id FROM accounts UNION SELECT user_id FROM entries WHERE user_id IS NOT NULL),
+e AS (SELECT e.*, c.name AS category_name, c.is_income FROM entries e LEFT JOIN categories c ON c.id = e.category_id
+      WHERE e.user_id IS NOT NULL),
+s AS (SELECT u.user_id,
+  CAST(COALESCE(SUM(e.amount), 0) AS DECIMAL(22,2)) AS balance,
+  CAST(COALESCE(SUM(CASE WHEN e.is_income AND strftime(e.entry_date, '%Y-%m') = '2026-06' THEN e.amount END), 0) AS DECIMAL(22,2)) AS income,
+  CAST(-COALESCE(SUM(CASE WHEN NOT e.is_income AND strftime(e.entry_date, '%Y-%m') = '2026-06' THEN e.amount END), 0) AS DECIMAL(22,2)) AS spent,
+  CAST(COALESCE(SUM(CASE WHEN e.is_income AND strftime(e.entry_date, '%Y-%m') = '2026-05' THEN e.amount END), 0) AS DECIMAL(22,2)) AS pi,
+  CAST(-COALESCE(SUM(CASE WHEN NOT e.is_income AND strftime(e.entry_date, '%Y-%m') = '2026-05' THEN e.amount END), 0) AS DECIMAL(22,2)) AS ps
+  FROM u LEFT JOIN e ON e.user_id = u.user_id GROUP BY u.user_id),
+v AS (SELECT *, CAST(income - spent AS DECIMAL(22,2)) AS saved, CAST(pi - ps AS DECIMAL(22,2)) AS pv FROM s),
+c AS (SELECT user_id, balance, income, spent, saved,
+  CASE WHEN pi <> 0 THEN CAST(income - pi AS DOUBLE) / ABS(CAST(pi AS DOUBLE)) * 100.0 END AS income_change,
+  CASE WHEN ps <> 0 THEN CAST(spent - ps AS DOUBLE) / ABS(CAST(ps AS DOUBLE)) * 100.0 END AS spent_change,
+  CASE WHEN pv <> 0 THEN CAST(saved - pv AS DOUBLE) / ABS(CAST(pv AS DOUBLE)) * 100.0 END AS saved_change FROM v),
+top AS (SELECT user_id, category_name, spend FROM (
+  SELECT user_id, category_name, CAST(ABS(SUM(amount)) AS DECIMAL(22,2)) AS spend,
+    ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ABS(SUM(amount)) DESC, category_name COLLATE "binary") AS r
+  FROM e WHERE NOT is_income AND strftime(entry_date, '%Y-%m') = '2026-06' GROUP BY user_id, category_name) x WHERE r = 1)
+SELECT c.user_id, balance, income, spent, saved, income_change, spent_change, saved_change,
+  printf('%+.0f', round_even(income_change, 0)) || '% vs last month' AS income_label,
+  printf('%+.0f', round_even(spent_change, 0)) || '% vs last month' AS spent_label,
+  printf('%+.0f', round_even(saved_change, 0)) || '% vs last month' AS saved_label,
+  top.category_name AS top_category, top.spend AS top_spend
+FROM c LEFT JOIN top ON top.user_id = c.user_id
+"""
 
 
 def report_month_bounds(month: str) -> tuple[dt.date, dt.date]:

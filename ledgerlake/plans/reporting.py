@@ -104,6 +104,25 @@ def home_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
     return reports.home_dashboard(t.entries, t.categories, t.accounts, as_of)
 
 
+def month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytics page rows; the category breakdown and the month trend are
+    published alongside when an output root is set."""
+    from ledgerlake.plans.changes import _root
+    from ledgerlake.session import ensure_checkpoint_dir
+    from ledgerlake.sources.snapshots import publish_table
+    t = Tables(spark, tables_dir)
+    shared = reports.category_months(t.entries, t.categories)
+    root = _root(spark, tables_dir)
+    if root is not None:
+        ensure_checkpoint_dir(spark)
+        shared = shared.checkpoint()
+    report, breakdown, trend = reports.month_report_from(shared, t.palette)
+    if root is not None:
+        publish_table(spark, root, "month_breakdown", breakdown)
+        publish_table(spark, root, "month_trend", trend)
+    return report
+
+
 # ------------------------------------------------------------ ledger reads
 
 def entries_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
