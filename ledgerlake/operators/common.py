@@ -33,37 +33,38 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
     of each row and/or the ``running`` sum of ``value`` up to and including it.
 
     A single window over ``keys`` would put a whole account into one task.
-    Instead rows are windowed per (keys, day), day totals are prefix-summed
-    over the (small) per-day table of each key, and the two are added. The
-    hottest task then holds one account-day, not one account, and the data
-    is scanned and shuffled once.
+    Instead rows are windowed per (keys, day); day totals come from a plain
+    aggregation (combined map-side, so its shuffle carries one row per
+    key-day), are prefix-summed over each key's days (a window bounded by
+    the calendar), and are added back by a join on (keys, day) that reuses
+    the rows' partitioning. The hottest task holds one account-day.
     """
     day_keys = [*keys, date_col]
-    day = Window.partitionBy(*day_keys)
-    by_id = day.orderBy(id_col)
+    by_id = Window.partitionBy(*day_keys).orderBy(id_col)
     upto = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = df
-    totals = []
+    aggs, totals = [], []
     if position:
-        x = (x.withColumn("_pos_in_day", F.row_number().over(by_id))
-              .withColumn("_day_rows", F.count(F.lit(1)).over(day)))
+        aggs.append(F.count(F.lit(1)).alias("_day_rows"))
         totals.append("_day_rows")
     if running:
-        x = (x.withColumn("_sum_in_day", F.sum(value).over(upto))
-              .withColumn("_day_sum", F.sum(value).over(day)))
+        aggs.append(F.sum(value).alias("_day_sum"))
         totals.append("_day_sum")
-    days = x.groupBy(*day_keys).agg(*[F.max(c).alias(c) for c in totals])
+    days = df.groupBy(*day_keys).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(
         Window.unboundedPreceding, -1)
     openings = days.select(*day_keys, *[
         F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c + "_before") for c in totals])
+    x = df
+    if position:
+        x = x.withColumn("_pos_in_day", F.row_number().over(by_id))
+    if running:
+        x = x.withColumn("_sum_in_day", F.sum(value).over(upto))
     out = x.join(openings, day_keys, "inner")
     if position:
         out = out.withColumn(position, (F.col("_day_rows_before") + F.col("_pos_in_day")).cast("int"))
     if running:
         out = out.withColumn(running, (F.col("_day_sum_before") + F.col("_sum_in_day")).cast(TOTAL))
-    helpers = ["_pos_in_day", "_day_rows", "_sum_in_day", "_day_sum",
-               "_day_rows_before", "_day_sum_before"]
+    helpers = ["_pos_in_day", "_sum_in_day", "_day_rows_before", "_day_sum_before"]
     return out.drop(*[c for c in helpers if c in out.columns])
 
 

@@ -64,7 +64,7 @@ def resolve_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
     ).drop("_newest")
 
 
-def serve(requests: DataFrame, ledger_rows: DataFrame) -> DataFrame:
+def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True) -> DataFrame:
     """The statement rows of every request, 0-based ``position`` in
     (entry_date, id) order after the request's filters.
 
@@ -88,7 +88,12 @@ def serve(requests: DataFrame, ledger_rows: DataFrame) -> DataFrame:
         & F.when(tf == "Income", F.coalesce(F.col("is_income"), F.lit(False)))
            .when(tf == "Expense", F.coalesce(~F.col("is_income"), F.lit(False)))
            .otherwise(F.lit(True)))
-    kept = ordered_prefix(rows.where(keep), ["request_id"], position="_pos")
+    # Materialise the filtered rows once (they are the output anyway), so
+    # numbering them does not run the join and the regex filters twice.
+    kept = rows.where(keep)
+    if materialise and kept.sparkSession.sparkContext.getCheckpointDir():
+        kept = kept.checkpoint()
+    kept = ordered_prefix(kept, ["request_id"], position="_pos")
     return kept.select(
         "request_id", (F.col("_pos") - 1).alias("position"), "id", "user_id", "entry_date",
         "item", "category_name", "payment_method", "amount", "running_balance")
