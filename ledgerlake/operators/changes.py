@@ -193,7 +193,8 @@ def edit_outcomes(reviewed: DataFrame) -> DataFrame:
     return reviewed.select("id", "user_id", "edited_at", "status", "reason")
 
 
-def apply_edits(entries: DataFrame, reviewed: DataFrame) -> DataFrame:
+def apply_edits(entries: DataFrame, reviewed: DataFrame,
+                edits_probe: DataFrame | None = None) -> DataFrame:
     """The next ledger: applied edits overwrite item, date, category,
     amount, note and method (null included); id, owner and creation time
     stay. A match flag, not ``coalesce``, decides which value wins."""
@@ -201,7 +202,8 @@ def apply_edits(entries: DataFrame, reviewed: DataFrame) -> DataFrame:
     applied = reviewed.where(F.col("status") == "applied").select(
         F.col("id").alias("_eid"), F.lit(True).alias("_hit"),
         *[F.col(f).alias(f"_new_{f}") for f in fields])
-    joined = entries.join(bounded_broadcast(applied), entries["id"] == applied["_eid"], "left")
+    small = bounded_broadcast(applied, probe=edits_probe)
+    joined = entries.join(small, entries["id"] == small["_eid"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return joined.select(*[
         F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c)
@@ -210,11 +212,12 @@ def apply_edits(entries: DataFrame, reviewed: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- deletions
 
-def delete_keys(entries: DataFrame, keys: DataFrame) -> DataFrame:
+def delete_keys(entries: DataFrame, keys: DataFrame, keys_probe: DataFrame | None = None) -> DataFrame:
     """Remove entries whose (user_id, id) equals a key exactly. Keys for
     other owners or unknown ids remove nothing; null owners never match."""
     distinct = keys.select("user_id", "id").distinct()
-    return entries.join(bounded_broadcast(distinct), ["user_id", "id"], "left_anti").select(
+    return entries.join(bounded_broadcast(distinct, probe=keys_probe), ["user_id", "id"],
+                        "left_anti").select(
         *ENTRY_COLUMNS)
 
 

@@ -14,21 +14,27 @@ from ledgerlake.sources.tables import TOTAL
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      probe: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it provably has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Past the limit the plain
-    DataFrame is returned, and the join falls back to a shuffle join (or to
-    whatever adaptive execution picks from runtime sizes).
+    The check reads at most ``max_rows + 1`` rows of ``probe`` (default
+    ``df`` itself). Pass as ``probe`` a cheap upstream table whose row count
+    bounds ``df``'s (for example the raw request table behind a filtered and
+    joined one), so the check does not run the expensive plan. Past the
+    limit the plain DataFrame is returned, and the join falls back to a
+    shuffle join (or whatever adaptive execution picks from runtime sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = df if probe is None else probe
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
 def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
                    running: str | None = None, position: str | None = None,
-                   date_col: str = "entry_date", id_col: str = "id") -> DataFrame:
+                   date_col: str = "entry_date", id_col: str = "id",
+                   rows: DataFrame | None = None) -> DataFrame:
     """Per ``keys``, in ``(date_col, id_col)`` order: the 1-based ``position``
     of each row and/or the ``running`` sum of ``value`` up to and including it.
 
@@ -36,8 +42,12 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
     Instead rows are windowed per (keys, day); day totals come from a plain
     aggregation (combined map-side, so its shuffle carries one row per
     key-day), are prefix-summed over each key's days (a window bounded by
-    the calendar), and are added back by a join on (keys, day) that reuses
-    the rows' partitioning. The hottest task holds one account-day.
+    the calendar), and are added back by a join on (keys, day). The hottest
+    task holds one account-day.
+
+    ``rows``, a subset of ``df`` with its columns, limits the output (and
+    the row-level sort) to those rows while totals still count all of
+    ``df``: a statement month needs row balances for its own rows only.
     """
     day_keys = [*keys, date_col]
     by_id = Window.partitionBy(*day_keys).orderBy(id_col)
@@ -54,7 +64,7 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
         Window.unboundedPreceding, -1)
     openings = days.select(*day_keys, *[
         F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c + "_before") for c in totals])
-    x = df
+    x = df if rows is None else rows
     if position:
         x = x.withColumn("_pos_in_day", F.row_number().over(by_id))
     if running:

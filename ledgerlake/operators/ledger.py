@@ -35,10 +35,28 @@ def enrich(entries: DataFrame, categories: DataFrame) -> DataFrame:
     return entries.join(cats, entries["category_id"] == cats["_cat_id"], "left").drop("_cat_id")
 
 
-def with_running_balance(entries: DataFrame, name: str = "running_balance") -> DataFrame:
+def with_running_balance(entries: DataFrame, name: str = "running_balance",
+                         months: DataFrame | None = None,
+                         months_probe: DataFrame | None = None,
+                         where=None) -> DataFrame:
     """Cumulative amount per account in ``(entry_date, id)`` order, exact
-    ``decimal(22,2)``. Null owners are dropped first."""
-    return ordered_prefix(owned(entries), ["user_id"], value="amount", running=name)
+    ``decimal(22,2)``. Null owners are dropped first.
+
+    With ``months`` (``user_id``, ``month`` pairs), only entries of those
+    account-months are returned; their balances still count the whole
+    history, but only their rows are sorted. ``months_probe`` bounds the
+    size of ``months`` for the broadcast check. With ``where``, only rows
+    meeting that predicate are returned, again with whole-history balances."""
+    rows = owned(entries)
+    if where is not None:
+        return ordered_prefix(rows, ["user_id"], value="amount", running=name,
+                              rows=rows.where(where))
+    if months is None:
+        return ordered_prefix(rows, ["user_id"], value="amount", running=name)
+    wanted = bounded_broadcast(months.select("user_id", "month").distinct(), probe=months_probe)
+    subset = (rows.withColumn("month", month_key("entry_date"))
+              .join(wanted, ["user_id", "month"], "left_semi").drop("month"))
+    return ordered_prefix(rows, ["user_id"], value="amount", running=name, rows=subset)
 
 
 def month_buckets(entries: DataFrame) -> DataFrame:
@@ -65,7 +83,7 @@ def filter_date_range(entries: DataFrame, start: dt.date | None, end: dt.date |
 def filter_month(entries: DataFrame, month: str) -> DataFrame:
     """One calendar month, with the balance earned over the whole history:
     the balance is computed first and the month is kept afterwards."""
-    return with_running_balance(entries).where(in_month("entry_date", month))
+    return with_running_balance(entries, where=in_month("entry_date", month))
 
 
 def filter_entry_type(enriched: DataFrame, type_filter: str) -> DataFrame:

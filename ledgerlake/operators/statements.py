@@ -28,7 +28,7 @@ def monthly_statement(entries: DataFrame, categories: DataFrame, accounts: DataF
 
     Balances are computed over the whole history first; positions count
     only the month's rows, 0-based in (entry_date, id) order."""
-    rows = with_running_balance(entries).where(in_month("entry_date", month))
+    rows = with_running_balance(entries, where=in_month("entry_date", month))
     rows = ordered_prefix(rows, ["user_id"], position="_pos")
     rows = with_profiles(enrich(rows, categories), accounts)
     return rows.select(
@@ -38,10 +38,14 @@ def monthly_statement(entries: DataFrame, categories: DataFrame, accounts: DataF
         money_text("running_balance").alias("balance_text"))
 
 
-def statement_ledger(entries: DataFrame, categories: DataFrame, accounts: DataFrame) -> DataFrame:
+def statement_ledger(entries: DataFrame, categories: DataFrame, accounts: DataFrame,
+                     months: DataFrame | None = None,
+                     months_probe: DataFrame | None = None) -> DataFrame:
     """Owned entries with running balance, category, month key, and the
-    payment method blanked for accounts that do not track it."""
-    rows = enrich(with_running_balance(entries), categories)
+    payment method blanked for accounts that do not track it; limited to
+    the (user_id, month) pairs of ``months`` when given."""
+    rows = enrich(with_running_balance(entries, months=months, months_probe=months_probe),
+                  categories)
     rows = with_profiles(rows, accounts)
     return rows.select("user_id", "id", "entry_date", "item", "category_name", "is_income",
                        "payment_method", "tracks_payment", "amount", "running_balance",
@@ -64,7 +68,14 @@ def resolve_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
     ).drop("_newest")
 
 
-def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True) -> DataFrame:
+def requested_months(resolved: DataFrame) -> DataFrame:
+    """(user_id, month) pairs that valid requests ask for."""
+    return resolved.where(F.col("report_month").isNotNull() & F.col("pattern_ok")).select(
+        "user_id", F.col("report_month").alias("month"))
+
+
+def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
+          requests_probe: DataFrame | None = None) -> DataFrame:
     """The statement rows of every request, 0-based ``position`` in
     (entry_date, id) order after the request's filters.
 
@@ -74,7 +85,7 @@ def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True)
     reqs = requests.where(F.col("report_month").isNotNull() & F.col("pattern_ok")).select(
         "request_id", F.col("user_id").alias("_req_user"), F.col("report_month").alias("_req_month"),
         "search_term", "searching", "category_names", "payment_filter", "type_filter")
-    reqs = bounded_broadcast(reqs)
+    reqs = bounded_broadcast(reqs, probe=requests_probe)
     rows = ledger_rows.join(reqs, (ledger_rows["user_id"] == reqs["_req_user"])
                             & (ledger_rows["month"] == reqs["_req_month"]), "inner")
     names = F.col("category_names")
@@ -90,7 +101,8 @@ def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True)
            .otherwise(F.lit(True)))
     # Materialise the filtered rows once (they are the output anyway), so
     # numbering them does not run the join and the regex filters twice.
-    kept = rows.where(keep)
+    kept = rows.where(keep).select("request_id", "id", "user_id", "entry_date", "item",
+                                   "category_name", "payment_method", "amount", "running_balance")
     if materialise and kept.sparkSession.sparkContext.getCheckpointDir():
         kept = kept.checkpoint()
     kept = ordered_prefix(kept, ["request_id"], position="_pos")

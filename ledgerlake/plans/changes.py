@@ -106,7 +106,7 @@ def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviewed = _edits(t)
     root = _root(spark, tables_dir)
     if root is not None:
-        publish_table(spark, root, "ledger", changes.apply_edits(t.entries, reviewed), LEDGER_ORDER)
+        publish_table(spark, root, "ledger", changes.apply_edits(t.entries, reviewed, t.edits), LEDGER_ORDER)
         publish_table(spark, root, "edit_rejects",
                       changes.edit_outcomes(reviewed).where(F.col("status") == "rejected"))
     return changes.edit_outcomes(reviewed)
@@ -115,7 +115,7 @@ def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entries_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return publish_table(spark, _root(spark, tables_dir), "ledger",
-                         changes.apply_edits(t.entries, _edits(t)), LEDGER_ORDER)
+                         changes.apply_edits(t.entries, _edits(t), t.edits), LEDGER_ORDER)
 
 
 def entries_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def apply_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     reviewed_edits = _edits(t)
-    edited = changes.apply_edits(t.entries, reviewed_edits)
+    edited = changes.apply_edits(t.entries, reviewed_edits, t.edits)
     kept = changes.delete_keys(edited, t.delete_keys)
     reviewed, accepted = _accepted(t)
     nxt = changes.append_entries(kept, accepted)

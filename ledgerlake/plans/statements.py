@@ -28,8 +28,10 @@ def _served(t: Tables, actions: tuple[str, ...] | None = None) -> tuple[DataFram
     if actions is not None:
         requests = requests.where(F.col("action").isin(list(actions)))
     resolved = statements.resolve_requests(requests, t.entries)
-    ledger_rows = statements.statement_ledger(t.entries, t.categories, t.accounts)
-    return resolved, statements.serve(resolved, ledger_rows)
+    ledger_rows = statements.statement_ledger(
+        t.entries, t.categories, t.accounts, months=statements.requested_months(resolved),
+        months_probe=requests)
+    return resolved, statements.serve(resolved, ledger_rows, requests_probe=requests)
 
 
 def serve_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +58,9 @@ def delete_selected_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     picked = statements.picked_rows(resolved, served).select("user_id", "id", "item").distinct()
     root = _root(spark, tables_dir)
     if root is not None:
-        publish_table(spark, root, "ledger", changes.delete_keys(t.entries, picked), LEDGER_ORDER)
+        listed = t.statement_requests.select(F.explode("positions"))
+        publish_table(spark, root, "ledger", changes.delete_keys(t.entries, picked, listed),
+                      LEDGER_ORDER)
     return picked
 
 
