@@ -21,8 +21,11 @@ def _classified(t: Tables) -> DataFrame:
     return imports.classify(t.sheet_rows, t.categories)
 
 
-def workbook_import(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome of every sheet row (dry run: nothing is written)."""
+def workbook_import(spark: SparkSession, tables_dir: str, commit: bool = False) -> DataFrame:
+    """Outcome of every sheet row. A dry run by default; with ``commit`` the
+    accepted rows are appended to the ledger once (see :func:`import_commit`)."""
+    if commit:
+        import_commit(spark, tables_dir, commit=True)
     return _classified(Tables(spark, tables_dir)).select(*imports.WORKBOOK_IMPORT_COLUMNS)
 
 
