@@ -3,6 +3,8 @@ prefixes (running sums and positions) and distributed id assignment."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +28,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     shuffle join (or whatever adaptive execution picks from runtime sizes).
     """
     counted = df if probe is None else probe
-    if counted.limit(max_rows + 1).count() <= max_rows:
+    if _is_small(counted, max_rows):
         return F.broadcast(df)
     return df
 
 
+# Size checks already made in a session, by semantic plan hash: the same
+# dimension table is checked once per job run, not once per join.
+_SMALL: dict[tuple[int, str, int], bool] = {}
+
+
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    try:
+        plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
+        key = (id(df.sparkSession), hashlib.sha1(plan.encode()).hexdigest(), max_rows)
+    except Exception:
+        key = None
+    if key is not None and key in _SMALL:
+        return _SMALL[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _SMALL[key] = small
+    return small
+
+
 def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
                    running: str | None = None, position: str | None = None,
                    date_col: str = "entry_date", id_col: str = "id",
