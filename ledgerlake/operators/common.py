@@ -52,25 +52,33 @@ def _is_small(df: DataFrame, max_rows: int) -> bool:
     return small
 
 
+# Most rows a single window partition holds in ordered prefixes: ids are
+# unique, so a (key, day, id // PREFIX_BLOCK_ROWS) bucket has at most this many.
+PREFIX_BLOCK_ROWS = 65_536
+
+
 def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
                    running: str | None = None, position: str | None = None,
                    date_col: str = "entry_date", id_col: str = "id",
-                   rows: DataFrame | None = None) -> DataFrame:
+                   rows: DataFrame | None = None,
+                   block_rows: int = PREFIX_BLOCK_ROWS) -> DataFrame:
     """Per ``keys``, in ``(date_col, id_col)`` order: the 1-based ``position``
     of each row and/or the ``running`` sum of ``value`` up to and including it.
 
     A single window over ``keys`` would put a whole account into one task.
-    Instead rows are windowed per (keys, day); day totals come from a plain
+    Instead rows are bucketed by (keys, day, id range of ``block_rows``
+    ids) and windowed per bucket; bucket totals come from a plain
     aggregation (combined map-side, so its shuffle carries one row per
-    key-day), are prefix-summed over each key's days (a window bounded by
-    the calendar), and are added back by a join on (keys, day). The hottest
-    task holds one account-day.
+    bucket), are prefix-summed over each key's buckets (one small row per
+    bucket), and are added back by a join. No task holds more than one
+    bucket of rows, however the key's rows are spread over days.
 
     ``rows``, a subset of ``df`` with its columns, limits the output (and
     the row-level sort) to those rows while totals still count all of
     ``df``: a statement month needs row balances for its own rows only.
     """
-    day_keys = [*keys, date_col]
+    bucket = F.floor(F.col(id_col) / F.lit(block_rows)).cast("long").alias("_blk")
+    day_keys = [*keys, date_col, "_blk"]
     by_id = Window.partitionBy(*day_keys).orderBy(id_col)
     upto = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     aggs, totals = [], []
@@ -80,12 +88,12 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
     if running:
         aggs.append(F.sum(value).alias("_day_sum"))
         totals.append("_day_sum")
-    days = df.groupBy(*day_keys).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(
+    days = df.withColumn("_blk", bucket).groupBy(*day_keys).agg(*aggs)
+    before = Window.partitionBy(*keys).orderBy(date_col, "_blk").rowsBetween(
         Window.unboundedPreceding, -1)
     openings = days.select(*day_keys, *[
         F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c + "_before") for c in totals])
-    x = df if rows is None else rows
+    x = (df if rows is None else rows).withColumn("_blk", bucket)
     if position:
         x = x.withColumn("_pos_in_day", F.row_number().over(by_id))
     if running:
@@ -95,7 +103,7 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
         out = out.withColumn(position, (F.col("_day_rows_before") + F.col("_pos_in_day")).cast("int"))
     if running:
         out = out.withColumn(running, (F.col("_day_sum_before") + F.col("_sum_in_day")).cast(TOTAL))
-    helpers = ["_pos_in_day", "_sum_in_day", "_day_rows_before", "_day_sum_before"]
+    helpers = ["_blk", "_pos_in_day", "_sum_in_day", "_day_rows_before", "_day_sum_before"]
     return out.drop(*[c for c in helpers if c in out.columns])
 
 

@@ -47,12 +47,34 @@ def net_amount() -> F.Column:
     return (F.coalesce("credit", F.lit(0)) - F.coalesce("debit", F.lit(0))).cast(NET)
 
 
-def fill_dates(rows: DataFrame) -> DataFrame:
+# Rows per block when carrying dates down a sheet.
+FILL_BLOCK_ROWS = 65_536
+
+
+def fill_dates(rows: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> DataFrame:
     """``filled_date``: the last date written at or above each data row in
-    its sheet. The window is per sheet, bounded by a sheet's row limit."""
-    sheet = (Window.partitionBy("workbook", "sheet_index").orderBy("row_no")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.withColumn("filled_date", F.last("raw_date", ignorenulls=True).over(sheet))
+    its sheet (``rows`` are the data rows).
+
+    Two levels, so no task holds a whole sheet: within blocks of
+    ``block_rows`` rows a window carries the last date down; each
+    block's last date comes from an aggregation, and a window over one row
+    per block hands the nearest earlier one to rows still without a date."""
+    sheet = ["workbook", "sheet_index"]
+    block = F.floor(F.col("row_no") / F.lit(block_rows)).cast("long")
+    x = rows.withColumn("_block", block)
+    within = (Window.partitionBy(*sheet, "_block").orderBy("row_no")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.withColumn("_local", F.last("raw_date", ignorenulls=True).over(within))
+    ends = (x.where(F.col("raw_date").isNotNull()).groupBy(*sheet, "_block")
+            .agg(F.max_by("raw_date", "row_no").alias("_block_last")))
+    earlier = (Window.partitionBy(*sheet).orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = x.select(*sheet, "_block").distinct().join(ends, [*sheet, "_block"], "left")
+    blocks = blocks.select(*sheet, "_block", F.last("_block_last", ignorenulls=True).over(
+        earlier).alias("_from_above"))
+    out = x.join(blocks, [*sheet, "_block"], "left")
+    return out.withColumn("filled_date", F.coalesce("_local", "_from_above")).drop(
+        "_block", "_local", "_from_above")
 
 
 def classify(sheet_rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -51,10 +51,14 @@ def suggest_categories(train: DataFrame, test: DataFrame) -> DataFrame:
     words = (tr.select("category_id", F.explode(F.split("_key", " ")).alias("_word"))
              .where(F.col("_word") != ""))
     word_counts = words.groupBy("_word", "category_id").agg(F.count(F.lit(1)).alias("_wc"))
-    cat_words = words.groupBy("category_id").agg(F.count(F.lit(1)).alias("_nc"))
+    if tr.sparkSession.sparkContext.getCheckpointDir():
+        # The trained tables are small; keep them so that the statistics
+        # below and the predictions read them instead of training again.
+        priors, word_counts = priors.checkpoint(), word_counts.checkpoint()
+    cat_words = word_counts.groupBy("category_id").agg(F.sum("_wc").alias("_nc"))
     # Three scalars go to the driver: vocabulary size, training rows and
     # the most frequent label (the last-resort prediction).
-    vocab = words.agg(F.countDistinct("_word")).first()[0] or 0
+    vocab = word_counts.select("_word").distinct().count()
     top = priors.orderBy(F.desc("_n"), "category_id").first()
     total = priors.agg(F.sum("_n")).first()[0] or 0
     if top is None:

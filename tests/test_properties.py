@@ -62,3 +62,33 @@ def test_changes_never_touch_other_accounts(t):
     changed = after.select("id", "user_id").join(applied, "id")
     assert changed.where(F.col("user_id") != F.col("editor")).count() == 0
     assert after.count() == t.entries.count()
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 7])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fill_dates_blocks_match_one_window(spark, scale, block_rows):
+    from pyspark.sql import Window
+    rows = imports.data_rows(Tables(spark, data_dir(scale)).sheet_rows)
+    sheet = (Window.partitionBy("workbook", "sheet_index").orderBy("row_no")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    brute = rows.select("workbook", "sheet_index", "row_no",
+                        F.last("raw_date", ignorenulls=True).over(sheet).alias("filled_date"))
+    got = imports.fill_dates(rows, block_rows).select("workbook", "sheet_index", "row_no", "filled_date")
+    assert got.count() == brute.count()
+    assert got.exceptAll(brute).count() == 0
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 1000])
+def test_prefix_blocks_match_one_window(spark, t, block_rows):
+    from pyspark.sql import Window
+
+    from ledgerlake.operators.common import ordered_prefix
+    rows = ledger.owned(t.entries)
+    order = Window.partitionBy("user_id").orderBy("entry_date", "id")
+    brute = rows.select("id", F.row_number().over(order).alias("position"),
+                        F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0))
+                        .cast("decimal(22,2)").alias("running_balance"))
+    got = ordered_prefix(rows, ["user_id"], value="amount", running="running_balance",
+                         position="position", block_rows=block_rows).select(
+        "id", "position", "running_balance")
+    assert got.count() == brute.count() and got.exceptAll(brute).count() == 0
