@@ -17,6 +17,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, shuffle_bytes: int | None = None) -> dict:
+    """Shuffle sizing for a cluster of ``total_cores`` executor cores.
+
+    Starts with enough shuffle partitions for ~128 MB each when the shuffle
+    size is known (at least three per core), and lets adaptive execution
+    coalesce small ones and split skewed ones at run time."""
+    parts = max(3 * total_cores, 200)
+    if shuffle_bytes:
+        parts = max(parts, shuffle_bytes // (128 << 20))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlake",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or get) a session with the recommended settings."""
