@@ -9,6 +9,56 @@ from ledgerlake.operators.common import bounded_broadcast
 from ledgerlake.functions.text import normal_name
 
 
+# The seven standard categories a new ledger starts with, in display
+# order: (name, is_income, color, sort_order).
+STANDARD_CATEGORIES = [
+    ("Income", True, "#639922", 0),
+    ("Food & Beverages", False, "#D85A30", 1),
+    ("Living Cost", False, "#378ADD", 2),
+    ("Shopping", False, "#D4537E", 3),
+    ("Transport", False, "#EF9F27", 4),
+    ("Life & Entertainment", False, "#7F77DD", 5),
+    ("Date", False, "#5DCAA5", 6),
+]
+
+# Declared defaults of the category columns.
+CATEGORY_DEFAULTS = {"is_income": False, "color": "#FF6600", "archived": False, "sort_order": 0}
+
+
+def seed_categories(categories: DataFrame, seed=STANDARD_CATEGORIES) -> DataFrame:
+    """The catalogue with column defaults filled in, plus every standard
+    category whose exact name is missing, given ids after the largest
+    existing id in seed order."""
+    spark = categories.sparkSession
+    filled = categories.select(
+        "id", "name", *[F.coalesce(c, F.lit(v)).alias(c) for c, v in CATEGORY_DEFAULTS.items()])
+    seeds = spark.createDataFrame(
+        [(i, n, inc, col, srt) for i, (n, inc, col, srt) in enumerate(seed)],
+        "_seed_pos int, name string, is_income boolean, color string, sort_order int")
+    missing = seeds.join(categories.select("name"), "name", "left_anti")
+    top = categories.agg(F.max("id")).first()[0] or 0
+    order = Window.orderBy("_seed_pos")  # at most seven rows
+    added = missing.select(
+        (F.lit(top).cast("long") + F.row_number().over(order)).alias("id"), "name", "is_income",
+        "color", F.lit(CATEGORY_DEFAULTS["archived"]).alias("archived"), "sort_order")
+    return filled.unionByName(added)
+
+
+CATEGORIES_SEED_SQL = """
+WITH seed(pos, name, is_income, color, sort_order) AS (VALUES
+  (0, 'Income', true, '#639922', 0), (1, 'Food & Beverages', false, '#D85A30', 1),
+  (2, 'Living Cost', false, '#378ADD', 2), (3, 'Shopping', false, '#D4537E', 3),
+  (4, 'Transport', false, '#EF9F27', 4), (5, 'Life & Entertainment', false, '#7F77DD', 5),
+  (6, 'Date', false, '#5DCAA5', 6))
+SELECT id, name, COALESCE(is_income, false) AS is_income, COALESCE(color, '#FF6600') AS color,
+  COALESCE(archived, false) AS archived, COALESCE(sort_order, 0) AS sort_order FROM categories
+UNION ALL
+SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM categories) + ROW_NUMBER() OVER (ORDER BY pos) AS BIGINT),
+  name, is_income, color, false, CAST(sort_order AS INTEGER)
+FROM seed WHERE name NOT IN (SELECT name FROM categories WHERE name IS NOT NULL)
+"""
+
+
 def list_categories(categories: DataFrame, include_archived: bool = False) -> DataFrame:
     """Categories in display order (``sort_order``, then ``id``), archived
     ones hidden unless asked for; ``position`` is the 1-based order."""

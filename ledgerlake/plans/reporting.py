@@ -187,6 +187,12 @@ def account_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tracks_payment", "payment_method")
 
 
+def categories_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category catalogue with the standard categories added where missing."""
+    from ledgerlake.operators.catalog import seed_categories
+    return seed_categories(Tables(spark, tables_dir).categories)
+
+
 def categories_list(spark: SparkSession, tables_dir: str, include_archived: bool = False) -> DataFrame:
     from ledgerlake.operators.catalog import list_categories
     return list_categories(Tables(spark, tables_dir).categories, include_archived)

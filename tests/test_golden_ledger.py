@@ -161,3 +161,13 @@ def test_golden_workbook_import(g):
     assert got[(0, 9)]["note"] == "migrated from Jan"
     summary = imports.summary(imports.classify(g["sheet_rows"], g["categories"])).collect()[0]
     assert (summary["accepted"], summary["rejected"], summary["dropped"]) == (5, 2, 3)
+
+
+def test_seed_adds_only_missing_standard_categories(spark, g):
+    from ledgerlake.operators.catalog import seed_categories
+    partial = g["categories"].where("id IN (1, 3)")
+    rows = seed_categories(partial).orderBy("id").collect()
+    assert [r["name"] for r in rows] == ["Income", "Living Cost", "Food & Beverages", "Shopping",
+                                         "Transport", "Life & Entertainment", "Date"]
+    assert [r["id"] for r in rows] == [1, 3, 4, 5, 6, 7, 8]
+    assert all(r["archived"] is False for r in rows)
