@@ -52,8 +52,10 @@ def _is_small(df: DataFrame, max_rows: int) -> bool:
     return small
 
 
-# Most rows a single window partition holds in ordered prefixes: ids are
-# unique, so a (key, day, id // PREFIX_BLOCK_ROWS) bucket has at most this many.
+# Ordered prefixes: a key with more rows than HEAVY_KEY_ROWS is cut into
+# (day, id // PREFIX_BLOCK_ROWS) buckets, so no window partition holds more
+# than PREFIX_BLOCK_ROWS of its rows; other keys use one bucket per month.
+HEAVY_KEY_ROWS = 1_000_000
 PREFIX_BLOCK_ROWS = 65_536
 
 
@@ -61,49 +63,81 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
                    running: str | None = None, position: str | None = None,
                    date_col: str = "entry_date", id_col: str = "id",
                    rows: DataFrame | None = None,
+                   heavy_rows: int = HEAVY_KEY_ROWS,
                    block_rows: int = PREFIX_BLOCK_ROWS) -> DataFrame:
     """Per ``keys``, in ``(date_col, id_col)`` order: the 1-based ``position``
     of each row and/or the ``running`` sum of ``value`` up to and including it.
 
     A single window over ``keys`` would put a whole account into one task.
-    Instead rows are bucketed by (keys, day, id range of ``block_rows``
-    ids) and windowed per bucket; bucket totals come from a plain
-    aggregation (combined map-side, so its shuffle carries one row per
-    bucket), are prefix-summed over each key's buckets (one small row per
-    bucket), and are added back by a join. No task holds more than one
-    bucket of rows, however the key's rows are spread over days.
-
-    ``rows``, a subset of ``df`` with its columns, limits the output (and
-    the row-level sort) to those rows while totals still count all of
-    ``df``: a statement month needs row balances for its own rows only.
+    Rows are cut into buckets that are contiguous in (date, id) order: one
+    per calendar month for keys with at most ``heavy_rows`` rows, and one
+    per (day, block of ``block_rows`` ids) for heavier keys. Each bucket is
+    windowed on its own; bucket totals are prefix-summed over each key's
+    buckets and added back by a join. No task holds more than
+    ``heavy_rows`` rows of one key.
+
+    Month totals come from one aggregation (combined map-side) that is
+    checkpointed: it gives the size of every key, and the bucket totals of
+    all keys that are not heavy. Heavy keys number at most
+    ``rows / heavy_rows``; only when there are any is their list (broadcast
+    after a size check) used to aggregate their finer buckets.
+
+    ``rows``, a subset of ``df`` made of whole calendar months of each key,
+    limits the output (and the row-level sort) to those rows while totals
+    still count all of ``df``.
     """
-    bucket = F.floor(F.col(id_col) / F.lit(block_rows)).cast("long").alias("_blk")
-    day_keys = [*keys, date_col, "_blk"]
-    by_id = Window.partitionBy(*day_keys).orderBy(id_col)
-    upto = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    aggs, totals = [], []
-    if position:
-        aggs.append(F.count(F.lit(1)).alias("_day_rows"))
-        totals.append("_day_rows")
+    aggs = [F.count(F.lit(1)).alias("_b_rows")]
     if running:
-        aggs.append(F.sum(value).alias("_day_sum"))
-        totals.append("_day_sum")
-    days = df.withColumn("_blk", bucket).groupBy(*day_keys).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy(date_col, "_blk").rowsBetween(
+        aggs.append(F.sum(value).alias("_b_sum"))
+    totals = ["_b_rows"] * bool(position) + ["_b_sum"] * bool(running)
+    month = F.trunc(date_col, "month")
+    monthly = df.groupBy(*keys, month.alias("_bd")).agg(*aggs)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        monthly = monthly.checkpoint()
+    heavy_keys = (monthly.groupBy(*keys).agg(F.sum("_b_rows").alias("_n"))
+                  .where(F.col("_n") > heavy_rows).select(*keys, F.lit(True).alias("_heavy")))
+    any_heavy = heavy_keys.limit(1).count() > 0
+    bucket_keys = [*keys, "_bd", "_bb"]
+
+    if not any_heavy:
+        buckets = monthly.withColumn("_bb", F.lit(0).cast("long"))
+
+        def bucketed(frame: DataFrame) -> DataFrame:
+            return frame.select(*frame.columns, month.alias("_bd"), F.lit(0).cast("long").alias("_bb"))
+    else:
+        heavy = bounded_broadcast(heavy_keys)
+
+        def bucketed(frame: DataFrame) -> DataFrame:
+            is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
+            return frame.join(heavy, keys, "left").select(
+                *frame.columns,
+                F.when(is_heavy, F.col(date_col)).otherwise(month).alias("_bd"),
+                F.when(is_heavy, F.expr(f"`{id_col}` div {int(block_rows)}"))
+                 .otherwise(F.lit(0)).cast("long").alias("_bb"))
+
+        light = (monthly.join(heavy, keys, "left_anti")
+                 .withColumn("_bb", F.lit(0).cast("long")))
+        fine = (bucketed(df.join(heavy, keys, "left_semi"))
+                .groupBy(*bucket_keys).agg(*aggs))
+        buckets = light.select(*bucket_keys, *totals).unionByName(fine.select(*bucket_keys, *totals))
+
+    before = Window.partitionBy(*keys).orderBy("_bd", "_bb").rowsBetween(
         Window.unboundedPreceding, -1)
-    openings = days.select(*day_keys, *[
+    openings = buckets.select(*bucket_keys, *[
         F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c + "_before") for c in totals])
-    x = (df if rows is None else rows).withColumn("_blk", bucket)
+    in_bucket = Window.partitionBy(*bucket_keys).orderBy(date_col, id_col)
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = bucketed(df if rows is None else rows)
     if position:
-        x = x.withColumn("_pos_in_day", F.row_number().over(by_id))
+        x = x.withColumn("_pos_in_b", F.row_number().over(in_bucket))
     if running:
-        x = x.withColumn("_sum_in_day", F.sum(value).over(upto))
-    out = x.join(openings, day_keys, "inner")
+        x = x.withColumn("_sum_in_b", F.sum(value).over(upto))
+    out = x.join(openings, bucket_keys, "inner")
     if position:
-        out = out.withColumn(position, (F.col("_day_rows_before") + F.col("_pos_in_day")).cast("int"))
+        out = out.withColumn(position, (F.col("_b_rows_before") + F.col("_pos_in_b")).cast("int"))
     if running:
-        out = out.withColumn(running, (F.col("_day_sum_before") + F.col("_sum_in_day")).cast(TOTAL))
-    helpers = ["_blk", "_pos_in_day", "_sum_in_day", "_day_rows_before", "_day_sum_before"]
+        out = out.withColumn(running, (F.col("_b_sum_before") + F.col("_sum_in_b")).cast(TOTAL))
+    helpers = ["_bd", "_bb", "_pos_in_b", "_sum_in_b", "_b_rows_before", "_b_sum_before"]
     return out.drop(*[c for c in helpers if c in out.columns])
 
 

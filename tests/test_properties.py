@@ -78,8 +78,9 @@ def test_fill_dates_blocks_match_one_window(spark, scale, block_rows):
     assert got.exceptAll(brute).count() == 0
 
 
-@pytest.mark.parametrize("block_rows", [1, 3, 1000])
-def test_prefix_blocks_match_one_window(spark, t, block_rows):
+@pytest.mark.parametrize("heavy_rows,block_rows", [(0, 1), (0, 3), (0, 1000), (50, 7),
+                                                   (10 ** 9, 10)])
+def test_prefix_blocks_match_one_window(spark, t, heavy_rows, block_rows):
     from pyspark.sql import Window
 
     from ledgerlake.operators.common import ordered_prefix
@@ -89,6 +90,20 @@ def test_prefix_blocks_match_one_window(spark, t, block_rows):
                         F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0))
                         .cast("decimal(22,2)").alias("running_balance"))
     got = ordered_prefix(rows, ["user_id"], value="amount", running="running_balance",
-                         position="position", block_rows=block_rows).select(
+                         position="position", heavy_rows=heavy_rows,
+                         block_rows=block_rows).select(
         "id", "position", "running_balance")
     assert got.count() == brute.count() and got.exceptAll(brute).count() == 0
+
+
+@pytest.mark.parametrize("heavy_rows", [0, 40, 10 ** 9])
+def test_prefix_on_month_subset_keeps_history(spark, t, heavy_rows):
+    from ledgerlake.functions.months import in_month
+    from ledgerlake.operators.common import ordered_prefix
+    rows = ledger.owned(t.entries)
+    full = ordered_prefix(rows, ["user_id"], value="amount", running="rb", heavy_rows=heavy_rows,
+                          block_rows=5).where(in_month("entry_date", "2025-03")).select("id", "rb")
+    part = ordered_prefix(rows, ["user_id"], value="amount", running="rb", heavy_rows=heavy_rows,
+                          block_rows=5, rows=rows.where(in_month("entry_date", "2025-03"))
+                          ).select("id", "rb")
+    assert part.count() == full.count() > 0 and part.exceptAll(full).count() == 0
