@@ -40,35 +40,43 @@ def _top_label(counts: DataFrame, keys: list[str], label: str, out: str) -> Data
 def suggest_categories(train: DataFrame, test: DataFrame) -> DataFrame:
     """Predicted ``category_id`` for each ``test`` row (``id``, ``user_id``,
     ``item``) learned from ``train`` rows (``user_id``, ``item``,
-    ``category_id``). Every prediction is a label seen in training."""
-    tr = train.where(F.col("category_id").isNotNull()).select(
-        "user_id", item_key().alias("_key"), "category_id")
-    by_user = _top_label(tr.groupBy("user_id", "_key", "category_id").agg(F.count(F.lit(1)).alias("_n")),
-                         ["user_id", "_key"], "category_id", "_by_user")
-    by_item = _top_label(tr.groupBy("_key", "category_id").agg(F.count(F.lit(1)).alias("_n")),
-                         ["_key"], "category_id", "_by_item")
-    priors = tr.groupBy("category_id").agg(F.count(F.lit(1)).alias("_n"))
-    words = (tr.select("category_id", F.explode(F.split("_key", " ")).alias("_word"))
-             .where(F.col("_word") != ""))
-    word_counts = words.groupBy("_word", "category_id").agg(F.count(F.lit(1)).alias("_wc"))
-    if tr.sparkSession.sparkContext.getCheckpointDir():
-        # The trained tables are small; keep them so that the statistics
-        # below and the predictions read them instead of training again.
-        priors, word_counts = priors.checkpoint(), word_counts.checkpoint()
+    ``category_id``). Every prediction is a label seen in training.
+
+    Training reads the entries once: every statistic (per-account and
+    global item votes, label priors, word counts) is derived from one table
+    of (account, item text, label) counts, which is much smaller than the
+    ledger because item texts repeat."""
+    counts = (train.where(F.col("category_id").isNotNull())
+              .groupBy("user_id", item_key().alias("_key"), "category_id")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    if train.sparkSession.sparkContext.getCheckpointDir():
+        counts = counts.checkpoint()
+    by_user = _top_label(counts, ["user_id", "_key"], "category_id", "_by_user")
+    item_counts = counts.groupBy("_key", "category_id").agg(F.sum("_n").alias("_n"))
+    by_item = _top_label(item_counts, ["_key"], "category_id", "_by_item")
+    priors = item_counts.groupBy("category_id").agg(F.sum("_n").alias("_n"))
+    word_counts = (item_counts.select("category_id", "_n",
+                                      F.explode(F.split("_key", " ")).alias("_word"))
+                   .where(F.col("_word") != "")
+                   .groupBy("_word", "category_id").agg(F.sum("_n").alias("_wc")))
     cat_words = word_counts.groupBy("category_id").agg(F.sum("_wc").alias("_nc"))
-    # Three scalars go to the driver: vocabulary size, training rows and
-    # the most frequent label (the last-resort prediction).
-    vocab = word_counts.select("_word").distinct().count()
-    top = priors.orderBy(F.desc("_n"), "category_id").first()
-    total = priors.agg(F.sum("_n")).first()[0] or 0
-    if top is None:
+    # To the driver go the label counts (one row per category) and the
+    # vocabulary size: the priors, the training size and the most frequent
+    # label, which is the last-resort prediction.
+    label_counts = sorted(((-r["_n"], r["category_id"]) for r in priors.collect()))
+    if not label_counts:
         return test.select("id", F.lit(None).cast("long").alias("predicted_category_id"))
+    top = {"category_id": label_counts[0][1]}
+    total = -sum(n for n, _ in label_counts)
+    vocab = word_counts.select("_word").distinct().count()
     cat_stats = priors.join(cat_words, "category_id", "left").select(
         "category_id", F.log(F.col("_n") / F.lit(total)).alias("_prior"),
         F.log(F.coalesce("_nc", F.lit(0)) + F.lit(vocab)).alias("_denom"))
 
     te = test.select("id", "user_id", item_key().alias("_key"))
-    te_words = (te.select("id", F.explode(F.array_distinct(F.split("_key", " "))).alias("_word"))
+    # Word votes only matter for item texts never seen in training.
+    unseen = te.join(by_item.select("_key"), "_key", "left_anti")
+    te_words = (unseen.select("id", F.explode(F.array_distinct(F.split("_key", " "))).alias("_word"))
                 .where(F.col("_word") != ""))
     known = te_words.join(word_counts, "_word")
     n_known = known.groupBy("id").agg(F.countDistinct("_word").alias("_t"))
