@@ -31,8 +31,14 @@ def _root(spark: SparkSession, tables_dir: str) -> str | None:
     return f"{base}/{tag}"
 
 
+def _pin(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several outputs read (reviewed
+    changes), so the ledger lookups behind it run once."""
+    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
+
+
 def _review(t: Tables) -> DataFrame:
-    return changes.review_submissions(t.new_entries, t.categories, t.accounts)
+    return _pin(changes.review_submissions(t.new_entries, t.categories, t.accounts))
 
 
 def _accepted(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +103,7 @@ def entry_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _edits(t: Tables) -> DataFrame:
-    return changes.review_edits(t.edits, t.entries, t.categories, t.accounts)
+    return _pin(changes.review_edits(t.edits, t.entries, t.categories, t.accounts))
 
 
 def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
