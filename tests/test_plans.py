@@ -26,5 +26,8 @@ def test_no_python_and_no_single_partition(spark, job):
 def test_filters_and_columns_reach_the_scan(spark):
     df = reporting.filter_month(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(user_id)" in plan
-    assert "item" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "entries" in line]
+    assert any("GreaterThanOrEqual(entry_date,2026-05-01)" in line for line in scans)
+    for line in scans:
+        read = line.split("ReadSchema:")[1]
+        assert "item" not in read and "note" not in read
