@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import ensure_checkpoint_dir
@@ -62,7 +62,7 @@ PREFIX_BLOCK_ROWS = 65_536
 def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
                    running: str | None = None, position: str | None = None,
                    date_col: str = "entry_date", id_col: str = "id",
-                   rows: DataFrame | None = None,
+                   where: Column | None = None, count_where_only: bool = False,
                    heavy_rows: int = HEAVY_KEY_ROWS,
                    block_rows: int = PREFIX_BLOCK_ROWS) -> DataFrame:
     """Per ``keys``, in ``(date_col, id_col)`` order: the 1-based ``position``
@@ -72,62 +72,46 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
     Rows are cut into buckets that are contiguous in (date, id) order: one
     per calendar month for keys with at most ``heavy_rows`` rows, and one
     per (day, block of ``block_rows`` ids) for heavier keys. Each bucket is
-    windowed on its own; bucket totals are prefix-summed over each key's
-    buckets and added back by a join. No task holds more than
-    ``heavy_rows`` rows of one key.
-
-    Month totals come from one aggregation (combined map-side) that is
-    checkpointed: it gives the size of every key, and the bucket totals of
-    all keys that are not heavy. Heavy keys number at most
-    ``rows / heavy_rows``; only when there are any is their list (broadcast
-    after a size check) used to aggregate their finer buckets.
-
-    ``rows``, a subset of ``df`` made of whole calendar months of each key,
-    limits the output (and the row-level sort) to those rows while totals
-    still count all of ``df``.
+    windowed on its own; bucket totals (one aggregation, combined map-side)
+    are prefix-summed over each key's buckets and added back by a join. No
+    task holds more than ``heavy_rows`` rows of one key.
+
+    Heavy keys come from a row count per key. By counting, at most
+    ``rows / heavy_rows`` keys can be heavy (33,000 for 33 billion rows), so
+    their list is broadcast. The ledger is scanned three times, reading only
+    the columns used: counts, bucket totals and the rows themselves.
+
+    ``where`` keeps only rows meeting it (whole calendar months of each key,
+    such as one statement month) while running sums still count every row
+    of ``df``; with ``count_where_only`` positions count kept rows only.
     """
-    aggs = [F.count(F.lit(1)).alias("_b_rows")]
+    heavy = F.broadcast(
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > heavy_rows).select(*keys, F.lit(True).alias("_heavy")))
+    is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
+    b = df.join(heavy, keys, "left").select(
+        *df.columns,
+        F.when(is_heavy, F.col(date_col)).otherwise(F.trunc(date_col, "month")).alias("_bd"),
+        F.when(is_heavy, F.expr(f"`{id_col}` div {int(block_rows)}"))
+         .otherwise(F.lit(0)).cast("long").alias("_bb"))
+    kept = where if where is not None else F.lit(True)
+    bucket_keys = [*keys, "_bd", "_bb"]
+    aggs, totals = [], []
+    if position:
+        counted = F.when(kept, F.lit(1)) if count_where_only else F.lit(1)
+        aggs.append(F.count(counted).alias("_b_rows"))
+        totals.append("_b_rows")
     if running:
         aggs.append(F.sum(value).alias("_b_sum"))
-    totals = ["_b_rows"] * bool(position) + ["_b_sum"] * bool(running)
-    month = F.trunc(date_col, "month")
-    monthly = df.groupBy(*keys, month.alias("_bd")).agg(*aggs)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        monthly = monthly.checkpoint()
-    heavy_keys = (monthly.groupBy(*keys).agg(F.sum("_b_rows").alias("_n"))
-                  .where(F.col("_n") > heavy_rows).select(*keys, F.lit(True).alias("_heavy")))
-    any_heavy = heavy_keys.limit(1).count() > 0
-    bucket_keys = [*keys, "_bd", "_bb"]
-
-    if not any_heavy:
-        buckets = monthly.withColumn("_bb", F.lit(0).cast("long"))
-
-        def bucketed(frame: DataFrame) -> DataFrame:
-            return frame.select(*frame.columns, month.alias("_bd"), F.lit(0).cast("long").alias("_bb"))
-    else:
-        heavy = bounded_broadcast(heavy_keys)
-
-        def bucketed(frame: DataFrame) -> DataFrame:
-            is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
-            return frame.join(heavy, keys, "left").select(
-                *frame.columns,
-                F.when(is_heavy, F.col(date_col)).otherwise(month).alias("_bd"),
-                F.when(is_heavy, F.expr(f"`{id_col}` div {int(block_rows)}"))
-                 .otherwise(F.lit(0)).cast("long").alias("_bb"))
-
-        light = (monthly.join(heavy, keys, "left_anti")
-                 .withColumn("_bb", F.lit(0).cast("long")))
-        fine = (bucketed(df.join(heavy, keys, "left_semi"))
-                .groupBy(*bucket_keys).agg(*aggs))
-        buckets = light.select(*bucket_keys, *totals).unionByName(fine.select(*bucket_keys, *totals))
-
+        totals.append("_b_sum")
+    buckets = b.groupBy(*bucket_keys).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy("_bd", "_bb").rowsBetween(
         Window.unboundedPreceding, -1)
     openings = buckets.select(*bucket_keys, *[
         F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c + "_before") for c in totals])
     in_bucket = Window.partitionBy(*bucket_keys).orderBy(date_col, id_col)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = bucketed(df if rows is None else rows)
+    x = b if where is None else b.where(kept)
     if position:
         x = x.withColumn("_pos_in_b", F.row_number().over(in_bucket))
     if running:

@@ -45,18 +45,22 @@ def with_running_balance(entries: DataFrame, name: str = "running_balance",
     With ``months`` (``user_id``, ``month`` pairs), only entries of those
     account-months are returned; their balances still count the whole
     history, but only their rows are sorted. ``months_probe`` bounds the
-    size of ``months`` for the broadcast check. With ``where``, only rows
-    meeting that predicate are returned, again with whole-history balances."""
+    size of ``months`` for the broadcast check. With ``where`` (a predicate
+    selecting whole months), only rows meeting it are returned, again with
+    whole-history balances."""
     rows = owned(entries)
-    if where is not None:
-        return ordered_prefix(rows, ["user_id"], value="amount", running=name,
-                              rows=rows.where(where))
-    if months is None:
-        return ordered_prefix(rows, ["user_id"], value="amount", running=name)
-    wanted = bounded_broadcast(months.select("user_id", "month").distinct(), probe=months_probe)
-    subset = (rows.withColumn("month", month_key("entry_date"))
-              .join(wanted, ["user_id", "month"], "left_semi").drop("month"))
-    return ordered_prefix(rows, ["user_id"], value="amount", running=name, rows=subset)
+    if months is not None:
+        wanted = bounded_broadcast(
+            months.select(F.col("user_id").alias("_wu"), F.col("month").alias("_wm")).distinct()
+            .withColumn("_wanted", F.lit(True)), probe=months_probe)
+        rows = (rows.withColumn("_month", month_key("entry_date"))
+                .join(wanted, (F.col("user_id") == F.col("_wu"))
+                      & (F.col("_month") == F.col("_wm")), "left")
+                .select(*rows.columns, "_wanted"))
+        out = ordered_prefix(rows, ["user_id"], value="amount", running=name,
+                             where=F.col("_wanted"))
+        return out.drop("_wanted")
+    return ordered_prefix(rows, ["user_id"], value="amount", running=name, where=where)
 
 
 def month_buckets(entries: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ def monthly_statement(entries: DataFrame, categories: DataFrame, accounts: DataF
 
     Balances are computed over the whole history first; positions count
     only the month's rows, 0-based in (entry_date, id) order."""
-    rows = with_running_balance(entries, where=in_month("entry_date", month))
-    rows = ordered_prefix(rows, ["user_id"], position="_pos")
+    rows = ordered_prefix(owned(entries), ["user_id"], value="amount", running="running_balance",
+                          position="_pos", where=in_month("entry_date", month),
+                          count_where_only=True)
     rows = with_profiles(enrich(rows, categories), accounts)
     return rows.select(
         "user_id", (F.col("_pos") - 1).alias("position"), "id",

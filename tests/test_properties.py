@@ -98,12 +98,18 @@ def test_prefix_blocks_match_one_window(spark, t, heavy_rows, block_rows):
 
 @pytest.mark.parametrize("heavy_rows", [0, 40, 10 ** 9])
 def test_prefix_on_month_subset_keeps_history(spark, t, heavy_rows):
+    from pyspark.sql import Window
+
     from ledgerlake.functions.months import in_month
     from ledgerlake.operators.common import ordered_prefix
     rows = ledger.owned(t.entries)
-    full = ordered_prefix(rows, ["user_id"], value="amount", running="rb", heavy_rows=heavy_rows,
-                          block_rows=5).where(in_month("entry_date", "2025-03")).select("id", "rb")
-    part = ordered_prefix(rows, ["user_id"], value="amount", running="rb", heavy_rows=heavy_rows,
-                          block_rows=5, rows=rows.where(in_month("entry_date", "2025-03"))
-                          ).select("id", "rb")
+    march = in_month("entry_date", "2025-03")
+    order = Window.partitionBy("user_id").orderBy("entry_date", "id")
+    full = (rows.withColumn("rb", F.sum("amount").over(
+                order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(22,2)"))
+            .where(march)
+            .withColumn("pos", F.row_number().over(order).cast("int")).select("id", "rb", "pos"))
+    part = ordered_prefix(rows, ["user_id"], value="amount", running="rb", position="pos",
+                          heavy_rows=heavy_rows, block_rows=5, where=march,
+                          count_where_only=True).select("id", "rb", "pos")
     assert part.count() == full.count() > 0 and part.exceptAll(full).count() == 0
