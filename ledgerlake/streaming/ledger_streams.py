@@ -112,21 +112,22 @@ def stream_submissions(spark: SparkSession, source_dir: str, entries: DataFrame,
     job. Outcomes (accepted entries and rejects with reasons) are the
     sink's rows; the ledger is the stored entries plus accepted outcomes."""
     sink = BatchSink(spark, out_dir)
+    # One row per batch: the largest id given out so far, committed after
+    # the batch's outcomes, so a batch reads only these small markers.
+    marks = BatchSink(spark, f"{out_dir.rstrip('/')}/_high_water")
     start_id = changes.next_id_base(entries)
-    outcome_schema = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal outcome_schema
         reviewed = changes.review_submissions(batch, categories, accounts)
-        earlier = [p for b, p in sink.committed(before=batch_id)]
-        base = start_id
-        if earlier:
-            top = spark.read.parquet(*earlier).agg(F.max("id")).first()[0]
-            base = max(base, int(top)) if top is not None else base
+        earlier = marks.read(HIGH_WATER_SCHEMA, before=batch_id).agg(F.max("high_water")).first()[0]
+        base = max(start_id, int(earlier)) if earlier is not None else start_id
         accepted = changes.accept_submissions(reviewed, base)
         outcomes = changes.submission_outcomes(reviewed, accepted)
         sink.write(outcomes, batch_id)
-        outcome_schema = outcomes.schema
+        written = sink.read(OUTCOME_SCHEMA, before=batch_id + 1).where(
+            F.col("batch_id") == batch_id).agg(F.max("id")).first()[0]
+        top = max(base, int(written)) if written is not None else base
+        marks.write(spark.createDataFrame([(top,)], "high_water long"), batch_id)
 
     query = (read_stream(spark, source_dir, NEW_ENTRIES, files_per_batch).writeStream
              .option("checkpointLocation", checkpoint_dir).foreachBatch(handle))
@@ -134,11 +135,13 @@ def stream_submissions(spark: SparkSession, source_dir: str, entries: DataFrame,
     running = query.start()
     if available_now:
         running.awaitTermination()
-    schema = T.StructType(changes_outcome_fields() + [T.StructField("batch_id", T.LongType())])
-    return sink.read(schema).drop("batch_id")
+    return sink.read(OUTCOME_SCHEMA).drop("batch_id")
 
 
-def changes_outcome_fields() -> list[T.StructField]:
-    return [T.StructField("seq", T.LongType()), T.StructField("status", T.StringType()),
-            T.StructField("reason", T.StringType())] + [
-        f for f in ENTRIES.fields]
+OUTCOME_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("status", T.StringType()),
+     T.StructField("reason", T.StringType())] + list(ENTRIES.fields)
+    + [T.StructField("batch_id", T.LongType())])
+
+HIGH_WATER_SCHEMA = T.StructType([T.StructField("high_water", T.LongType()),
+                                  T.StructField("batch_id", T.LongType())])

@@ -49,3 +49,23 @@ def test_month_summary_stream_updates_old_months(spark):
     got = {(r["user_id"], r["month"]): (r["income"], r["spent"]) for r in rows}
     assert got[("a", "2024-01")] == (Decimal("1125"), Decimal("400"))
     assert got[("a", "2023-12")] == (Decimal("1000"), Decimal("1200"))
+
+
+def test_submission_stream_restart_matches_batch(spark):
+    from ledgerlake.operators import changes
+    from ledgerlake.sources.tables import Tables
+    from tests.compare import data_dir
+    t = Tables(spark, data_dir("sf0.01"))
+    work = tempfile.mkdtemp(prefix="stream-")
+    src, out, state = (os.path.join(work, p) for p in ("in", "out", "state"))
+    cut = t.new_entries.approxQuantile("seq", [0.5], 0.0)[0]
+    t.new_entries.where(F.col("seq") <= cut).coalesce(1).write.parquet(src)
+    ledger_streams.stream_submissions(spark, src, t.entries, t.categories, t.accounts, out, state)
+    t.new_entries.where(F.col("seq") > cut).coalesce(1).write.mode("append").parquet(src)
+    streamed = ledger_streams.stream_submissions(spark, src, t.entries, t.categories, t.accounts,
+                                                 out, state)
+    reviewed = changes.review_submissions(t.new_entries, t.categories, t.accounts)
+    batch = changes.submission_outcomes(reviewed, changes.accept_submissions(
+        reviewed, changes.next_id_base(t.entries)))
+    assert streamed.count() == batch.count() == t.new_entries.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
