@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import imports
 from ledgerlake.operators.common import max_id
@@ -93,4 +92,3 @@ def import_commit(spark: SparkSession, tables_dir: str, commit: bool = False,
     return rows
 
 
-__all__ = ["F"]

@@ -25,7 +25,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources.tables import MONEY
@@ -236,4 +235,3 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInPandas(_decode(root), WORKBOOK_ROWS)
 
 
-__all__ = ["F", "read_workbooks", "parse_workbook", "WORKBOOK_ROWS"]

@@ -1,4 +1,5 @@
-"""Streaming jobs resume from saved progress and count every row once."""
+"""Streaming jobs resume from saved progress and count every row once
+(ledger rows below are made up for the tests)."""
 
 import datetime as dt
 import os
