@@ -60,16 +60,19 @@ def validate_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signed_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each submission's signed amount from its direction and magnitude."""
     return changes.signed_amounts(Tables(spark, tables_dir).new_entries)
 
 
 def resolve_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chosen category names mapped to active category ids by exact name."""
     t = Tables(spark, tables_dir)
     names = t.new_entries.select("category_name").unionByName(t.edits.select("category_name"))
     return catalog.resolve_category(names, t.categories)
 
 
 def assign_entry_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger ids for accepted submissions: after the largest stored id, in submission order."""
     _, accepted = _accepted(Tables(spark, tables_dir))
     return accepted.select("seq", "id")
 
@@ -90,6 +93,7 @@ def submit_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entries_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next ledger with accepted submissions appended (published as a snapshot)."""
     t = Tables(spark, tables_dir)
     _, accepted = _accepted(t)
     return publish_table(spark, _root(spark, tables_dir), "ledger",
@@ -97,6 +101,7 @@ def entries_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entry_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt caption and sign-first amount text of each accepted submission."""
     t = Tables(spark, tables_dir)
     _, accepted = _accepted(t)
     return changes.receipts(accepted, t.accounts)
@@ -119,18 +124,21 @@ def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entries_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next ledger with owner-scoped edits applied (published as a snapshot)."""
     t = Tables(spark, tables_dir)
     return publish_table(spark, _root(spark, tables_dir), "ledger",
                          changes.apply_edits(t.entries, _edits(t), t.edits), LEDGER_ORDER)
 
 
 def entries_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next ledger without the entries the owners asked to delete (published)."""
     t = Tables(spark, tables_dir)
     return publish_table(spark, _root(spark, tables_dir), "ledger",
                          changes.delete_keys(t.entries, t.delete_keys), LEDGER_ORDER)
 
 
 def edit_drafts(spark: SparkSession, tables_dir: str, whole_units: bool = False) -> DataFrame:
+    """Stored entries as the edit form pre-fills them."""
     t = Tables(spark, tables_dir)
     return changes.drafts(t.entries.where(F.col("user_id").isNotNull()), t.categories,
                           t.accounts, whole_units)

@@ -29,46 +29,55 @@ def workbook_import(spark: SparkSession, tables_dir: str, commit: bool = False)
 
 
 def import_data_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook rows that hold data: below the header rows and with an item."""
     return imports.data_rows(Tables(spark, tables_dir).sheet_rows).select(
         "workbook", "sheet_index", "row_no", "item", "raw_date")
 
 
 def import_drop_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data rows without the starting balances repeated on later sheets."""
     rows = imports.data_rows(Tables(spark, tables_dir).sheet_rows)
     return rows.where(~imports.is_carried_balance()).select(
         "workbook", "sheet_index", "row_no", "item")
 
 
 def import_fill_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last written date carried down each sheet to the rows below it."""
     rows = imports.data_rows(Tables(spark, tables_dir).sheet_rows)
     return imports.fill_dates(rows).select("workbook", "sheet_index", "row_no", "filled_date")
 
 
 def import_net_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit minus debit of every sheet row, blanks as zero."""
     return Tables(spark, tables_dir).sheet_rows.select(
         "workbook", "sheet_index", "row_no", imports.net_amount().alias("amount"))
 
 
 def import_match_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each written category name resolved to an id, ignoring case and outer spaces."""
     t = Tables(spark, tables_dir)
     return imports.category_matches(t.sheet_rows, t.categories)
 
 
 def import_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted workbook rows shaped as ledger entries noted with their sheet."""
     return imports.accepted(_classified(Tables(spark, tables_dir))).select(
         "workbook", "sheet_index", "row_no", "user_id", "item", "entry_date", "category_id",
         "amount", "note")
 
 
 def import_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook rows skipped for a missing or unknown category."""
     return imports.rejects(_classified(Tables(spark, tables_dir)))
 
 
 def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted, rejected and dropped row counts per workbook."""
     return imports.summary(_classified(Tables(spark, tables_dir)))
 
 
 def import_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five rows each workbook import would write."""
     return imports.preview(_classified(Tables(spark, tables_dir)))
 
 

@@ -14,11 +14,13 @@ from ledgerlake.sources.tables import Tables
 
 
 def formatted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts and running balances as money text in each account's convention."""
     t = Tables(spark, tables_dir)
     return statements.formatted_amounts(t.entries, t.accounts)
 
 
 def monthly_statement(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+    """Every account's statement of a month as display text."""
     t = Tables(spark, tables_dir)
     return statements.monthly_statement(t.entries, t.categories, t.accounts, month)
 
@@ -46,6 +48,7 @@ def serve_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_statement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row positions picked on statements turned into entry ids and items."""
     resolved, served = _served(Tables(spark, tables_dir), ("edit", "delete"))
     return statements.picked_rows(resolved, served).select("request_id", "position", "id", "item")
 
@@ -65,6 +68,7 @@ def delete_selected_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def selected_edit_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit drafts of the single entries picked on statements."""
     t = Tables(spark, tables_dir)
     resolved, served = _served(t, ("edit",))
     return statements.selected_drafts(resolved, served, t.entries, t.categories, t.accounts)
