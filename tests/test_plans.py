@@ -31,3 +31,14 @@ def test_filters_and_columns_reach_the_scan(spark):
     for line in scans:
         read = line.split("ReadSchema:")[1]
         assert "item" not in read and "note" not in read
+
+
+ALL_JOBS = __import__("ledgerlake.__main__", fromlist=["jobs"]).jobs()
+
+
+@pytest.mark.parametrize("name", sorted(ALL_JOBS))
+def test_no_cross_joins_or_row_udfs(spark, name):
+    df = ALL_JOBS[name](spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan
