@@ -131,17 +131,26 @@ def max_id(entries: DataFrame) -> int:
     return int(top) if top is not None else 0
 
 
+# Batches up to this many rows are numbered by one ordered window in a
+# single task; larger ones are numbered partition by partition.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def assign_rising_ids(df: DataFrame, order_cols: list[str], base: int,
-                      id_col: str = "id") -> DataFrame:
+                      id_col: str = "id", single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Give rows ids ``base + 1, base + 2, ...`` in ``order_cols`` order.
 
-    ``order_cols`` must identify a row. A global ``row_number`` would run in
-    one task; here rows are range-partitioned on the order, sorted within
+    ``order_cols`` must identify a row. A batch proven (by a bounded count)
+    to hold at most ``single_task_rows`` rows is numbered by one ordered
+    window. A larger one is range-partitioned on the order, sorted within
     each partition, numbered locally, and shifted by the row counts of the
-    partitions before them. The partitioned rows are checkpointed first so
-    that partition numbers cannot change between counting and numbering,
-    and the ids do not depend on how the input was split.
+    partitions before them; the partitioned rows are checkpointed first so
+    that partition numbers cannot change between counting and numbering.
+    Either way the ids do not depend on how the input was split.
     """
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        order = Window.orderBy(*order_cols)  # at most single_task_rows rows
+        return df.withColumn(id_col, F.lit(base).cast("long") + F.row_number().over(order))
     ensure_checkpoint_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *order_cols)

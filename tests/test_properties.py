@@ -41,7 +41,7 @@ def test_running_balance_ignores_input_partitioning(t):
 def test_assigned_ids_ignore_partitioning(spark, t):
     base = t.new_entries.select("seq")
     one = assign_rising_ids(base.repartition(1), ["seq"], 100).collect()
-    many = assign_rising_ids(base.repartition(13), ["seq"], 100).collect()
+    many = assign_rising_ids(base.repartition(13), ["seq"], 100, single_task_rows=10).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
     ordered = sorted(one, key=lambda r: r["seq"])
     assert [r["id"] for r in ordered] == list(range(101, 101 + len(ordered)))
