@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.months import in_month, month_key, month_label, parse_month, previous_month
+from ledgerlake.functions.months import in_month, month_key, month_label, previous_month
 from ledgerlake.operators.common import bounded_broadcast
 from ledgerlake.operators.ledger import enrich, owned
 from ledgerlake.sources.tables import TOTAL
@@ -538,8 +538,7 @@ FROM c LEFT JOIN top ON top.user_id = c.user_id
 """
 
 
-def report_month_bounds(month: str) -> tuple[dt.date, dt.date]:
-    return parse_month(month)
+
 
 
 MONTH_OVER_MONTH_SQL = """

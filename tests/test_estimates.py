@@ -7,18 +7,17 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import estimates
 from ledgerlake.plans import insights
 from ledgerlake.sources.tables import Tables
-from tests.compare import data_dir
+from tests.compare import data_dir, duckdb_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.001"])
 def test_active_accounts_within_five_percent(spark, scale):
     d = data_dir(scale)
     got = {r["month"]: r["accounts"] for r in insights.approx_active_accounts(spark, d).collect()}
-    exact = dict(duckdb.sql(
-        f"SELECT strftime(entry_date, '%Y-%m'), COUNT(DISTINCT user_id) FROM '{d}/entries.parquet' "
-        "WHERE user_id IS NOT NULL GROUP BY 1").fetchall())
+    exact = dict(duckdb_rows(estimates.EXACT_ACTIVE_ACCOUNTS_SQL, d)[1])
     assert set(got) == set(exact)
     for month, n in exact.items():
         assert abs(got[month] - n) <= 0.05 * n, (month, got[month], n)
@@ -69,3 +68,10 @@ def test_forecast_covers_accounts_with_history(spark):
     rows = insights.forecast_month_spend(spark, d).collect()
     assert rows and all(r["forecast_month"] == "2026-07" for r in rows)
     assert all(1 <= r["history_months"] <= 12 for r in rows)
+
+
+def test_cluster_conf_scales_partitions():
+    from ledgerlake.session import cluster_conf
+    small = int(cluster_conf(8)["spark.sql.shuffle.partitions"])
+    big = int(cluster_conf(4000, shuffle_bytes=100 << 40)["spark.sql.shuffle.partitions"])
+    assert small == 200 and big == (100 << 40) // (128 << 20)
