@@ -5,6 +5,11 @@ Sources are folders that receive Parquet files in arrival order
 keeps its progress in ``checkpoint_dir`` and writes through
 :class:`~ledgerlake.streaming.sinks.BatchSink`, so a stop and restart at
 any point gives the same final result.
+
+With ``available_now`` (the default) a job processes what has arrived, in
+several micro-batches, and returns the result; otherwise the query keeps
+running in the background and the returned DataFrame reads the sink as it
+is at that moment.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def _state_store(spark: SparkSession) -> None:
     """Keep per-account state in RocksDB (off-heap, spills to disk) unless
-    the session already chose a provider."""
+    the session chose a provider other than Spark's default in-memory one."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
@@ -32,6 +37,8 @@ def _state_store(spark: SparkSession) -> None:
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A file stream over ``source_dir`` with a declared schema, taking at
+    most ``files_per_batch`` new files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
