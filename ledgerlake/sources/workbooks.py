@@ -46,11 +46,14 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REL_ID = "{%s}id" % _NS["r"]
+_ROW_TAG = "{%s}row" % _NS["m"]
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 _CENT = decimal.Decimal("0.01")
+# Rows handed to Spark per pandas batch.
+_CHUNK_ROWS = 50_000
 # Columns read and the field each one feeds.
 _COLUMNS = {"B": "item", "C": "raw_date", "D": "category_name", "E": "credit", "F": "debit"}
 
@@ -148,30 +151,43 @@ def _cell_value(cell, shared: list[str]):
 
 def parse_workbook(name: str, content: bytes) -> list[dict]:
     """Rows of one workbook with a value in columns B to F."""
-    rows = []
+    return list(iter_workbook_rows(name, content))
+
+
+def iter_workbook_rows(name: str, content: bytes):
+    """Rows of one workbook with a value in columns B to F, one at a time."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         sheets, epoch_1904 = _sheets(z)
         shared = _shared_strings(z)
         date_styles = _date_styles(z)
         for sheet_index, (sheet_name, part) in enumerate(sheets):
-            root = ET.fromstring(z.read(part))
             row_no = 0
-            for row in root.iterfind("m:sheetData/m:row", _NS):
-                row_no = int(row.get("r")) if row.get("r") else row_no + 1
-                cells, col_no = {}, 0
-                for cell in row.iterfind("m:c", _NS):
-                    ref = _CELL_REF.match(cell.get("r", ""))
-                    col_no = _column_number(ref.group(1)) if ref else col_no + 1
-                    letter = chr(64 + col_no) if col_no <= 26 else ""
-                    if letter in _COLUMNS:
-                        kind, value = _cell_value(cell, shared)
-                        if kind is not None:
-                            cells[letter] = (kind, value, int(cell.get("s", "0")))
-                if not cells:
-                    continue
-                rows.append(_shape(name, sheet_index, sheet_name, row_no, cells, epoch_1904,
-                                   date_styles))
-    return rows
+            # Stream the sheet row by row, clearing each row once read, so a
+            # sheet of a million rows never sits in memory as one tree.
+            with z.open(part) as fh:
+                for _, row in ET.iterparse(fh, events=("end",)):
+                    if row.tag != _ROW_TAG:
+                        continue
+                    row_no = int(row.get("r")) if row.get("r") else row_no + 1
+                    cells = _row_cells(row, shared)
+                    row.clear()
+                    if cells:
+                        yield _shape(name, sheet_index, sheet_name, row_no, cells,
+                                     epoch_1904, date_styles)
+
+
+def _row_cells(row, shared: list[str]) -> dict:
+    """Cells of columns B to F of one row element: letter -> (kind, value, style)."""
+    cells, col_no = {}, 0
+    for cell in row.iterfind("m:c", _NS):
+        ref = _CELL_REF.match(cell.get("r", ""))
+        col_no = _column_number(ref.group(1)) if ref else col_no + 1
+        letter = chr(64 + col_no) if col_no <= 26 else ""
+        if letter in _COLUMNS:
+            kind, value = _cell_value(cell, shared)
+            if kind is not None:
+                cells[letter] = (kind, value, int(cell.get("s", "0")))
+    return cells
 
 
 def _number_text(value: str) -> str:
@@ -213,12 +229,18 @@ def _decode(root: str):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [f.name for f in WORKBOOK_ROWS.fields]
+        rows = []
         for batch in batches:
-            rows = []
             for path, content in zip(batch["path"], batch["content"]):
                 local = path.split(":", 1)[1] if path.startswith("file:") else path
-                name = local[local.index(prefix) + len(prefix):] if prefix in local else posixpath.basename(local)
-                rows.extend(parse_workbook(name, bytes(content)))
+                name = (local[local.index(prefix) + len(prefix):] if prefix in local
+                        else posixpath.basename(local))
+                for row in iter_workbook_rows(name, bytes(content)):
+                    rows.append(row)
+                    if len(rows) >= _CHUNK_ROWS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+        if rows:
             yield pd.DataFrame(rows, columns=columns)
 
     return run
