@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.months import in_month, month_key, month_label, previous_month
+from ledgerlake.functions.months import (in_month, month_key, month_label, previous_month,
+                                         utc_midnight)
 from ledgerlake.operators.common import bounded_broadcast
 from ledgerlake.operators.ledger import enrich, owned
 from ledgerlake.sources.tables import TOTAL
@@ -228,7 +229,6 @@ FROM (SELECT DISTINCT e.user_id, strftime(e.entry_date, '%Y-%m') AS month, c.nam
 def late_entry_restatements(entries: DataFrame) -> DataFrame:
     """Entries recorded (UTC) on or after the first day of the month after
     their entry date, counted and summed per account and month."""
-    from ledgerlake.functions.months import utc_midnight
     next_month = F.add_months(F.trunc("entry_date", "month"), 1)
     late = owned(entries).where(F.col("created_at") >= utc_midnight(next_month))
     return late.groupBy("user_id", month_key("entry_date").alias("month")).agg(
@@ -481,6 +481,7 @@ def month_report(entries: DataFrame, categories: DataFrame,
 
 def month_report_from(cat_months: DataFrame, palette: DataFrame
                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(report, breakdown, trend) from a :func:`category_months` table."""
     totals = _with_saved(cat_months.groupBy("user_id", "month").agg(
         F.min("first_date").alias("_d"),
         *[c.alias(n) for c, n in zip(_flows(amount="net"), ["income", "spent"])]))

@@ -8,29 +8,17 @@ is never overwritten.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import catalog, changes
-from ledgerlake.session import output_root
+from ledgerlake.session import source_output_root
 from ledgerlake.sources.snapshots import publish_table
 from ledgerlake.sources.tables import Tables
 
 LEDGER_ORDER = ["user_id", "entry_date", "id"]
 
 
-def _root(spark: SparkSession, tables_dir: str) -> str | None:
-    """Per-source folder for published tables, so ledgers of different
-    source folders never share a snapshot history."""
-    base = output_root(spark)
-    if base is None:
-        return None
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{base}/{tag}"
-
-
 def _pin(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate that several outputs read (reviewed
     changes), so the ledger lookups behind it run once."""
@@ -51,7 +39,7 @@ def validate_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     published as two tables when an output root is set."""
     t = Tables(spark, tables_dir)
     checked = changes.validate_new_entries(t.new_entries)
-    root = _root(spark, tables_dir)
+    root = source_output_root(spark, tables_dir)
     if root is not None:
         rows = t.new_entries.join(checked, "seq")
         publish_table(spark, root, "form_accepted", rows.where(F.col("accepted")))
@@ -83,7 +71,7 @@ def submit_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     reviewed, accepted = _accepted(t)
     outcomes = changes.submission_outcomes(reviewed, accepted)
-    root = _root(spark, tables_dir)
+    root = source_output_root(spark, tables_dir)
     if root is not None:
         publish_table(spark, root, "ledger", changes.append_entries(t.entries, accepted),
                       LEDGER_ORDER)
@@ -96,7 +84,7 @@ def entries_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger with accepted submissions appended (published as a snapshot)."""
     t = Tables(spark, tables_dir)
     _, accepted = _accepted(t)
-    return publish_table(spark, _root(spark, tables_dir), "ledger",
+    return publish_table(spark, source_output_root(spark, tables_dir), "ledger",
                          changes.append_entries(t.entries, accepted), LEDGER_ORDER)
 
 
@@ -115,7 +103,7 @@ def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every edit; the edited ledger is published."""
     t = Tables(spark, tables_dir)
     reviewed = _edits(t)
-    root = _root(spark, tables_dir)
+    root = source_output_root(spark, tables_dir)
     if root is not None:
         publish_table(spark, root, "ledger", changes.apply_edits(t.entries, reviewed, t.edits), LEDGER_ORDER)
         publish_table(spark, root, "edit_rejects",
@@ -126,14 +114,14 @@ def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entries_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger with owner-scoped edits applied (published as a snapshot)."""
     t = Tables(spark, tables_dir)
-    return publish_table(spark, _root(spark, tables_dir), "ledger",
+    return publish_table(spark, source_output_root(spark, tables_dir), "ledger",
                          changes.apply_edits(t.entries, _edits(t), t.edits), LEDGER_ORDER)
 
 
 def entries_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger without the entries the owners asked to delete (published)."""
     t = Tables(spark, tables_dir)
-    return publish_table(spark, _root(spark, tables_dir), "ledger",
+    return publish_table(spark, source_output_root(spark, tables_dir), "ledger",
                          changes.delete_keys(t.entries, t.delete_keys), LEDGER_ORDER)
 
 
@@ -158,7 +146,7 @@ def apply_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = changes.delete_keys(edited, t.delete_keys)
     reviewed, accepted = _accepted(t)
     nxt = changes.append_entries(kept, accepted)
-    root = _root(spark, tables_dir)
+    root = source_output_root(spark, tables_dir)
     if root is None:
         return nxt
     rejects = (changes.edit_outcomes(reviewed_edits).where(F.col("status") == "rejected")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import imports
 from ledgerlake.operators.common import max_id
-from ledgerlake.plans.changes import LEDGER_ORDER, _root
+from ledgerlake.plans.changes import LEDGER_ORDER
+from ledgerlake.session import source_output_root
 from ledgerlake.sources.snapshots import SnapshotStore, publish_table
 from ledgerlake.sources.tables import ENTRIES, Tables
 
@@ -89,7 +90,7 @@ def import_commit(spark: SparkSession, tables_dir: str, commit: bool = False,
     Publishing is all-or-nothing, so a restart after a stop writes each row
     once, and a new run after a successful one appends again."""
     t = Tables(spark, tables_dir)
-    root = _root(spark, tables_dir) if commit else None
+    root = source_output_root(spark, tables_dir) if commit else None
     base = t.entries
     if root is not None:
         published = SnapshotStore(spark, f"{root}/ledger").read_latest(ENTRIES)

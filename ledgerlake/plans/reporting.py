@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import ledger, reports
+from ledgerlake.operators.catalog import list_categories, seed_categories
+from ledgerlake.session import ensure_checkpoint_dir, source_output_root
+from ledgerlake.sources.snapshots import publish_table
 from ledgerlake.sources.tables import Tables
 
 # Standard parameters of the scheduled report runs.
@@ -124,12 +127,9 @@ def home_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
 def month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analytics page rows; the category breakdown and the month trend are
     published alongside when an output root is set."""
-    from ledgerlake.plans.changes import _root
-    from ledgerlake.session import ensure_checkpoint_dir
-    from ledgerlake.sources.snapshots import publish_table
     t = Tables(spark, tables_dir)
     shared = reports.category_months(t.entries, t.categories)
-    root = _root(spark, tables_dir)
+    root = source_output_root(spark, tables_dir)
     if root is not None:
         ensure_checkpoint_dir(spark)
         shared = shared.checkpoint()
@@ -216,13 +216,11 @@ def account_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def categories_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category catalogue with the standard categories added where missing."""
-    from ledgerlake.operators.catalog import seed_categories
     return seed_categories(Tables(spark, tables_dir).categories)
 
 
 def categories_list(spark: SparkSession, tables_dir: str, include_archived: bool = False) -> DataFrame:
     """Categories in display order, archived ones hidden unless asked for."""
-    from ledgerlake.operators.catalog import list_categories
     return list_categories(Tables(spark, tables_dir).categories, include_archived)
 
 

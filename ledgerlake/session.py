@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -90,5 +91,16 @@ def output_root(spark: SparkSession, explicit: str | None = None) -> str | None:
     return f"{base}/ledgerlake" if base else None
 
 
+def source_output_root(spark: SparkSession, tables_dir: str) -> str | None:
+    """Output folder for jobs over the tables of ``tables_dir``: one folder
+    per source, so ledgers of different sources never share a snapshot
+    history. ``None`` when no output root is configured."""
+    base = output_root(spark)
+    if base is None:
+        return None
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{base}/{tag}"
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]

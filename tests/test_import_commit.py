@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import imports
-from ledgerlake.plans.changes import _root
+from ledgerlake.session import source_output_root
 from ledgerlake.sources.snapshots import SnapshotStore
 from tests.compare import data_dir
 
@@ -17,7 +17,7 @@ def test_dry_run_then_two_commits(spark):
     previous = spark.conf.get("spark.ledgerlake.outputDir", None)
     spark.conf.set("spark.ledgerlake.outputDir", out)
     try:
-        store = SnapshotStore(spark, f"{_root(spark, tables)}/ledger")
+        store = SnapshotStore(spark, f"{source_output_root(spark, tables)}/ledger")
         dry = imports.import_commit(spark, tables)
         assert store.committed() == []
         n_rows = dry.count()
