@@ -69,31 +69,50 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
     of each row and/or the ``running`` sum of ``value`` up to and including it.
 
     A single window over ``keys`` would put a whole account into one task.
-    Rows are cut into buckets that are contiguous in (date, id) order: one
-    per calendar month for keys with at most ``heavy_rows`` rows, and one
-    per (day, block of ``block_rows`` ids) for heavier keys. Each bucket is
-    windowed on its own; bucket totals (one aggregation, combined map-side)
-    are prefix-summed over each key's buckets and added back by a join. No
-    task holds more than ``heavy_rows`` rows of one key.
-
-    Heavy keys come from a row count per key. By counting, at most
-    ``rows / heavy_rows`` keys can be heavy (33,000 for 33 billion rows), so
-    their list is broadcast. The ledger is scanned three times, reading only
-    the columns used: counts, bucket totals and the rows themselves.
-
-    ``where`` keeps only rows meeting it (whole calendar months of each key,
-    such as one statement month) while running sums still count every row
-    of ``df``; with ``count_where_only`` positions count kept rows only.
+    Keys with more than ``heavy_rows`` rows are found by a row count per
+    key; by counting, at most ``rows / heavy_rows`` keys can be heavy
+    (33,000 for 33 billion rows), so their list is broadcast. Ordinary keys
+    use a plain window per key, which then holds at most ``heavy_rows``
+    rows. Heavy keys are cut into buckets contiguous in (date, id) order -
+    one per (day, block of ``block_rows`` ids) - each windowed on its own;
+    bucket totals (an aggregation combined map-side) are prefix-summed over
+    the key's buckets and added back by a join. When no key is heavy,
+    adaptive execution drops that branch at run time.
+
+    ``where`` keeps only rows meeting it (whole calendar months of each
+    key, such as one statement month) while running sums still count every
+    row of ``df``; with ``count_where_only`` positions count kept rows only.
+    Then every key is bucketed (ordinary keys by month), so that only the
+    kept rows are sorted.
     """
     heavy = F.broadcast(
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > heavy_rows).select(*keys, F.lit(True).alias("_heavy")))
+    block = F.expr(f"`{id_col}` div {int(block_rows)}").cast("long")
+    measures = dict(value=value, running=running, position=position, date_col=date_col,
+                    id_col=id_col)
+    if where is None:
+        order = Window.partitionBy(*keys).orderBy(date_col, id_col)
+        light = df.join(heavy, keys, "left_anti")
+        if position:
+            light = light.withColumn(position, F.row_number().over(order))
+        if running:
+            light = light.withColumn(running, F.sum(value).over(
+                order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(TOTAL))
+        hot = df.join(heavy, keys, "left_semi")
+        hot = hot.select(*hot.columns, F.col(date_col).alias("_bd"), block.alias("_bb"))
+        return light.unionByName(_bucketed(hot, keys, **measures))
     is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
     b = df.join(heavy, keys, "left").select(
         *df.columns,
         F.when(is_heavy, F.col(date_col)).otherwise(F.trunc(date_col, "month")).alias("_bd"),
-        F.when(is_heavy, F.expr(f"`{id_col}` div {int(block_rows)}"))
-         .otherwise(F.lit(0)).cast("long").alias("_bb"))
+        F.when(is_heavy, block).otherwise(F.lit(0).cast("long")).alias("_bb"))
+    return _bucketed(b, keys, where=where, count_where_only=count_where_only, **measures)
+
+
+def _bucketed(b: DataFrame, keys: list[str], *, value, running, position, date_col, id_col,
+              where: Column | None = None, count_where_only: bool = False) -> DataFrame:
+    """Two-level prefix over rows carrying bucket columns ``_bd``, ``_bb``."""
     kept = where if where is not None else F.lit(True)
     bucket_keys = [*keys, "_bd", "_bb"]
     aggs, totals = [], []
