@@ -16,9 +16,10 @@ from ledgerlake.sources.tables import TOTAL
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
                       probe: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows.
+    """``broadcast(df)`` when it provably has at most ``max_rows`` rows
+    (default :data:`BROADCAST_ROW_LIMIT`).
 
     The check reads at most ``max_rows + 1`` rows of ``probe`` (default
     ``df`` itself). Pass as ``probe`` a cheap upstream table whose row count
@@ -27,8 +28,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     limit the plain DataFrame is returned, and the join falls back to a
     shuffle join (or whatever adaptive execution picks from runtime sizes).
     """
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
     counted = df if probe is None else probe
-    if _is_small(counted, max_rows):
+    if _is_small(counted, limit):
         return F.broadcast(df)
     return df
 
