@@ -68,3 +68,30 @@ def test_1904_dates_and_spark_reader(spark):
     r = rows[0]
     assert (r["workbook"], r["raw_date"], r["debit"], r["parse_error"]) == (
         "owner/book.xlsx", dt.date(1904, 1, 1), Decimal("100.00"), None)
+
+
+def test_rich_text_formulas_and_errors():
+    sst = ('<si><r><t>Din</t></r><r><rPr><b/></rPr><t xml:space="preserve">ner </t></r></si>'
+           '<si><t>Food</t></si>')
+    body = ('<row r="4"><c r="B4" t="s"><v>0</v></c><c r="C4" s="1"><f>DATE(2024,2,29)</f><v>45351</v></c>'
+            '<c r="D4" t="s"><v>1</v></c><c r="E4"><f>10/3</f><v>3.3333333333333335</v></c>'
+            '<c r="F4" t="e"><v>#DIV/0!</v></c></row>'
+            '<row r="5"><c r="B5" t="b"><v>1</v></c><c r="D5"><v>42</v></c></row>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                                      '<sheet name="Feb" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="x"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{sst}</sst>')
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="170" '
+                                    'formatCode="[$-409]d\\-mmm\\-yy;@"/></numFmts><cellXfs><xf numFmtId="0"/>'
+                                    '<xf numFmtId="170"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+    rows = parse_workbook("book.xlsx", buf.getvalue())
+    first, second = rows
+    assert (first["item"], first["raw_date"], first["category_name"]) == (
+        "Dinner ", dt.date(2024, 2, 29), "Food")
+    assert first["credit"] == Decimal("3.33") and first["debit"] is None
+    assert first["parse_error"] == "amount"
+    assert (second["item"], second["category_name"], second["parse_error"]) == ("TRUE", "42", None)
