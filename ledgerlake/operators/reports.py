@@ -250,7 +250,10 @@ def payment_method_mix(entries: DataFrame, categories: DataFrame,
                        accounts: DataFrame) -> DataFrame:
     """Monthly spending by ``Card``, ``Cash`` and anything else (exact text)
     for accounts that track payment methods."""
-    rows = _monthly(entries, categories)
+    # Keep only tracking accounts' rows before aggregating.
+    tracked = bounded_broadcast(accounts.where(F.col("tracks_payment")).select("user_id"),
+                                probe=accounts)
+    rows = _monthly(entries.join(tracked, "user_id", "left_semi"), categories)
     pm = F.col("payment_method")
     card = F.coalesce(pm == "Card", F.lit(False))
     cash = F.coalesce(pm == "Cash", F.lit(False))
@@ -259,8 +262,7 @@ def payment_method_mix(entries: DataFrame, categories: DataFrame,
         (-_total(F.when(expense & card, F.col("amount")))).cast(TOTAL).alias("card_spent"),
         (-_total(F.when(expense & cash, F.col("amount")))).cast(TOTAL).alias("cash_spent"),
         (-_total(F.when(expense & ~card & ~cash, F.col("amount")))).cast(TOTAL).alias("other_spent"))
-    tracked = bounded_broadcast(accounts.where(F.col("tracks_payment")).select("user_id"))
-    return sums.join(tracked, "user_id", "left_semi")
+    return sums
 
 
 PAYMENT_METHOD_MIX_SQL = """
