@@ -56,7 +56,11 @@ def statement_ledger(entries: DataFrame, categories: DataFrame, accounts: DataFr
 def resolve_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``report_month`` (a null month means the account's newest month
     with entries; malformed text matches nothing) and ``pattern_ok``."""
-    newest = owned(entries).groupBy("user_id").agg(
+    # Only accounts whose requests leave the month empty need their newest
+    # month; the ledger is filtered to them before aggregating.
+    asking = bounded_broadcast(
+        requests.where(F.col("month").isNull()).select("user_id").distinct(), probe=requests)
+    newest = owned(entries).join(asking, "user_id", "left_semi").groupBy("user_id").agg(
         month_key(F.max("entry_date")).alias("_newest"))
     rows = requests.join(newest, "user_id", "left")
     valid = F.date_format(month_start_of_key(F.col("month")), "yyyy-MM")
