@@ -134,7 +134,9 @@ def selected_drafts(requests: DataFrame, served: DataFrame, entries: DataFrame,
     """Edit drafts for edit requests that pick exactly one row."""
     single = requests.where(F.size("positions") == 1)
     picked = picked_rows(single, served).select("request_id", "id")
-    stored = entries.join(picked.select("id").distinct(), "id", "left_semi")
+    # At most one picked entry per request: the request table bounds it.
+    ids = bounded_broadcast(picked.select("id").distinct(), probe=requests)
+    stored = entries.join(ids, "id", "left_semi")
     prefilled = drafts(stored, categories, accounts)
     return picked.join(prefilled, "id").select(
         "request_id", "id", "item", "entry_date", "category_name", "direction", "raw_amount",
