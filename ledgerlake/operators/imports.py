@@ -51,9 +51,11 @@ def net_amount() -> F.Column:
 FILL_BLOCK_ROWS = 65_536
 
 
-def fill_dates(rows: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> DataFrame:
+def fill_dates(rows: DataFrame, block_rows: int = FILL_BLOCK_ROWS,
+               source: F.Column | None = None) -> DataFrame:
     """``filled_date``: the last date written at or above each data row in
-    its sheet (``rows`` are the data rows).
+    its sheet. ``source`` is the date each row passes on (default
+    ``raw_date``); rows that pass none give null there.
 
     Two levels, so no task holds a whole sheet: within blocks of
     ``block_rows`` rows a window carries the last date down; each
@@ -61,12 +63,13 @@ def fill_dates(rows: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> DataFrame:
     per block hands the nearest earlier one to rows still without a date."""
     sheet = ["workbook", "sheet_index"]
     block = F.floor(F.col("row_no") / F.lit(block_rows)).cast("long")
-    x = rows.withColumn("_block", block)
+    x = rows.withColumn("_block", block).withColumn(
+        "_passed", F.col("raw_date") if source is None else source)
     within = (Window.partitionBy(*sheet, "_block").orderBy("row_no")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_local", F.last("raw_date", ignorenulls=True).over(within))
-    ends = (x.where(F.col("raw_date").isNotNull()).groupBy(*sheet, "_block")
-            .agg(F.max_by("raw_date", "row_no").alias("_block_last")))
+    x = x.withColumn("_local", F.last("_passed", ignorenulls=True).over(within))
+    ends = (x.where(F.col("_passed").isNotNull()).groupBy(*sheet, "_block")
+            .agg(F.max_by("_passed", "row_no").alias("_block_last")))
     earlier = (Window.partitionBy(*sheet).orderBy("_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     blocks = x.select(*sheet, "_block").distinct().join(ends, [*sheet, "_block"], "left")
@@ -74,14 +77,15 @@ def fill_dates(rows: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> DataFrame:
         earlier).alias("_from_above"))
     out = x.join(blocks, [*sheet, "_block"], "left")
     return out.withColumn("filled_date", F.coalesce("_local", "_from_above")).drop(
-        "_block", "_local", "_from_above")
+        "_block", "_passed", "_local", "_from_above")
 
 
 def classify(sheet_rows: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per sheet row with ``outcome`` and ``reason`` and, for
     accepted rows, the entry values."""
-    dated = fill_dates(data_rows(sheet_rows)).select(*KEY, "filled_date")
-    rows = sheet_rows.join(dated, KEY, "left")
+    # Carry dates over all rows, taking them only from data rows, so no
+    # join back by key is needed; other rows are dropped below anyway.
+    rows = fill_dates(sheet_rows, source=F.when(is_data_row(), F.col("raw_date")))
     rows = match_import_names(rows, categories, "category_name", "_cat")
     amount = net_amount()
     too_big = F.abs(amount) > F.lit(AMOUNT_LIMIT).cast(NET)
