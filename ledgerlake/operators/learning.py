@@ -88,8 +88,8 @@ def suggest_categories(train: DataFrame, test: DataFrame) -> DataFrame:
     bayes = (scored.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
              .select("id", F.col("category_id").alias("_by_words")))
 
-    out = (te.join(by_user, ["user_id", "_key"], "left")
-             .join(by_item, "_key", "left")
+    out = (te.join(bounded_broadcast(by_user), ["user_id", "_key"], "left")
+             .join(bounded_broadcast(by_item), "_key", "left")
              .join(bayes, "id", "left"))
     return out.select("id", F.coalesce("_by_user", "_by_item", "_by_words",
                                        F.lit(top["category_id"])).alias("predicted_category_id"))
