@@ -36,3 +36,17 @@ def test_sign_first_receipts(spark):
                                SCHEMA)
     got = [r[0] for r in df.select(signed_money_text(F.col("v"))).collect()]
     assert got == ["-Rp 300.000,00", "+¥ 1,500"]
+
+
+def test_change_labels_round_half_to_even(spark):
+    from ledgerlake.operators.reports import change_label, change_pct
+    df = spark.createDataFrame([(12.5,), (13.5,), (-0.3,), (0.0,), (-0.5,), (0.5,), (2.5,), (None,)],
+                               "c double")
+    got = [r[0] for r in df.select(change_label(F.col("c"))).collect()]
+    suffix = "% vs last month"
+    assert got == [f"+12{suffix}", f"+14{suffix}", f"-0{suffix}", f"+0{suffix}", f"-0{suffix}",
+                   f"+0{suffix}", f"+2{suffix}", None]
+    pairs = spark.createDataFrame([(D("90.00"), D("-60.00")), (D("5.00"), D("0.00"))],
+                                  "cur decimal(22,2), prev decimal(22,2)")
+    changes = [r[0] for r in pairs.select(change_pct(F.col("cur"), F.col("prev"))).collect()]
+    assert changes == [250.0, None]
