@@ -13,7 +13,8 @@ ROW = st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 40),
                 st.integers(-500, 500))
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(ROW, min_size=1, max_size=60), heavy=st.sampled_from([0, 5, 10 ** 6]),
        block=st.sampled_from([1, 2, 4, 64]), seed_ids=st.randoms(use_true_random=False))
 def test_matches_python(spark, rows, heavy, block, seed_ids):
