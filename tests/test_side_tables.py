@@ -28,3 +28,29 @@ def test_month_report_side_tables(spark):
             spark.conf.set("spark.ledgerlake.outputDir", previous)
         else:
             spark.conf.unset("spark.ledgerlake.outputDir")
+
+
+def test_change_batch_rejects_are_published(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans import changes as change_jobs
+    tables = data_dir("sf0.01")
+    previous = spark.conf.get("spark.ledgerlake.outputDir", None)
+    spark.conf.set("spark.ledgerlake.outputDir", tempfile.mkdtemp(prefix="side-"))
+    try:
+        ledger = change_jobs.apply_change_batch(spark, tables)
+        root = source_output_root(spark, tables)
+        rejects = SnapshotStore(spark, f"{root}/change_rejects").read_latest()
+        published = SnapshotStore(spark, f"{root}/ledger").read_latest()
+        edits = change_jobs.apply_entry_edits(spark, tables).where(F.col("status") == "rejected")
+        subs = change_jobs.submit_new_entries(spark, tables).where(F.col("status") == "rejected")
+        assert rejects.where(F.col("reason").isNull()).count() == 0
+        assert rejects.where(F.col("change") == "edit").count() == edits.count()
+        assert rejects.where(F.col("change") == "submission").count() == subs.count()
+        assert published.count() == ledger.count()
+        assert published.select("id").distinct().count() == published.count()
+    finally:
+        if previous:
+            spark.conf.set("spark.ledgerlake.outputDir", previous)
+        else:
+            spark.conf.unset("spark.ledgerlake.outputDir")
