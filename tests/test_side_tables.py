@@ -54,3 +54,33 @@ def test_change_batch_rejects_are_published(spark):
             spark.conf.set("spark.ledgerlake.outputDir", previous)
         else:
             spark.conf.unset("spark.ledgerlake.outputDir")
+
+
+def test_statement_and_form_side_tables(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans import changes as change_jobs
+    from ledgerlake.plans import statements as statement_jobs
+    from ledgerlake.sources.tables import Tables
+    tables = data_dir("sf0.01")
+    previous = spark.conf.get("spark.ledgerlake.outputDir", None)
+    spark.conf.set("spark.ledgerlake.outputDir", tempfile.mkdtemp(prefix="side-"))
+    try:
+        served = statement_jobs.serve_statements(spark, tables)
+        checked = change_jobs.validate_new_entries(spark, tables)
+        root = source_output_root(spark, tables)
+        rejects = SnapshotStore(spark, f"{root}/statement_rejects").read_latest()
+        bad_ids = {r.request_id for r in rejects.collect()}
+        requests = Tables(spark, tables).statement_requests
+        broken = {r.request_id for r in requests.where(F.col("search_term").isin("(", "[a-")).collect()}
+        assert broken and broken <= bad_ids
+        assert served.where(F.col("request_id").isin(list(bad_ids))).count() == 0
+        accepted = SnapshotStore(spark, f"{root}/form_accepted").read_latest()
+        rejected = SnapshotStore(spark, f"{root}/form_rejected").read_latest()
+        assert accepted.count() == checked.where("accepted").count()
+        assert rejected.count() == checked.where("NOT accepted").count()
+    finally:
+        if previous:
+            spark.conf.set("spark.ledgerlake.outputDir", previous)
+        else:
+            spark.conf.unset("spark.ledgerlake.outputDir")
