@@ -84,3 +84,24 @@ def test_statement_and_form_side_tables(spark):
             spark.conf.set("spark.ledgerlake.outputDir", previous)
         else:
             spark.conf.unset("spark.ledgerlake.outputDir")
+
+
+def test_selected_deletions_leave_the_published_ledger(spark):
+    from ledgerlake.plans import statements as statement_jobs
+    from ledgerlake.sources.tables import Tables
+    tables = data_dir("sf0.01")
+    previous = spark.conf.get("spark.ledgerlake.outputDir", None)
+    spark.conf.set("spark.ledgerlake.outputDir", tempfile.mkdtemp(prefix="side-"))
+    try:
+        picked = statement_jobs.delete_selected_entries(spark, tables)
+        root = source_output_root(spark, tables)
+        ledger = SnapshotStore(spark, f"{root}/ledger").read_latest()
+        stored = Tables(spark, tables).entries
+        assert picked.count() > 0
+        assert ledger.count() == stored.count() - picked.count()
+        assert ledger.join(picked, ["user_id", "id"], "left_semi").count() == 0
+    finally:
+        if previous:
+            spark.conf.set("spark.ledgerlake.outputDir", previous)
+        else:
+            spark.conf.unset("spark.ledgerlake.outputDir")
