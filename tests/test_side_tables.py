@@ -105,3 +105,27 @@ def test_selected_deletions_leave_the_published_ledger(spark):
             spark.conf.set("spark.ledgerlake.outputDir", previous)
         else:
             spark.conf.unset("spark.ledgerlake.outputDir")
+
+
+def test_update_snapshot_changes_only_applied_edits(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans import changes as change_jobs
+    from ledgerlake.sources.tables import Tables
+    tables = data_dir("sf0.01")
+    previous = spark.conf.get("spark.ledgerlake.outputDir", None)
+    spark.conf.set("spark.ledgerlake.outputDir", tempfile.mkdtemp(prefix="side-"))
+    try:
+        updated = change_jobs.entries_update(spark, tables)
+        applied = change_jobs.apply_entry_edits(spark, tables).where(F.col("status") == "applied")
+        stored = Tables(spark, tables).entries
+        assert updated.count() == stored.count()
+        untouched = stored.join(applied.select("id"), "id", "left_anti")
+        assert untouched.exceptAll(updated.select(*stored.columns)).count() == 0
+        changed = updated.join(applied.select("id"), "id", "left_semi")
+        assert changed.count() == applied.count() > 0
+    finally:
+        if previous:
+            spark.conf.set("spark.ledgerlake.outputDir", previous)
+        else:
+            spark.conf.unset("spark.ledgerlake.outputDir")
