@@ -171,3 +171,12 @@ def test_seed_adds_only_missing_standard_categories(spark, g):
                                          "Transport", "Life & Entertainment", "Date"]
     assert [r["id"] for r in rows] == [1, 3, 4, 5, 6, 7, 8]
     assert all(r["archived"] is False for r in rows)
+
+
+def test_category_list_order_and_archived(spark, g):
+    from ledgerlake.operators.catalog import list_categories
+    shown = list_categories(g["categories"]).orderBy("position").collect()
+    assert [r["id"] for r in shown] == [1, 2, 3, 4, 5, 6, 7]
+    everything = list_categories(g["categories"], include_archived=True).collect()
+    assert sorted(r["position"] for r in everything) == list(range(1, 9))
+    assert {r["id"] for r in everything if r["archived"]} == {8}
