@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,19 +61,19 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to use.
+    """The folder that ``DataFrame.checkpoint()`` writes to.
 
-    Uses ``spark.checkpoint.dir`` when the session names one; raises when it
-    does not, because a machine-local default would not survive the loss of
-    an executor on a cluster.
+    This is ``spark.checkpoint.dir`` when the session names one. If it does not,
+    a session on one machine gets a new temporary folder; on a cluster this is
+    an error, as a machine's own folder would not survive the loss of an
+    executor.
     """
-    if spark.sparkContext.getCheckpointDir():
-        return spark.sparkContext.getCheckpointDir()
-    folder = shared_dir(spark)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not spark.sparkContext.getCheckpointDir():
+        folder = shared_dir(spark)
+        if not folder and not spark.sparkContext._jsc.sc().isLocal():
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        spark.sparkContext.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgerlake-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession, explicit: str | None = None) -> str | None:
