@@ -170,18 +170,19 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, crowd: int | None = None) -> DataFrame:
     """Links (a, b) between the fingerprints of ``distinct`` that join exactly
     those that a chain of steps of at most ``max_bits`` bits joins.
 
     Fingerprints that meet in a probe are compared pair by pair while that is
-    the cheaper way. In a fuller meeting each fingerprint instead names itself
+    the cheaper way, up to ``crowd`` of them. In a fuller meeting each fingerprint instead names itself
     once for every choice of ``max_bits`` bits left out: all that share such a
     name are within ``max_bits`` of each other, so a link to the smallest of
     them is enough, and the work stays in proportion to their number.
     """
     plan = plan_partitions(distinct, max_bits)
-    names = math.comb(BITS, max_bits)
+    if crowd is None:  # a pair costs each of its two half as much as a name
+        crowd = 2 * math.comb(BITS, max_bits)
     masks = F.array(*(F.struct(F.lit(n).alias("probe"), F.lit(_signed(m)).alias("mask"))
                       for n, (_, m) in enumerate(_probe_masks(plan))))
     probes = (distinct.select("fingerprint", F.explode(masks).alias("p"))
@@ -189,13 +190,13 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                       F.col("fingerprint").bitwiseAND(F.col("p.mask")).alias("value"), "fingerprint"))
     sizes = probes.groupBy("probe", "value").agg(F.count("*").alias("members")).where("members > 1")
     met = stored(probes.join(sizes, ["probe", "value"]))
-    small = met.where(F.col("members") <= 2 * names)
+    small = met.where(F.col("members") <= crowd)
     pairs = (small.select("probe", "value", F.col("fingerprint").alias("a"))
              .join(small.select("probe", "value", F.col("fingerprint").alias("b")), ["probe", "value"])
              .where((F.col("a") < F.col("b"))
                     & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
              .select("a", "b"))
-    crowded = met.where(F.col("members") > 2 * names).select("fingerprint").distinct()
+    crowded = met.where(F.col("members") > crowd).select("fingerprint").distinct()
     return pairs.unionAll(_links_by_shared_name(crowded, max_bits)).distinct()
 
 
