@@ -75,8 +75,10 @@ def mix_sources(rows: DataFrame, weigh: Callable[[Iterable[str | None]], dict] =
     The result depends on the rows and the seed only.
     """
     laid = rows.select(F.struct("*").alias("row"), "source", "size", row_hash(rows, seed).alias("h"))
-    laid = laid.withColumn("part", F.pmod("h", F.lit(PARTS)).cast("int"))
-    parts = stored(laid.groupBy("source", "part").agg(F.sum("size").alias("n")))
+    # A name that is never null lets the window and the join below share one shuffle.
+    named = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    laid = laid.withColumns({"name": named, "part": F.pmod("h", F.lit(PARTS)).cast("int")})
+    parts = stored(laid.groupBy("source", "name", "part").agg(F.sum("size").alias("n")))
     sizes = {r["source"]: r["n"] for r in parts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     total = sum(sizes.values())
     targets = share_out(sizes, weigh(sizes))
@@ -88,12 +90,11 @@ def mix_sources(rows: DataFrame, weigh: Callable[[Iterable[str | None]], dict] =
         plan, f"plan_source {rows.schema['source'].dataType.simpleString()}, "
               "source_size bigint, target double, ends array<bigint>"))
 
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select(F.col("source").alias("part_source"), F.col("part").alias("part_no"),
-                          F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    earlier = Window.partitionBy("source", "part").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("name", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    earlier = Window.partitionBy("name", "part").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
     placed = (laid.withColumn("inside", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-              .join(starts, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("part") == F.col("part_no")))
+              .join(starts, ["name", "part"])
               .join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
               .withColumn("at", F.col("start") + F.col("inside"))
               .withColumn("due", F.element_at("ends", -1)))
