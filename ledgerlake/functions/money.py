@@ -19,17 +19,14 @@ DEFAULT_PROFILE = {
     "tracks_payment": False,
 }
 
-_PLACEHOLDER = "\u0000"
-
-
 def _grouped_digits(magnitude: Column, decimals: Column, thousands_sep: Column,
                     decimal_sep: Column) -> Column:
-    # format_number writes "1,234,567.50"; swap in the account's separators
-    # through a placeholder so that "." and "," may trade places.
+    # format_number writes "1,234,567.50": whole units in groups, then the rest.
     text = F.call_function("format_number", magnitude, decimals)
-    text = F.replace(text, F.lit(","), F.lit(_PLACEHOLDER))
-    text = F.replace(text, F.lit("."), decimal_sep)
-    return F.replace(text, F.lit(_PLACEHOLDER), thousands_sep)
+    groups = F.split(F.split_part(text, F.lit("."), F.lit(1)), ",")
+    rest = F.split_part(text, F.lit("."), F.lit(2))
+    whole = F.call_function("array_join", groups, thousands_sep)
+    return F.when(decimals > 0, F.concat(whole, decimal_sep, rest)).otherwise(whole)
 
 
 def money_text(value, symbol="symbol", decimals="decimals",
@@ -56,5 +53,14 @@ def signed_money_text(value, symbol="symbol", decimals="decimals",
     return F.concat(sign, _col(symbol), F.lit(" "), digits)
 
 
+def money_digits_sql(value: str, decimals: str, thousands_sep: str, decimal_sep: str) -> str:
+    """DuckDB text of the digits of ``value``, for reference SQL."""
+    cases = " ".join(f"WHEN {d} THEN format('{{:,.{d}f}}', round_even(ABS({value}), {d}))"
+                     for d in range(5))
+    text = f"(CASE {decimals} {cases} END)"
+    whole = f"replace(split_part({text}, '.', 1), ',', {thousands_sep})"
+    return f"{whole} || CASE WHEN {decimals} > 0 THEN {decimal_sep} || split_part({text}, '.', 2) ELSE '' END"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -25,8 +25,8 @@ def prev_month_key(date_col) -> Column:
 
 def month_start_of_key(key_col) -> Column:
     """First day of a ``yyyy-MM`` key; null for text of any other form."""
-    key = F.when(F.regexp_like(key_col, F.lit(r"^\d{4}-(0[1-9]|1[0-2])$")), key_col)
-    return F.to_date(F.concat(key, F.lit("-01")), "yyyy-MM-dd")
+    key = F.when(F.regexp_like(key_col, F.lit(r"^\d{4}-(0[1-9]|1[0-2])\z")), key_col)
+    return F.try_to_date(F.concat(key, F.lit("-01")), "yyyy-MM-dd")
 
 
 def parse_month(month: str) -> tuple[dt.date, dt.date]:

@@ -94,14 +94,6 @@ def resolve_category(names: DataFrame, categories: DataFrame) -> DataFrame:
         "category_name", "category_id", F.col("category_id").isNotNull().alias("active"))
 
 
-RESOLVE_CATEGORY_SQL = """
-SELECT n.category_name, c.id AS category_id, c.id IS NOT NULL AS active
-FROM (SELECT category_name FROM new_entries UNION SELECT category_name FROM edits) n
-LEFT JOIN categories c ON c.name = n.category_name AND NOT c.archived
-WHERE n.category_name IS NOT NULL
-"""
-
-
 def import_name_ids(categories: DataFrame) -> DataFrame:
     """Normalised name -> id over all categories, archived included; when
     several names normalise alike the highest id wins."""

@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import DEFAULT_PROFILE, signed_money_text
+from ledgerlake.functions.money import DEFAULT_PROFILE, money_digits_sql, signed_money_text
 from ledgerlake.functions.months import utc_date
 from ledgerlake.operators.catalog import resolve_active
 from ledgerlake.operators.common import assign_rising_ids, bounded_broadcast, max_id
 from ledgerlake.operators.ledger import enrich
+from ledgerlake.operators.reports import months_and_balances_sql
 from ledgerlake.sources.tables import ENTRY_COLUMNS, MONEY
 
 DIRECTIONS = ["Income", "Expense"]
@@ -47,9 +48,10 @@ def form_check(item: Column, raw_amount: Column) -> Column:
              .when(raw_amount.isNull() | (raw_amount <= 0), F.lit("amount")))
 
 
-def validate_new_entries(new_entries: DataFrame) -> DataFrame:
+def validate_new_entries(new_entries: DataFrame, keep_columns: bool = False) -> DataFrame:
+    """``accepted`` and ``reason`` by ``seq``, or beside all columns."""
     reason = form_check(F.col("item"), F.col("raw_amount"))
-    return new_entries.select("seq", reason.isNull().alias("accepted"), reason.alias("reason"))
+    return new_entries.select("*" if keep_columns else "seq", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 VALIDATE_NEW_ENTRIES_SQL = """
@@ -351,13 +353,11 @@ SELECT s.seq,
   n.category_name || ' · ' || strftime(s.entry_date, '%Y-%m-%d')
     || CASE WHEN s.payment_method IS NOT NULL THEN ' · ' || s.payment_method ELSE '' END AS caption,
   CASE WHEN s.amount > 0 THEN '+' ELSE '-' END || COALESCE(a.symbol, 'Rp') || ' ' ||
-  replace(replace(replace(CASE COALESCE(a.decimals, 2)
-      WHEN 0 THEN format('{:,.0f}', round_even(ABS(s.amount), 0))
-      WHEN 1 THEN format('{:,.1f}', round_even(ABS(s.amount), 1))
-      WHEN 2 THEN format('{:,.2f}', round_even(ABS(s.amount), 2))
-      WHEN 3 THEN format('{:,.3f}', round_even(ABS(s.amount), 3)) END,
-    ',', chr(1)), '.', COALESCE(a.decimal_sep, ',')), chr(1), COALESCE(a.thousands_sep, '.')) AS amount_text
+  """ + money_digits_sql("s.amount", "COALESCE(a.decimals, 2)", "COALESCE(a.thousands_sep, '.')",
+                        "COALESCE(a.decimal_sep, ',')") + """ AS amount_text
 FROM (""" + SUBMIT_NEW_ENTRIES_SQL + """) s JOIN new_entries n ON n.seq = s.seq
 LEFT JOIN accounts a ON a.user_id = s.user_id
 WHERE s.status = 'accepted'
 """
+
+REPORTS_AFTER_CHANGES_SQL = months_and_balances_sql(APPLY_CHANGE_BATCH_SQL)

@@ -3,55 +3,28 @@ prefixes (running sums and positions) and distributed id assignment."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import TOTAL
 
-# Largest dimension we ship to every task. Category and palette tables hold
-# a few dozen rows; an accounts table past this size is joined by shuffle.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest table, by its stored size, that is shipped to every task.
+BROADCAST_BYTES = 16 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
-                      probe: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows
-    (default :data:`BROADCAST_ROW_LIMIT`).
+def bounded_broadcast(df: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when the table that bounds it is small.
 
-    The check reads at most ``max_rows + 1`` rows of ``probe`` (default
-    ``df`` itself). Pass as ``probe`` a cheap upstream table whose row count
-    bounds ``df``'s (for example the raw request table behind a filtered and
-    joined one), so the check does not run the expensive plan. Past the
-    limit the plain DataFrame is returned, and the join falls back to a
-    shuffle join (or whatever adaptive execution picks from runtime sizes).
+    The optimizer knows the file sizes of stored tables, so nothing is read or
+    counted. Pass as ``probe`` the stored table that bounds a filtered or joined
+    ``df``, whose own estimate would be far too high. Beyond
+    :data:`BROADCAST_BYTES` the plain DataFrame is returned and joined by
+    shuffle, unless adaptive execution finds it small at run time.
     """
-    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
-    counted = df if probe is None else probe
-    if _is_small(counted, limit):
-        return F.broadcast(df)
-    return df
-
-
-# Size checks already made in a session, by semantic plan hash: the same
-# dimension table is checked once per job run, not once per join.
-_SMALL: dict[tuple[int, str, int], bool] = {}
-
-
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    try:
-        plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
-        key = (id(df.sparkSession), hashlib.sha1(plan.encode()).hexdigest(), max_rows)
-    except Exception:
-        key = None
-    if key is not None and key in _SMALL:
-        return _SMALL[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _SMALL[key] = small
-    return small
+    bound = df if probe is None else probe
+    size = bound._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 # Ordered prefixes: a key with more rows than HEAVY_KEY_ROWS is cut into
@@ -78,7 +51,7 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
     rows. Heavy keys are cut into buckets contiguous in (date, id) order -
     one per (day, block of ``block_rows`` ids) - each windowed on its own;
     bucket totals (an aggregation combined map-side) are prefix-summed over
-    the key's buckets and added back by a join. When no key is heavy,
+    the key's days, then over the blocks of each day, and added back by a join. When no key is heavy,
     adaptive execution drops that branch at run time.
 
     ``where`` keeps only rows meeting it (whole calendar months of each
@@ -126,10 +99,17 @@ def _bucketed(b: DataFrame, keys: list[str], *, value, running, position, date_c
         aggs.append(F.sum(value).alias("_b_sum"))
         totals.append("_b_sum")
     buckets = b.groupBy(*bucket_keys).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy("_bd", "_bb").rowsBetween(
+    # Days first, then the blocks of each day: no window holds all buckets.
+    days = buckets.groupBy(*keys, "_bd").agg(*[F.sum(c).alias(c) for c in totals])
+    day_order = Window.partitionBy(*keys).orderBy("_bd").rowsBetween(Window.unboundedPreceding, -1)
+    block_order = Window.partitionBy(*keys, "_bd").orderBy("_bb").rowsBetween(
         Window.unboundedPreceding, -1)
+    days = days.select(*keys, "_bd", *[
+        F.coalesce(F.sum(c).over(day_order), F.lit(0)).alias(c + "_day") for c in totals])
     openings = buckets.select(*bucket_keys, *[
-        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c + "_before") for c in totals])
+        F.coalesce(F.sum(c).over(block_order), F.lit(0)).alias(c) for c in totals]).join(
+        days, [*keys, "_bd"]).select(*bucket_keys, *[
+            (F.col(c) + F.col(c + "_day")).alias(c + "_before") for c in totals])
     in_bucket = Window.partitionBy(*bucket_keys).orderBy(date_col, id_col)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = b if where is None else b.where(kept)
@@ -158,12 +138,14 @@ SINGLE_TASK_ROWS = 1_000_000
 
 
 def assign_rising_ids(df: DataFrame, order_cols: list[str], base: int,
-                      id_col: str = "id", single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                      id_col: str = "id", single_task_rows: int = SINGLE_TASK_ROWS,
+                      parts: int | None = None) -> DataFrame:
     """Give rows ids ``base + 1, base + 2, ...`` in ``order_cols`` order.
 
     ``order_cols`` must identify a row. A batch proven (by a bounded count)
     to hold at most ``single_task_rows`` rows is numbered by one ordered
-    window. A larger one is range-partitioned on the order, sorted within
+    window. A larger one is range-partitioned on the order into ``parts``
+    (default: one per ``single_task_rows`` rows), sorted within
     each partition, numbered locally, and shifted by the row counts of the
     partitions before them; the partitioned rows are checkpointed first so
     that partition numbers cannot change between counting and numbering.
@@ -173,18 +155,17 @@ def assign_rising_ids(df: DataFrame, order_cols: list[str], base: int,
         order = Window.orderBy(*order_cols)  # at most single_task_rows rows
         return df.withColumn(id_col, F.lit(base).cast("long") + F.row_number().over(order))
     ensure_checkpoint_dir(df.sparkSession)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if parts is None:
+        parts = -(-df.count() // max(single_task_rows, 1))
     ranged = (df.repartitionByRange(parts, *order_cols)
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
                             - F.shiftleft(F.spark_partition_id().cast("long"), 33))
                 .checkpoint(eager=True))
-    counts = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
-    offsets, seen = [], 0
-    for part, count in counts:
-        offsets += [F.lit(part), F.lit(seen)]
-        seen += count
-    offset = F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(0)
-    return (ranged.withColumn(id_col, F.lit(base).cast("long") + offset + F.col("_local") + 1)
-                  .drop("_part", "_local"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (ranged.join(F.broadcast(offsets), "_part")  # one row per partition
+                  .withColumn(id_col, F.lit(base).cast("long") + F.col("_offset") + F.col("_local") + 1)
+                  .drop("_part", "_local", "_offset"))

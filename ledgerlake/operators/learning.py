@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.months import parse_month
 from ledgerlake.functions.text import strip_unicode_space
-from ledgerlake.operators.common import bounded_broadcast
 from ledgerlake.operators.ledger import enrich, owned
+from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import TOTAL
 
 
@@ -49,8 +49,8 @@ def suggest_categories(train: DataFrame, test: DataFrame) -> DataFrame:
     counts = (train.where(F.col("category_id").isNotNull())
               .groupBy("user_id", item_key().alias("_key"), "category_id")
               .agg(F.count(F.lit(1)).alias("_n")))
-    if train.sparkSession.sparkContext.getCheckpointDir():
-        counts = counts.checkpoint()
+    ensure_checkpoint_dir(train.sparkSession)
+    counts = counts.checkpoint()
     by_user = _top_label(counts, ["user_id", "_key"], "category_id", "_by_user")
     item_counts = counts.groupBy("_key", "category_id").agg(F.sum("_n").alias("_n"))
     by_item = _top_label(item_counts, ["_key"], "category_id", "_by_item")
@@ -81,15 +81,15 @@ def suggest_categories(train: DataFrame, test: DataFrame) -> DataFrame:
     known = te_words.join(word_counts, "_word")
     n_known = known.groupBy("id").agg(F.countDistinct("_word").alias("_t"))
     votes = known.groupBy("id", "category_id").agg(F.sum(F.log(F.col("_wc") + 1)).alias("_hits"))
-    scored = (votes.join(n_known, "id").join(bounded_broadcast(cat_stats), "category_id")
+    scored = (votes.join(n_known, "id").join(F.broadcast(cat_stats), "category_id")
               .select("id", "category_id",
                       (F.col("_prior") + F.col("_hits") - F.col("_t") * F.col("_denom")).alias("_s")))
     order = Window.partitionBy("id").orderBy(F.desc("_s"), "category_id")
     bayes = (scored.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
              .select("id", F.col("category_id").alias("_by_words")))
 
-    out = (te.join(bounded_broadcast(by_user), ["user_id", "_key"], "left")
-             .join(bounded_broadcast(by_item), "_key", "left")
+    out = (te.join(by_user, ["user_id", "_key"], "left")
+             .join(by_item, "_key", "left")
              .join(bayes, "id", "left"))
     return out.select("id", F.coalesce("_by_user", "_by_item", "_by_words",
                                        F.lit(top["category_id"])).alias("predicted_category_id"))
@@ -103,20 +103,18 @@ def monthly_spent(entries: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def forecast_spend(entries: DataFrame, categories: DataFrame, as_of: dt.date,
-                   half_life_months: float = 3.0, lookback_months: int = 12) -> DataFrame:
+                   half_life_months: float = 3.0) -> DataFrame:
     """Forecast of next month's spending per account.
 
     History is every complete month before the month holding ``as_of``,
     from the account's first month on; months without entries count as 0.
-    The forecast weighs the last ``lookback_months`` months with weights
-    halving every ``half_life_months``."""
+    Weights halve every ``half_life_months``."""
     current, _ = parse_month(as_of.strftime("%Y-%m"))
     nxt = (current.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     monthly = monthly_spent(entries.where(F.col("entry_date") < F.lit(current)), categories)
     firsts = monthly.groupBy("user_id").agg(F.min("month_start").alias("_first"))
-    start = F.greatest(F.col("_first"), F.add_months(F.lit(current), -lookback_months))
     span = firsts.select("user_id", F.explode(F.sequence(
-        start, F.add_months(F.lit(current), -1), F.expr("interval 1 month"))).alias("month_start"))
+        F.col("_first"), F.add_months(F.lit(current), -1), F.expr("interval 1 month"))).alias("month_start"))
     filled = span.join(monthly, ["user_id", "month_start"], "left").withColumn(
         "spent", F.coalesce("spent", F.lit(0)))
     age = F.months_between(F.lit(current), F.col("month_start")).cast("double")

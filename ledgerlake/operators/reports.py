@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import money_digits_sql, money_text
 from ledgerlake.functions.months import (in_month, month_key, month_label, previous_month,
                                          utc_midnight)
 from ledgerlake.operators.common import bounded_broadcast
-from ledgerlake.operators.ledger import enrich, owned
+from ledgerlake.operators.ledger import enrich, owned, with_profiles
 from ledgerlake.sources.tables import TOTAL
 
 # Chart colour of a category that has none in the palette (muted grey).
@@ -103,8 +104,8 @@ def month_end_balances(entries: DataFrame) -> DataFrame:
 
     Month totals are summed first, so the window runs over at most one row
     per calendar month of each account."""
-    months = owned(entries).groupBy("user_id", month_key("entry_date").alias("month")).agg(
-        F.sum("amount").alias("_m"))
+    months = _keyed(owned(entries).groupBy("user_id", F.trunc("entry_date", "month").alias("month"))
+                    .agg(F.sum("amount").alias("_m")))
     upto = Window.partitionBy("user_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return months.select("user_id", "month",
@@ -123,14 +124,20 @@ FROM (SELECT user_id, strftime(entry_date, '%Y-%m') AS month, SUM(amount) AS m
 # ------------------------------------------------------------ month totals
 
 def _monthly(entries: DataFrame, categories: DataFrame) -> DataFrame:
-    return enrich(owned(entries), categories).withColumn("month", month_key("entry_date"))
+    """Owned entries with ``month`` as its first day, which groups faster than
+    text; :func:`_keyed` writes it as text once the rows are grouped."""
+    return enrich(owned(entries), categories).withColumn("month", F.trunc("entry_date", "month"))
+
+
+def _keyed(grouped: DataFrame) -> DataFrame:
+    return grouped.withColumn("month", month_key("month"))
 
 
 def account_month_totals(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """Income, spent and saved of every account and month with entries."""
     rows = _monthly(entries, categories)
-    return _with_saved(rows.groupBy("user_id", "month").agg(
-        *[c.alias(n) for c, n in zip(_flows(), ["income", "spent"])]))
+    return _with_saved(_keyed(rows.groupBy("user_id", "month").agg(
+        *[c.alias(n) for c, n in zip(_flows(), ["income", "spent"])])))
 
 
 ACCOUNT_MONTH_TOTALS_SQL = """
@@ -145,6 +152,32 @@ GROUP BY 1, 2
 """
 
 
+def months_and_balances(entries: DataFrame, categories: DataFrame) -> DataFrame:
+    """Entry count, flows and closing balance of every account and month with
+    entries, from one pass over the ledger."""
+    rows = _monthly(entries, categories)
+    months = _with_saved(_keyed(rows.groupBy("user_id", "month").agg(
+        F.count(F.lit(1)).alias("entry_count"), F.sum("amount").alias("_m"),
+        *[c.alias(n) for c, n in zip(_flows(), ["income", "spent"])])))
+    upto = Window.partitionBy("user_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return months.select("user_id", "month", "entry_count", "income", "spent", "saved",
+                         F.sum("_m").over(upto).cast(TOTAL).alias("closing_balance"))
+
+
+def months_and_balances_sql(entries: str) -> str:
+    """DuckDB text of :func:`months_and_balances` over the ledger ``entries``."""
+    return f"""
+SELECT user_id, month, entry_count, income, spent, CAST(income - spent AS DECIMAL(22,2)) AS saved,
+  CAST(SUM(m) OVER (PARTITION BY user_id ORDER BY month) AS DECIMAL(22,2)) AS closing_balance
+FROM (SELECT e.user_id, strftime(e.entry_date, '%Y-%m') AS month, COUNT(*) AS entry_count, SUM(e.amount) AS m,
+        CAST(COALESCE(SUM(CASE WHEN c.is_income THEN e.amount END), 0) AS DECIMAL(22,2)) AS income,
+        CAST(-COALESCE(SUM(CASE WHEN NOT c.is_income THEN e.amount END), 0) AS DECIMAL(22,2)) AS spent
+      FROM ({entries}) e LEFT JOIN categories c ON e.category_id = c.id
+      WHERE e.user_id IS NOT NULL GROUP BY 1, 2) t
+"""
+
+
 def month_summary(entries: DataFrame, categories: DataFrame, accounts: DataFrame,
                   month: str) -> DataFrame:
     """One month's income, spent and saved for every account, 0 if empty."""
@@ -178,9 +211,9 @@ def monthly_trend(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """Income and spent per account and month with entries, with a label."""
     rows = _monthly(entries, categories)
     return rows.groupBy("user_id", "month").agg(
-        F.min("entry_date").alias("_d"),
         *[c.alias(n) for c, n in zip(_flows(), ["income", "spent"])]).select(
-        "user_id", "month", month_label("_d").alias("month_label"), "income", "spent")
+        "user_id", month_key("month").alias("month"), month_label("month").alias("month_label"),
+        "income", "spent")
 
 
 MONTHLY_TREND_SQL = """
@@ -196,7 +229,8 @@ GROUP BY 1, 2
 
 def available_months(entries: DataFrame) -> DataFrame:
     """Months with entries per account, newest first; rank 1 is the default."""
-    months = owned(entries).select("user_id", month_key("entry_date").alias("month")).distinct()
+    months = _keyed(owned(entries).select("user_id", F.trunc("entry_date", "month").alias("month"))
+                    .distinct())
     newest = Window.partitionBy("user_id").orderBy(F.desc("month"))
     rank = F.row_number().over(newest)
     return months.select("user_id", "month", rank.alias("rank"),
@@ -212,8 +246,8 @@ FROM (SELECT DISTINCT user_id, strftime(entry_date, '%Y-%m') AS month FROM entri
 
 def month_categories(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """Sorted distinct category names used in each account's month."""
-    names = (_monthly(entries, categories).where(F.col("category_name").isNotNull())
-             .select("user_id", "month", "category_name").distinct())
+    names = _keyed(_monthly(entries, categories).where(F.col("category_name").isNotNull())
+                   .select("user_id", "month", "category_name").distinct())
     order = Window.partitionBy("user_id", "month").orderBy("category_name")
     return names.withColumn("position", F.row_number().over(order))
 
@@ -262,7 +296,7 @@ def payment_method_mix(entries: DataFrame, categories: DataFrame,
         (-_total(F.when(expense & card, F.col("amount")))).cast(TOTAL).alias("card_spent"),
         (-_total(F.when(expense & cash, F.col("amount")))).cast(TOTAL).alias("cash_spent"),
         (-_total(F.when(expense & ~card & ~cash, F.col("amount")))).cast(TOTAL).alias("other_spent"))
-    return sums
+    return _keyed(sums)
 
 
 PAYMENT_METHOD_MIX_SQL = """
@@ -284,8 +318,8 @@ def category_spend(entries: DataFrame, categories: DataFrame) -> DataFrame:
 
     A net refund still shows as positive spending."""
     rows = _monthly(entries, categories).where(~F.col("is_income"))
-    return rows.groupBy("user_id", "month", "category_name").agg(
-        F.abs(F.sum("amount")).cast(TOTAL).alias("spend"))
+    return _keyed(rows.groupBy("user_id", "month", "category_name").agg(
+        F.abs(F.sum("amount")).cast(TOTAL).alias("spend")))
 
 
 CATEGORY_SPEND_SQL = """
@@ -464,12 +498,32 @@ def home_dashboard(entries: DataFrame, categories: DataFrame, accounts: DataFram
     return base.join(top, "user_id", "left")
 
 
+def home_page_text(dashboard: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The dashboard's figures as money text in each account's format."""
+    rows = with_profiles(dashboard.withColumn("payment_method", F.lit(None).cast("string")), accounts)
+    line = F.concat(F.lit("Biggest category this month: "), "top_category", F.lit(" \u00b7 "),
+                    money_text("top_spend"))
+    return rows.select("user_id", *money_columns("balance", "income", "spent", "saved"),
+                       F.when(F.col("top_category").isNotNull(), line).alias("top_category_text"))
+
+
+def money_columns(*names: str) -> list[Column]:
+    return [money_text(n).alias(f"{n}_text") for n in names]
+
+
+def figures_as_text(rows: DataFrame, accounts: DataFrame, *figures: str) -> DataFrame:
+    """``rows`` with money text beside their key columns in place of figures."""
+    keys = [c for c in ("user_id", "month", "category_name") if c in rows.columns]
+    named = with_profiles(rows.withColumn("payment_method", F.lit(None).cast("string")), accounts)
+    return named.select(*keys, *money_columns(*figures))
+
+
 def category_months(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """Net amount per account, month and category (unknown ones as null):
     the small aggregate every analytics-page output is derived from."""
     rows = _monthly(entries, categories)
-    return rows.groupBy("user_id", "month", "category_name", "is_income").agg(
-        F.sum("amount").alias("net"), F.min("entry_date").alias("first_date"))
+    return _keyed(rows.groupBy("user_id", "month", "category_name", "is_income").agg(
+        F.sum("amount").alias("net"), F.min("entry_date").alias("first_date")))
 
 
 def month_report(entries: DataFrame, categories: DataFrame,
@@ -560,3 +614,16 @@ SELECT user_id, month, income_change, spent_change, saved_change,
   printf('%+.0f', round_even(saved_change, 0)) || '% vs last month' AS saved_label
 FROM c
 """
+
+_DASHBOARD_MONEY = {name: "sym || ' ' || CASE WHEN {0} < 0 THEN '-' ELSE '' END || ".format(name)
+                    + money_digits_sql(name, "dec", "ts", "ds")
+                    for name in ("balance", "income", "spent", "saved", "top_spend")}
+
+HOME_PAGE_TEXT_SQL = f"""
+SELECT user_id, {_DASHBOARD_MONEY["balance"]} AS balance_text, {_DASHBOARD_MONEY["income"]} AS income_text,
+  {_DASHBOARD_MONEY["spent"]} AS spent_text, {_DASHBOARD_MONEY["saved"]} AS saved_text,
+  'Biggest category this month: ' || top_category || ' · ' || {_DASHBOARD_MONEY["top_spend"]} AS top_category_text
+FROM (SELECT h.*, COALESCE(a.symbol, 'Rp') AS sym, COALESCE(a.decimals, 2) AS dec,
+        COALESCE(a.thousands_sep, '.') AS ts, COALESCE(a.decimal_sep, ',') AS ds
+      FROM ({HOME_DASHBOARD_SQL}) h LEFT JOIN accounts a ON a.user_id = h.user_id) t
+"""

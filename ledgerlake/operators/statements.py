@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import money_text
+from ledgerlake.functions.money import money_digits_sql, money_text
 from ledgerlake.functions.months import in_month, month_key, month_start_of_key
 from ledgerlake.functions.text import item_matches, pattern_is_valid
 from ledgerlake.operators.changes import EDIT_DRAFTS_SQL, drafts
 from ledgerlake.operators.common import bounded_broadcast, ordered_prefix
+from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.operators.ledger import enrich, owned, with_profiles, with_running_balance
 
 
@@ -108,7 +109,8 @@ def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
     # numbering them does not run the join and the regex filters twice.
     kept = rows.where(keep).select("request_id", "id", "user_id", "entry_date", "item",
                                    "category_name", "payment_method", "amount", "running_balance")
-    if materialise and kept.sparkSession.sparkContext.getCheckpointDir():
+    if materialise:
+        ensure_checkpoint_dir(kept.sparkSession)
         kept = kept.checkpoint()
     kept = ordered_prefix(kept, ["request_id"], position="_pos")
     return kept.select(
@@ -143,6 +145,12 @@ def selected_drafts(requests: DataFrame, served: DataFrame, entries: DataFrame,
         "payment_method", "note")
 
 
+def _money_sql(x: str) -> str:
+    """DuckDB text of the money rule, for the reference SQL below."""
+    return (f"sym || ' ' || CASE WHEN COALESCE({x}, 0) < 0 THEN '-' ELSE '' END || "
+            + money_digits_sql(x, "dec", "ts", "ds"))
+
+
 SERVE_STATEMENTS_SQL = r"""
 WITH led AS (
   SELECT e.user_id, e.id, e.entry_date, e.item, c.name AS category_name, c.is_income,
@@ -185,22 +193,11 @@ m AS (
 SELECT user_id, CAST(ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY entry_date, id) - 1 AS INTEGER) AS position,
   id, strftime(entry_date, '%Y-%m-%d') AS date_text, item, category_name,
   CASE WHEN tracks THEN payment_method END AS payment_method,
-  sym || ' ' || CASE WHEN amount < 0 THEN '-' ELSE '' END ||
-    replace(replace(replace(CASE dec WHEN 0 THEN format('{:,.0f}', round_even(ABS(amount), 0)) WHEN 1 THEN format('{:,.1f}', round_even(ABS(amount), 1)) WHEN 2 THEN format('{:,.2f}', round_even(ABS(amount), 2)) WHEN 3 THEN format('{:,.3f}', round_even(ABS(amount), 3)) WHEN 4 THEN format('{:,.4f}', round_even(ABS(amount), 4)) END, ',', chr(1)), '.', ds), chr(1), ts) AS amount_text,
-  sym || ' ' || CASE WHEN rb < 0 THEN '-' ELSE '' END ||
-    replace(replace(replace(CASE dec WHEN 0 THEN format('{:,.0f}', round_even(ABS(rb), 0)) WHEN 1 THEN format('{:,.1f}', round_even(ABS(rb), 1)) WHEN 2 THEN format('{:,.2f}', round_even(ABS(rb), 2)) WHEN 3 THEN format('{:,.3f}', round_even(ABS(rb), 3)) WHEN 4 THEN format('{:,.4f}', round_even(ABS(rb), 4)) END, ',', chr(1)), '.', ds), chr(1), ts) AS balance_text
+  """ + _money_sql("amount") + " AS amount_text, " + _money_sql("rb") + """ AS balance_text
 FROM m
 """
 
 
-def _money_sql(x: str) -> str:
-    """DuckDB text of the money rule, for the reference SQL below."""
-    cases = " ".join(f"WHEN {d} THEN format('{{:,.{d}f}}', round_even(ABS({x}), {d}))"
-                     for d in range(5))
-    digits = f"replace(replace(replace(CASE dec {cases} END, ',', chr(1)), '.', ds), chr(1), ts)"
-    return f"sym || ' ' || CASE WHEN COALESCE({x}, 0) < 0 THEN '-' ELSE '' END || {digits}"
-
-
 FORMATTED_AMOUNTS_SQL = """
 WITH led AS (
   SELECT e.*, CAST(SUM(e.amount) OVER (PARTITION BY e.user_id ORDER BY e.entry_date, e.id

@@ -1,9 +1,9 @@
 """Change jobs: submissions, edits, deletions and the combined batch.
 
-Each job computes the next ledger from the stored one and, when an output
-root is configured (see :func:`ledgerlake.session.output_root`), publishes
-it as a new snapshot together with the rejected changes. The stored ledger
-is never overwritten.
+Each job computes the next ledger and publishes it as a new snapshot (see
+:func:`ledgerlake.session.output_root`) after the rejected changes. It starts
+from the stored ledger, or from the newest published one if the session asks for
+that. The stored ledger is never overwritten.
 """
 
 from __future__ import annotations
@@ -11,18 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import catalog, changes
-from ledgerlake.session import source_output_root
-from ledgerlake.sources.snapshots import publish_table
+from ledgerlake.operators import catalog, changes, reports
+from ledgerlake.session import ensure_checkpoint_dir, new_run_id, source_output_root
+from ledgerlake.sources.snapshots import LEDGER_ORDER, SnapshotStore, publish_ledger, publish_table
 from ledgerlake.sources.tables import Tables
 
-LEDGER_ORDER = ["user_id", "entry_date", "id"]
-
-
 def _pin(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate that several outputs read (reviewed
     changes), so the ledger lookups behind it run once."""
-    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def _review(t: Tables) -> DataFrame:
@@ -40,10 +38,9 @@ def validate_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     checked = changes.validate_new_entries(t.new_entries)
     root = source_output_root(spark, tables_dir)
-    if root is not None:
-        rows = t.new_entries.join(checked, "seq")
-        publish_table(spark, root, "form_accepted", rows.where(F.col("accepted")))
-        publish_table(spark, root, "form_rejected", rows.where(~F.col("accepted")))
+    rows = changes.validate_new_entries(t.new_entries, keep_columns=True)
+    publish_table(spark, root, "form_accepted", rows.where(F.col("accepted")))
+    publish_table(spark, root, "form_rejected", rows.where(~F.col("accepted")))
     return checked
 
 
@@ -72,11 +69,9 @@ def submit_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviewed, accepted = _accepted(t)
     outcomes = changes.submission_outcomes(reviewed, accepted)
     root = source_output_root(spark, tables_dir)
-    if root is not None:
-        publish_table(spark, root, "ledger", changes.append_entries(t.entries, accepted),
-                      LEDGER_ORDER)
-        publish_table(spark, root, "submission_rejects",
-                      outcomes.where(F.col("status") == "rejected").select("seq", "reason"))
+    publish_table(spark, root, "submission_rejects",
+                  outcomes.where(F.col("status") == "rejected").select("seq", "reason"))
+    publish_ledger(spark, tables_dir, changes.append_entries(t.entries, accepted))
     return outcomes
 
 
@@ -84,8 +79,7 @@ def entries_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger with accepted submissions appended (published as a snapshot)."""
     t = Tables(spark, tables_dir)
     _, accepted = _accepted(t)
-    return publish_table(spark, source_output_root(spark, tables_dir), "ledger",
-                         changes.append_entries(t.entries, accepted), LEDGER_ORDER)
+    return publish_ledger(spark, tables_dir, changes.append_entries(t.entries, accepted))
 
 
 def entry_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,25 +98,22 @@ def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     reviewed = _edits(t)
     root = source_output_root(spark, tables_dir)
-    if root is not None:
-        publish_table(spark, root, "ledger", changes.apply_edits(t.entries, reviewed, t.edits), LEDGER_ORDER)
-        publish_table(spark, root, "edit_rejects",
-                      changes.edit_outcomes(reviewed).where(F.col("status") == "rejected"))
+    publish_table(spark, root, "edit_rejects",
+                  changes.edit_outcomes(reviewed).where(F.col("status") == "rejected"))
+    publish_ledger(spark, tables_dir, changes.apply_edits(t.entries, reviewed, t.edits))
     return changes.edit_outcomes(reviewed)
 
 
 def entries_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger with owner-scoped edits applied (published as a snapshot)."""
     t = Tables(spark, tables_dir)
-    return publish_table(spark, source_output_root(spark, tables_dir), "ledger",
-                         changes.apply_edits(t.entries, _edits(t), t.edits), LEDGER_ORDER)
+    return publish_ledger(spark, tables_dir, changes.apply_edits(t.entries, _edits(t), t.edits))
 
 
 def entries_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger without the entries the owners asked to delete (published)."""
     t = Tables(spark, tables_dir)
-    return publish_table(spark, source_output_root(spark, tables_dir), "ledger",
-                         changes.delete_keys(t.entries, t.delete_keys), LEDGER_ORDER)
+    return publish_ledger(spark, tables_dir, changes.delete_keys(t.entries, t.delete_keys))
 
 
 def edit_drafts(spark: SparkSession, tables_dir: str, whole_units: bool = False) -> DataFrame:
@@ -147,12 +138,34 @@ def apply_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviewed, accepted = _accepted(t)
     nxt = changes.append_entries(kept, accepted)
     root = source_output_root(spark, tables_dir)
-    if root is None:
-        return nxt
     rejects = (changes.edit_outcomes(reviewed_edits).where(F.col("status") == "rejected")
                .select(F.lit("edit").alias("change"), F.col("id").alias("key"), "user_id", "reason")
                .unionByName(reviewed.where(F.col("reason").isNotNull()).select(
                    F.lit("submission").alias("change"), F.col("seq").alias("key"), "user_id",
                    "reason")))
     publish_table(spark, root, "change_rejects", rejects)
-    return publish_table(spark, root, "ledger", nxt, LEDGER_ORDER)
+    return publish_ledger(spark, tables_dir, nxt)
+
+
+def reports_after_changes(spark: SparkSession, tables_dir: str, run_id: str = "") -> DataFrame:
+    """Every account's months and balances after the waiting edits, deletions
+    and new entries.
+
+    The three changes are published in turn, each on top of the version before,
+    in a history of this run. A restart under the same ``run_id`` goes on after
+    the last published step and applies none twice."""
+    t = Tables(spark, tables_dir)
+    root = source_output_root(spark, tables_dir)
+    store = SnapshotStore(spark, f"{root}/after_changes/{run_id or new_run_id()}")
+    stored = t.entries
+    steps = {
+        "edits": lambda ledger: changes.apply_edits(ledger, _edits(t), t.edits),
+        "deletions": lambda ledger: changes.delete_keys(ledger, t.delete_keys),
+        "additions": lambda ledger: changes.append_entries(ledger, _accepted(t)[1]),
+    }
+    ledger = stored
+    for name, change in steps.items():
+        if store.of_run(name) is None:
+            store.publish(change(ledger), LEDGER_ORDER, name)
+        ledger = spark.read.schema(stored.schema).parquet(store.of_run(name)[1])
+    return reports.months_and_balances(ledger, t.categories)

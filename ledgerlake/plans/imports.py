@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import imports
 from ledgerlake.operators.common import max_id
-from ledgerlake.plans.changes import LEDGER_ORDER
 from ledgerlake.session import source_output_root
-from ledgerlake.sources.snapshots import SnapshotStore, publish_table
+from ledgerlake.sources.snapshots import LEDGER_ORDER, SnapshotStore, publish_table
 from ledgerlake.sources.tables import ENTRIES, Tables
 
 # Creation time stamped on imported rows by the standard import run.
@@ -21,11 +20,12 @@ def _classified(t: Tables) -> DataFrame:
     return imports.classify(t.sheet_rows, t.categories)
 
 
-def workbook_import(spark: SparkSession, tables_dir: str, commit: bool = False) -> DataFrame:
+def workbook_import(spark: SparkSession, tables_dir: str, commit: bool = False,
+                    run_id: str = "") -> DataFrame:
     """Outcome of every sheet row. A dry run by default; with ``commit`` the
     accepted rows are appended to the ledger once (see :func:`import_commit`)."""
     if commit:
-        import_commit(spark, tables_dir, commit=True)
+        import_commit(spark, tables_dir, commit=True, run_id=run_id)
     return _classified(Tables(spark, tables_dir)).select(*imports.WORKBOOK_IMPORT_COLUMNS)
 
 
@@ -83,22 +83,20 @@ def import_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_commit(spark: SparkSession, tables_dir: str, commit: bool = False,
-                  commit_time: dt.datetime = COMMIT_TIME) -> DataFrame:
-    """The ledger rows the import writes; with ``commit`` they are appended
-    to the newest published ledger (or the stored one) in one snapshot.
-
-    Publishing is all-or-nothing, so a restart after a stop writes each row
-    once, and a new run after a successful one appends again."""
+                  commit_time: dt.datetime = COMMIT_TIME, run_id: str = "") -> DataFrame:
+    """The ledger rows the import writes; with ``commit`` they are appended to
+    the newest published ledger (or the stored one if there is none).
+
+    A dry run numbers its rows from the same ledger, so it shows the ids that a
+    commit would give. The ledger is published last and in one step: a stop
+    before leaves it unchanged. A restart under the same ``run_id`` after that
+    step appends nothing more; without a ``run_id`` every commit is a new one."""
     t = Tables(spark, tables_dir)
-    root = source_output_root(spark, tables_dir) if commit else None
-    base = t.entries
-    if root is not None:
-        published = SnapshotStore(spark, f"{root}/ledger").read_latest(ENTRIES)
-        base = published if published is not None else base
+    root = source_output_root(spark, tables_dir)
+    base = SnapshotStore(spark, f"{root}/ledger").read_latest(ENTRIES, before_run=run_id or None)
+    base = t.read("entries") if base is None else base
     rows = imports.ledger_rows(_classified(t), max_id(base), commit_time)
-    if root is not None:
-        publish_table(spark, root, "ledger", base.unionByName(rows), LEDGER_ORDER)
+    if commit:
         publish_table(spark, root, "import_rejects", imports.rejects(_classified(t)))
+        publish_table(spark, root, "ledger", base.unionByName(rows), LEDGER_ORDER, run_id or None)
     return rows
-
-

@@ -124,19 +124,31 @@ def home_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
     return reports.home_dashboard(t.entries, t.categories, t.accounts, as_of)
 
 
+def home_page_text(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The home page's figures as money text in each account's format. The
+    figures of all months and of their categories are published alongside."""
+    t = Tables(spark, tables_dir)
+    root = source_output_root(spark, tables_dir)
+    totals = reports.account_month_totals(t.entries, t.categories)
+    spend = reports.category_spend(t.entries, t.categories)
+    publish_table(spark, root, "month_text",
+                  reports.figures_as_text(totals, t.accounts, "income", "spent", "saved"))
+    publish_table(spark, root, "category_text", reports.figures_as_text(spend, t.accounts, "spend"))
+    return reports.home_page_text(
+        reports.home_dashboard(t.entries, t.categories, t.accounts, as_of), t.accounts)
+
+
 def month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analytics page rows; the category breakdown and the month trend are
-    published alongside when an output root is set."""
+    published alongside."""
     t = Tables(spark, tables_dir)
     shared = reports.category_months(t.entries, t.categories)
     root = source_output_root(spark, tables_dir)
-    if root is not None:
-        ensure_checkpoint_dir(spark)
-        shared = shared.checkpoint()
+    ensure_checkpoint_dir(spark)
+    shared = shared.checkpoint()
     report, breakdown, trend = reports.month_report_from(shared, t.palette)
-    if root is not None:
-        publish_table(spark, root, "month_breakdown", breakdown)
-        publish_table(spark, root, "month_trend", trend)
+    publish_table(spark, root, "month_breakdown", breakdown)
+    publish_table(spark, root, "month_trend", trend)
     return report
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes, statements
-from ledgerlake.plans.changes import LEDGER_ORDER
 from ledgerlake.session import source_output_root
 from ledgerlake.plans.reporting import REPORT_MONTH
-from ledgerlake.sources.snapshots import publish_table
+from ledgerlake.sources.snapshots import publish_ledger, publish_table
 from ledgerlake.sources.tables import Tables
 
 
@@ -43,8 +42,7 @@ def serve_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     resolved, served = _served(t)
     root = source_output_root(spark, tables_dir)
-    if root is not None:
-        publish_table(spark, root, "statement_rejects", statements.invalid_patterns(resolved))
+    publish_table(spark, root, "statement_rejects", statements.invalid_patterns(resolved))
     return served.drop("user_id")
 
 
@@ -60,11 +58,8 @@ def delete_selected_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     resolved, served = _served(t, ("delete",))
     picked = statements.picked_rows(resolved, served).select("user_id", "id", "item").distinct()
-    root = source_output_root(spark, tables_dir)
-    if root is not None:
-        listed = t.statement_requests.select(F.explode("positions"))
-        publish_table(spark, root, "ledger", changes.delete_keys(t.entries, picked, listed),
-                      LEDGER_ORDER)
+    listed = t.statement_requests.select(F.explode("positions"))
+    publish_ledger(spark, tables_dir, changes.delete_keys(t.entries, picked, listed))
     return picked
 
 

@@ -76,31 +76,46 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def output_root(spark: SparkSession, explicit: str | None = None) -> str | None:
+def output_root(spark: SparkSession, explicit: str | None = None) -> str:
     """Where jobs publish snapshots and side tables.
 
     ``explicit`` wins; else ``spark.ledgerlake.outputDir``; else a
-    ``ledgerlake`` folder inside the checkpoint folder; else ``None``, in
-    which case jobs only return their results.
+    ``ledgerlake`` folder inside the checkpoint folder.
     """
     if explicit:
         return explicit.rstrip("/")
     configured = spark.conf.get("spark.ledgerlake.outputDir", None)
     if configured:
         return configured.rstrip("/")
-    base = shared_dir(spark)
-    return f"{base}/ledgerlake" if base else None
+    return f"{shared_dir(spark) or ensure_checkpoint_dir(spark)}/ledgerlake"
 
 
-def source_output_root(spark: SparkSession, tables_dir: str) -> str | None:
+def source_output_root(spark: SparkSession, tables_dir: str) -> str:
     """Output folder for jobs over the tables of ``tables_dir``: one folder
     per source, so ledgers of different sources never share a snapshot
-    history. ``None`` when no output root is configured."""
-    base = output_root(spark)
-    if base is None:
-        return None
+    history."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{base}/{tag}"
+    return f"{output_root(spark)}/{tag}"
+
+
+def reads_newest(spark: SparkSession) -> bool:
+    """Whether jobs take the newest published ledger as their base.
+
+    By default they read the stored ``entries`` and publish what would come of
+    it as a draft. With ``spark.ledgerlake.base`` set to ``newest``, reports read
+    the published ledger and change jobs build on each other."""
+    return spark.conf.get("spark.ledgerlake.base", "stored") == "newest"
+
+
+def ledger_name(spark: SparkSession) -> str:
+    """Published history that change jobs add to."""
+    return "ledger" if reads_newest(spark) else "ledger_draft"
+
+
+def current_run(spark: SparkSession) -> str | None:
+    """``spark.ledgerlake.runId``: a name for one batch of changes. Running a
+    batch again under the same name does not apply it twice."""
+    return spark.conf.get("spark.ledgerlake.runId", None)
 
 
 def new_run_id() -> str:

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlake.session import current_run, reads_newest, source_output_root
+from ledgerlake.sources.snapshots import SnapshotStore
+
 MONEY = T.DecimalType(12, 2)
 TOTAL = T.DecimalType(22, 2)  # the type Spark gives a sum of MONEY
 
@@ -134,6 +137,13 @@ class Tables:
 
     @property
     def entries(self) -> DataFrame:
+        """The stored ledger, or the newest published one if the session asks
+        for it (see :func:`ledgerlake.session.reads_newest`)."""
+        if reads_newest(self.spark):
+            store = SnapshotStore(self.spark, f"{source_output_root(self.spark, self.tables_dir)}/ledger")
+            published = store.read_latest(ENTRIES, before_run=current_run(self.spark))
+            if published is not None:
+                return published
         return self.read("entries")
 
     @property

@@ -20,6 +20,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -224,6 +225,15 @@ def _shape(name, sheet_index, sheet_name, row_no, cells, epoch_1904, date_styles
     return out
 
 
+def _rows_or_error(name: str, content: bytes) -> Iterator[dict]:
+    """The workbook's rows; where it cannot be read further, one last row says
+    so in ``parse_error``, and other files are not affected."""
+    try:
+        yield from iter_workbook_rows(name, content)
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, IndexError) as error:
+        yield {"workbook": name, "parse_error": f"unreadable workbook: {type(error).__name__}"}
+
+
 def _decode(root: str):
     prefix = root.rstrip("/") + "/"
 
@@ -235,7 +245,7 @@ def _decode(root: str):
                 local = path.split(":", 1)[1] if path.startswith("file:") else path
                 name = (local[local.index(prefix) + len(prefix):] if prefix in local
                         else posixpath.basename(local))
-                for row in iter_workbook_rows(name, bytes(content)):
+                for row in _rows_or_error(name, bytes(content)):
                     rows.append(row)
                     if len(rows) >= _CHUNK_ROWS:
                         yield pd.DataFrame(rows, columns=columns)
@@ -250,7 +260,8 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.xlsx`` file under ``folder`` (recursively) as sheet rows.
 
     ``workbook`` is the file's path relative to ``folder``; sheets keep
-    their order in the file as ``sheet_index``."""
+    their order in the file as ``sheet_index``. A damaged file gives a row with
+    only ``workbook`` and ``parse_error``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     root = folder[len("file:"):] if folder.startswith("file:") else folder

@@ -116,23 +116,27 @@ def stream_submissions(spark: SparkSession, source_dir: str, entries: DataFrame,
     Accepted rows of batch ``b`` get ids after the largest id written by
     batches before ``b`` (or of the ledger at the start), in ``seq`` order,
     so arrival in ``submitted_at`` order gives the same ids as one batch
-    job. Outcomes (accepted entries and rejects with reasons) are the
-    sink's rows; the ledger is the stored entries plus accepted outcomes."""
-    sink = BatchSink(spark, out_dir)
+    job. Accepted rows are appended to the ledger table ``out_dir/ledger`` and
+    rejects with their reasons to ``out_dir/rejects``; the returned outcomes
+    hold both. :func:`streamed_ledger` reads the ledger as it stands."""
+    sink = BatchSink(spark, f"{out_dir.rstrip('/')}/outcomes")
+    ledger, rejects = _submission_tables(spark, out_dir)
     # One row per batch: the largest id given out so far, committed after
-    # the batch's outcomes, so a batch reads only these small markers.
+    # the batch's outcomes, so a batch reads only the marker before it.
     marks = BatchSink(spark, f"{out_dir.rstrip('/')}/_high_water")
     start_id = changes.next_id_base(entries)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reviewed = changes.review_submissions(batch, categories, accounts)
-        earlier = marks.read(HIGH_WATER_SCHEMA, before=batch_id).agg(F.max("high_water")).first()[0]
+        earlier = marks.read_batch(HIGH_WATER_SCHEMA, batch_id - 1).agg(F.max("high_water")).first()[0]
         base = max(start_id, int(earlier)) if earlier is not None else start_id
         accepted = changes.accept_submissions(reviewed, base)
         outcomes = changes.submission_outcomes(reviewed, accepted)
         sink.write(outcomes, batch_id)
-        written = sink.read(OUTCOME_SCHEMA, before=batch_id + 1).where(
-            F.col("batch_id") == batch_id).agg(F.max("id")).first()[0]
+        stored = sink.read_batch(OUTCOME_SCHEMA, batch_id)
+        ledger.write(stored.where(F.col("status") == "accepted").select(*ENTRIES.fieldNames()), batch_id)
+        rejects.write(stored.where(F.col("status") == "rejected").select("seq", "reason"), batch_id)
+        written = stored.agg(F.max("id")).first()[0]
         top = max(base, int(written)) if written is not None else base
         marks.write(spark.createDataFrame([(top,)], "high_water long"), batch_id)
 
@@ -145,6 +149,16 @@ def stream_submissions(spark: SparkSession, source_dir: str, entries: DataFrame,
     return sink.read(OUTCOME_SCHEMA).drop("batch_id")
 
 
+def _submission_tables(spark: SparkSession, out_dir: str) -> tuple[BatchSink, BatchSink]:
+    return BatchSink(spark, f"{out_dir.rstrip('/')}/ledger"), BatchSink(spark, f"{out_dir.rstrip('/')}/rejects")
+
+
+def streamed_ledger(spark: SparkSession, entries: DataFrame, out_dir: str) -> DataFrame:
+    """The ledger at the start of the stream and all rows appended since."""
+    added = _submission_tables(spark, out_dir)[0].read(ENTRIES)
+    return entries.select(*ENTRIES.fieldNames()).unionByName(added)
+
+
 OUTCOME_SCHEMA = T.StructType(
     [T.StructField("seq", T.LongType()), T.StructField("status", T.StringType()),
      T.StructField("reason", T.StringType())] + list(ENTRIES.fields)

@@ -61,6 +61,17 @@ class BatchSink:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_batch(self, schema, batch_id: int) -> DataFrame:
+        """Rows of one complete batch; other batches are not looked at."""
+        jvm, fs = self._fs()
+        Path = jvm.org.apache.hadoop.fs.Path
+        folder = Path(f"{self.root}/batch={batch_id:012d}")
+        attempts = sorted(a.getPath().toString() for a in (fs.listStatus(folder) if fs.exists(folder) else [])
+                          if fs.exists(Path(a.getPath(), "_SUCCESS")))
+        if not attempts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(attempts[0])
+
     def latest(self, schema, keys: list[str]) -> DataFrame:
         """For update-mode outputs: the newest row of every key."""
         rows = self.read(schema)

@@ -1,13 +1,14 @@
 """Approximate answers against exact brute force, and the category model
 against held-out entries."""
 
+import datetime as dt
 import math
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import estimates
+from ledgerlake.operators import estimates, learning
 from ledgerlake.plans import insights
 from ledgerlake.sources.tables import Tables
 from tests.compare import data_dir, duckdb_rows
@@ -63,11 +64,23 @@ def test_category_suggestions_beat_the_majority(spark):
     assert {r[0] for r in pred.select("predicted_category_id").distinct().collect()} <= seen
 
 
-def test_forecast_covers_accounts_with_history(spark):
-    d = data_dir("sf0.01")
-    rows = insights.forecast_month_spend(spark, d).collect()
-    assert rows and all(r["forecast_month"] == "2026-07" for r in rows)
-    assert all(1 <= r["history_months"] <= 12 for r in rows)
+def test_forecast_beats_simple_guesses(spark):
+    """Months the forecast has not seen, with each account's errors measured
+    against its own average, as currencies differ."""
+    t = Tables(spark, data_dir("sf0.1"))
+    errors = {"forecast": [], "average": [], "last month": []}
+    spent = {(r.user_id, r.month_start): float(r.spent)
+             for r in learning.monthly_spent(t.entries, t.categories).collect()}
+    for month in (3, 4, 5):
+        last, target = dt.date(2026, month - 1, 1), dt.date(2026, month + 1, 1)
+        for r in learning.forecast_spend(t.entries, t.categories, dt.date(2026, month, 15)).collect():
+            actual, average = spent.get((r.user_id, target), 0.0), float(r.average_spent)
+            if r.history_months >= 12 and average > 0:
+                guesses = float(r.forecast_spent), average, spent.get((r.user_id, last), 0.0)
+                for name, guess in zip(errors, guesses):
+                    errors[name].append(abs(guess - actual) / average)
+    means = {name: sum(e) / len(e) for name, e in errors.items()}
+    assert means["forecast"] < min(means["average"], means["last month"])
 
 
 def test_cluster_conf_scales_partitions():

@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_same_rows_without_broadcasts(spark, monkeypatch, job, sql):
-    monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(common, "BROADCAST_BYTES", -1)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

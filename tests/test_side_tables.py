@@ -41,7 +41,7 @@ def test_change_batch_rejects_are_published(spark):
         ledger = change_jobs.apply_change_batch(spark, tables)
         root = source_output_root(spark, tables)
         rejects = SnapshotStore(spark, f"{root}/change_rejects").read_latest()
-        published = SnapshotStore(spark, f"{root}/ledger").read_latest()
+        published = SnapshotStore(spark, f"{root}/ledger_draft").read_latest()
         edits = change_jobs.apply_entry_edits(spark, tables).where(F.col("status") == "rejected")
         subs = change_jobs.submit_new_entries(spark, tables).where(F.col("status") == "rejected")
         assert rejects.where(F.col("reason").isNull()).count() == 0
@@ -95,7 +95,7 @@ def test_selected_deletions_leave_the_published_ledger(spark):
     try:
         picked = statement_jobs.delete_selected_entries(spark, tables)
         root = source_output_root(spark, tables)
-        ledger = SnapshotStore(spark, f"{root}/ledger").read_latest()
+        ledger = SnapshotStore(spark, f"{root}/ledger_draft").read_latest()
         stored = Tables(spark, tables).entries
         assert picked.count() > 0
         assert ledger.count() == stored.count() - picked.count()
