@@ -331,6 +331,35 @@ GROUP BY 1, 2, 3
 """
 
 
+def category_month_trend(entries: DataFrame, categories: DataFrame) -> DataFrame:
+    """One line per account and expense category over all the account's months;
+    months in which the category has no entries count 0.
+
+    An account has one row per calendar month and one per category, so pairing
+    them stays small however many entries it has."""
+    spent = _monthly(entries, categories).groupBy("user_id", "month", "category_name", "is_income").agg(
+        (-F.sum("amount")).alias("spent"))
+    lines = spent.where(~F.col("is_income"))
+    grid = spent.select("user_id", "month").distinct().join(
+        lines.select("user_id", "category_name").distinct(), "user_id")
+    rows = grid.join(lines.drop("is_income"), ["user_id", "month", "category_name"], "left")
+    return rows.select("user_id", "category_name", month_key("month").alias("month"),
+                       month_label("month").alias("month_label"),
+                       F.coalesce("spent", F.lit(0)).cast(TOTAL).alias("spent"))
+
+
+CATEGORY_MONTH_TREND_SQL = """
+WITH e AS (SELECT e.user_id, date_trunc('month', e.entry_date) AS m, e.amount, c.name, c.is_income
+           FROM entries e LEFT JOIN categories c ON c.id = e.category_id WHERE e.user_id IS NOT NULL)
+SELECT k.user_id, k.name AS category_name, strftime(d.m, '%Y-%m') AS month, strftime(d.m, '%b %Y') AS month_label,
+  CAST(-COALESCE(SUM(e.amount), 0) AS DECIMAL(22,2)) AS spent
+FROM (SELECT DISTINCT user_id, name FROM e WHERE NOT is_income) k
+JOIN (SELECT DISTINCT user_id, m FROM e) d ON d.user_id = k.user_id
+LEFT JOIN e ON e.user_id = k.user_id AND e.m = d.m AND e.name = k.name AND NOT e.is_income
+GROUP BY k.user_id, k.name, d.m
+"""
+
+
 def _tenths_half_even(x: Column) -> Column:
     return F.rint(x * F.lit(10.0)) / F.lit(10.0)
 

@@ -124,6 +124,12 @@ def home_dashboard(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
     return reports.home_dashboard(t.entries, t.categories, t.accounts, as_of)
 
 
+def category_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's spending per expense category over all its months."""
+    t = Tables(spark, tables_dir)
+    return reports.category_month_trend(t.entries, t.categories)
+
+
 def home_page_text(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The home page's figures as money text in each account's format. The
     figures of all months and of their categories are published alongside."""

@@ -231,7 +231,8 @@ def _rows_or_error(name: str, content: bytes) -> Iterator[dict]:
     try:
         yield from iter_workbook_rows(name, content)
     except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, IndexError) as error:
-        yield {"workbook": name, "parse_error": f"unreadable workbook: {type(error).__name__}"}
+        yield {**dict.fromkeys(WORKBOOK_ROWS.fieldNames()), "workbook": name,
+               "parse_error": f"unreadable workbook: {type(error).__name__}"}
 
 
 def _decode(root: str):

@@ -70,3 +70,7 @@ def test_submission_stream_restart_matches_batch(spark):
         reviewed, changes.next_id_base(t.entries)))
     assert streamed.count() == batch.count() == t.new_entries.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+    ledger = ledger_streams.streamed_ledger(spark, t.entries, out)
+    accepted = batch.where("status = 'accepted'")
+    assert ledger.count() == t.entries.count() + accepted.count()
+    assert accepted.select("id").exceptAll(ledger.select("id")).count() == 0

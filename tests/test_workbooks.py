@@ -70,6 +70,18 @@ def test_1904_dates_and_spark_reader(spark):
         "owner/book.xlsx", dt.date(1904, 1, 1), Decimal("100.00"), None)
 
 
+def test_damaged_workbook_does_not_stop_the_others(spark):
+    """The damaged files are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="books-")
+    book = make_xlsx([("S", '<row r="4"><c r="F4"><v>100</v></c></row>')])
+    for name, content in (("good.xlsx", book), ("cut.xlsx", book[:len(book) // 2]), ("text.xlsx", b"no workbook")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    errors = {r["workbook"]: r["parse_error"] for r in read_workbooks(spark, folder).collect()}
+    assert errors["good.xlsx"] is None and len(errors) == 3
+    assert all(errors[name].startswith("unreadable workbook") for name in ("cut.xlsx", "text.xlsx"))
+
+
 def test_rich_text_formulas_and_errors():
     sst = ('<si><r><t>Din</t></r><r><rPr><b/></rPr><t xml:space="preserve">ner </t></r></si>'
            '<si><t>Food</t></si>')
