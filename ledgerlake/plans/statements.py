@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes, statements
-from ledgerlake.session import source_output_root
+from ledgerlake.session import ensure_checkpoint_dir, source_output_root
 from ledgerlake.plans.reporting import REPORT_MONTH
 from ledgerlake.sources.snapshots import publish_ledger, publish_table
 from ledgerlake.sources.tables import Tables
@@ -29,7 +29,9 @@ def _served(t: Tables, actions: tuple[str, ...] | None = None) -> tuple[DataFram
     requests = t.statement_requests
     if actions is not None:
         requests = requests.where(F.col("action").isin(list(actions)))
-    resolved = statements.resolve_requests(requests, t.entries)
+    # Several steps below read the requests; finding newest months scans the ledger.
+    ensure_checkpoint_dir(t.spark)
+    resolved = statements.resolve_requests(requests, t.entries).checkpoint()
     ledger_rows = statements.statement_ledger(
         t.entries, t.categories, t.accounts, months=statements.requested_months(resolved),
         months_probe=requests)
