@@ -225,6 +225,26 @@ def delete_keys(entries: DataFrame, keys: DataFrame, keys_probe: DataFrame | Non
 
 # ----------------------------------------------------------------- drafts
 
+def ledger_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Entries that were added, edited or deleted from ``old`` to ``new``, paired
+    by id, with the names of the columns that changed and the effect on the
+    account's balance. Entries that stayed as they were are left out."""
+    fields = [c for c in ENTRY_COLUMNS if c != "id"]
+    before = old.select(F.col("id"), F.struct(*fields).alias("before"))
+    after = new.select(F.col("id"), F.struct(*fields).alias("after"))
+    was, now = F.col("before"), F.col("after")
+    names = F.array_compact(F.array(*[F.when(~was[c].eqNullSafe(now[c]), F.lit(c)) for c in fields]))
+    paired = before.join(after, "id", "full").where(~was.eqNullSafe(now))
+    change = (F.when(was.isNull(), F.lit("added")).when(now.isNull(), F.lit("deleted"))
+              .otherwise(F.lit("edited")))
+    return paired.select(
+        "id", F.when(now.isNull(), was["user_id"]).otherwise(now["user_id"]).alias("user_id"),
+        change.alias("change"),
+        F.when(change == "edited", F.array_join(names, ",")).alias("changed_columns"),
+        (F.coalesce(now["amount"], F.lit(0).cast(MONEY)) - F.coalesce(was["amount"], F.lit(0).cast(MONEY)))
+        .alias("amount_change"))
+
+
 def drafts(entries: DataFrame, categories: DataFrame, accounts: DataFrame,
            whole_units: bool = False) -> DataFrame:
     """Entries as the edit form pre-fills them."""
@@ -341,6 +361,18 @@ SELECT id, user_id, item, entry_date, category_id, amount, note, payment_method,
 FROM (""" + SUBMIT_NEW_ENTRIES_SQL + """) s WHERE status = 'accepted'
 """
 
+LEDGER_DIFF_SQL = """
+SELECT * FROM (
+  SELECT COALESCE(o.id, n.id) AS id, CASE WHEN n.id IS NULL THEN o.user_id ELSE n.user_id END AS user_id,
+    CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'deleted' ELSE 'edited' END AS change,
+    CASE WHEN o.id IS NOT NULL AND n.id IS NOT NULL THEN concat_ws(',',
+""" + ",\n".join(f"      CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END"
+                 for c in ENTRY_COLUMNS if c != "id") + """) END AS changed_columns,
+    CAST(COALESCE(n.amount, 0) - COALESCE(o.amount, 0) AS DECIMAL(13,2)) AS amount_change
+  FROM entries o FULL JOIN (""" + APPLY_CHANGE_BATCH_SQL + """) n ON n.id = o.id) d
+WHERE changed_columns IS NULL OR changed_columns <> ''
+"""
+
 RESOLVE_CATEGORY_SQL = """
 SELECT n.category_name, c.id AS category_id, c.id IS NOT NULL AS active
 FROM (SELECT category_name FROM new_entries UNION SELECT category_name FROM edits) n

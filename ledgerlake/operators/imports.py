@@ -28,6 +28,7 @@ HEADER_ROWS = 3
 # The balance row each monthly sheet re-injects from the previous sheet.
 CARRIED_BALANCE = "Starting Balance"
 NET = "decimal(13,2)"
+SHEET_TOTAL = "decimal(23,2)"
 
 
 def is_data_row() -> F.Column:
@@ -106,7 +107,7 @@ def classify(sheet_rows: DataFrame, categories: DataFrame) -> DataFrame:
         F.when(ok, F.col("_cat")).alias("category_id"),
         F.when(ok, amount).alias("amount"),
         F.when(ok, F.concat(F.lit("migrated from "), F.col("sheet_name"))).alias("note"),
-        "category_name", "sheet_name")
+        "category_name", "sheet_name", amount.alias("net"))
 
 
 WORKBOOK_IMPORT_COLUMNS = ["workbook", "sheet_index", "row_no", "user_id", "item", "outcome",
@@ -142,6 +143,30 @@ def preview(classified: DataFrame, rows: int = 5) -> DataFrame:
         "amount")
 
 
+def balance_check(classified: DataFrame) -> DataFrame:
+    """For every sheet that carries a balance over: that balance, what the rows
+    accepted from the workbook's earlier sheets add up to, the difference, and
+    how many rows of those sheets were rejected.
+
+    Sheets are summed before anything is ordered, so the running totals go over
+    one row per sheet."""
+    carried, out = F.coalesce(F.col("reason") == "balance", F.lit(False)), F.col("outcome")
+    sheets = classified.groupBy("workbook", "sheet_index").agg(
+        F.sum(F.when(carried, F.col("net"))).alias("carried"),
+        F.sum(F.when(out == "accepted", F.col("amount"))).alias("taken"),
+        F.count_if(out == "rejected").alias("rejected"))
+    earlier = (Window.partitionBy("workbook").orderBy("sheet_index")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return sheets.select(
+        "workbook", "sheet_index", F.col("carried").cast(SHEET_TOTAL).alias("carried_balance"),
+        F.coalesce(F.sum("taken").over(earlier), F.lit(0)).cast(SHEET_TOTAL).alias("imported_balance"),
+        F.coalesce(F.sum("rejected").over(earlier), F.lit(0)).alias("rejected_count"),
+    ).where(F.col("carried_balance").isNotNull()).select(
+        "workbook", "sheet_index", "carried_balance", "imported_balance",
+        (F.col("carried_balance") - F.col("imported_balance")).cast(SHEET_TOTAL).alias("difference"),
+        "rejected_count")
+
+
 def ledger_rows(classified: DataFrame, base_id: int, created_at) -> DataFrame:
     """Accepted rows as ledger entries with ids ``base_id + 1, ...`` in
     (workbook, sheet_index, row_no) order."""
@@ -187,10 +212,25 @@ SELECT workbook, sheet_index, row_no, user_id, item,
   CASE WHEN reason IS NULL THEN cat END AS category_id,
   CASE WHEN reason IS NULL THEN net END AS amount,
   CASE WHEN reason IS NULL THEN 'migrated from ' || sheet_name END AS note,
-  category_name, sheet_name
+  category_name, sheet_name, net
 FROM x
 """
 
+IMPORT_BALANCE_CHECK_SQL = "WITH w AS (" + _CLASSIFY_SQL + """),
+carried AS (
+  SELECT workbook, sheet_index, CAST(SUM(net) AS DECIMAL(23,2)) AS balance
+  FROM w WHERE reason = 'balance' GROUP BY workbook, sheet_index),
+reached AS (
+  SELECT c.workbook, c.sheet_index, c.balance,
+    CAST(COALESCE(SUM(CASE WHEN w.outcome = 'accepted' THEN w.amount END), 0) AS DECIMAL(23,2)) AS imported,
+    COUNT(CASE WHEN w.outcome = 'rejected' THEN 1 END) AS rejected_count
+  FROM carried c LEFT JOIN w ON w.workbook = c.workbook AND w.sheet_index < c.sheet_index
+  GROUP BY c.workbook, c.sheet_index, c.balance)
+SELECT workbook, sheet_index, balance AS carried_balance, imported AS imported_balance,
+  CAST(balance - imported AS DECIMAL(23,2)) AS difference, rejected_count
+FROM reached
+"""
+
 WORKBOOK_IMPORT_SQL = ("SELECT workbook, sheet_index, row_no, user_id, item, outcome, reason, "
                        "entry_date, category_id, amount, note FROM (" + _CLASSIFY_SQL + ") w")
 

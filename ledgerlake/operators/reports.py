@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import money_digits_sql, money_text
 from ledgerlake.functions.months import (in_month, month_key, month_label, previous_month,
                                          utc_midnight)
+from ledgerlake.functions.text import normal_name
 from ledgerlake.operators.common import bounded_broadcast
 from ledgerlake.operators.ledger import enrich, owned, with_profiles
 from ledgerlake.sources.tables import TOTAL
@@ -280,6 +281,47 @@ GROUP BY 1, 2
 """
 
 
+def recurring_entries(entries: DataFrame, min_months: int = 3) -> DataFrame:
+    """Items that an account books in at least ``min_months`` calendar months in
+    a row, such as bills and pay. Case and outer spaces of the item do not count.
+
+    Entries are summed by month first; a month's number less its rank among the
+    item's months is the same throughout an unbroken run."""
+    key = normal_name("item")
+    months = (owned(entries).where(key != "")
+              .groupBy("user_id", key.alias("item_key"), F.trunc("entry_date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+              .where(F.col("month").isNotNull()))
+    order = Window.partitionBy("user_id", "item_key").orderBy("month")
+    number = F.year("month") * 12 + F.month("month")
+    runs = months.withColumn("run", number - F.row_number().over(order)).groupBy(
+        "user_id", "item_key", "run").agg(
+        F.date_format(F.min("month"), "yyyy-MM").alias("first_month"),
+        F.date_format(F.max("month"), "yyyy-MM").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("month_count"), F.sum("n").alias("entry_count"),
+        F.sum("amount").cast(TOTAL).alias("total"))
+    return runs.where(F.col("month_count") >= min_months).drop("run")
+
+
+RECURRING_ENTRIES_SQL = r"""
+WITH keyed AS (
+  SELECT user_id, lower(regexp_replace(item, '^[\s\x{0B}\x{85}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS item_key,
+    date_trunc('month', entry_date) AS month, amount
+  FROM entries WHERE user_id IS NOT NULL AND entry_date IS NOT NULL),
+starts AS (
+  SELECT DISTINCT user_id, item_key, month FROM keyed k
+  WHERE item_key <> '' AND NOT EXISTS (SELECT 1 FROM keyed p WHERE p.user_id = k.user_id
+    AND p.item_key = k.item_key AND p.month = k.month - INTERVAL 1 MONTH)),
+runs AS (
+  SELECT k.user_id, k.item_key, k.month, k.amount, s.month AS first
+  FROM keyed k ASOF JOIN starts s ON s.user_id = k.user_id AND s.item_key = k.item_key AND s.month <= k.month)
+SELECT user_id, item_key, strftime(first, '%Y-%m') AS first_month, strftime(MAX(month), '%Y-%m') AS last_month,
+  CAST(COUNT(DISTINCT month) AS INTEGER) AS month_count, COUNT(*) AS entry_count,
+  CAST(SUM(amount) AS DECIMAL(22,2)) AS total
+FROM runs GROUP BY user_id, item_key, first HAVING COUNT(DISTINCT month) >= 3
+"""
+
+
 def payment_method_mix(entries: DataFrame, categories: DataFrame,
                        accounts: DataFrame) -> DataFrame:
     """Monthly spending by ``Card``, ``Cash`` and anything else (exact text)

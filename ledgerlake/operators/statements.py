@@ -14,6 +14,7 @@ from ledgerlake.operators.changes import EDIT_DRAFTS_SQL, drafts
 from ledgerlake.operators.common import bounded_broadcast, ordered_prefix
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.operators.ledger import enrich, owned, with_profiles, with_running_balance
+from ledgerlake.sources.tables import TOTAL
 
 
 def formatted_amounts(entries: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -46,12 +47,15 @@ def statement_ledger(entries: DataFrame, categories: DataFrame, accounts: DataFr
     """Owned entries with running balance, category, month key, and the
     payment method blanked for accounts that do not track it; limited to
     the (user_id, month) pairs of ``months`` when given."""
-    rows = enrich(with_running_balance(entries, months=months, months_probe=months_probe),
-                  categories)
-    rows = with_profiles(rows, accounts)
-    return rows.select("user_id", "id", "entry_date", "item", "category_name", "is_income",
-                       "payment_method", "tracks_payment", "amount", "running_balance",
-                       month_key("entry_date").alias("month"))
+    rows = with_running_balance(entries, months=months, months_probe=months_probe)
+    return _described(rows, categories, accounts).select(
+        "user_id", "id", "entry_date", "item", "category_name", "is_income", "payment_method",
+        "tracks_payment", "amount", "running_balance", "month")
+
+
+def _described(rows: DataFrame, categories: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Everything that a request's filters look at."""
+    return with_profiles(enrich(rows, categories), accounts).withColumn("month", month_key("entry_date"))
 
 
 def resolve_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
@@ -80,10 +84,9 @@ def requested_months(resolved: DataFrame) -> DataFrame:
         "user_id", F.col("report_month").alias("month"))
 
 
-def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
-          requests_probe: DataFrame | None = None) -> DataFrame:
-    """The statement rows of every request, 0-based ``position`` in
-    (entry_date, id) order after the request's filters.
+def matching_rows(requests: DataFrame, ledger_rows: DataFrame,
+                  requests_probe: DataFrame | None = None) -> DataFrame:
+    """Each request with the rows that its month and filters keep.
 
     The request table is broadcast when it is small, so the ledger streams
     through the join without a shuffle; the hot account's month is split
@@ -105,10 +108,18 @@ def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
         & F.when(tf == "Income", F.coalesce(F.col("is_income"), F.lit(False)))
            .when(tf == "Expense", F.coalesce(~F.col("is_income"), F.lit(False)))
            .otherwise(F.lit(True)))
+    return rows.where(keep)
+
+
+def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
+          requests_probe: DataFrame | None = None) -> DataFrame:
+    """The statement rows of every request, 0-based ``position`` in
+    (entry_date, id) order after the request's filters."""
     # Materialise the filtered rows once (they are the output anyway), so
     # numbering them does not run the join and the regex filters twice.
-    kept = rows.where(keep).select("request_id", "id", "user_id", "entry_date", "item",
-                                   "category_name", "payment_method", "amount", "running_balance")
+    kept = matching_rows(requests, ledger_rows, requests_probe).select(
+        "request_id", "id", "user_id", "entry_date", "item", "category_name", "payment_method",
+        "amount", "running_balance")
     if materialise:
         ensure_checkpoint_dir(kept.sparkSession)
         kept = kept.checkpoint()
@@ -118,6 +129,28 @@ def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
         "item", "category_name", "payment_method", "amount", "running_balance")
 
 
+def statement_totals(requests: DataFrame, entries: DataFrame, categories: DataFrame,
+                     accounts: DataFrame, requests_probe: DataFrame | None = None) -> DataFrame:
+    """Number of entries, income, spent and net under every resolved request's
+    statement; all 0 when the statement is empty.
+
+    Totals need no running balances, so history outside the requested months
+    is filtered away before anything else."""
+    asked = bounded_broadcast(requested_months(requests).select(
+        F.col("user_id").alias("_wu"), F.col("month").alias("_wm")).distinct(), probe=requests_probe)
+    rows = owned(entries).join(asked, (F.col("user_id") == F.col("_wu"))
+                               & (month_key("entry_date") == F.col("_wm")), "left_semi")
+    kept = matching_rows(requests, _described(rows, categories, accounts), requests_probe)
+    sums = kept.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("entry_count"),
+        F.sum(F.when(F.col("is_income"), F.col("amount"))).alias("income"),
+        (-F.sum(F.when(~F.col("is_income"), F.col("amount")))).alias("spent"),
+        F.sum("amount").alias("net"))
+    return requests.select("request_id").join(sums, "request_id", "left").select(
+        "request_id", F.coalesce("entry_count", F.lit(0)).cast("long").alias("entry_count"),
+        *[F.coalesce(c, F.lit(0)).cast(TOTAL).alias(c) for c in ("income", "spent", "net")])
+
+
 def invalid_patterns(requests: DataFrame) -> DataFrame:
     """Requests whose search term does not compile: reported, not served."""
     return requests.where(~F.col("pattern_ok")).select(
@@ -151,7 +184,7 @@ def _money_sql(x: str) -> str:
             + money_digits_sql(x, "dec", "ts", "ds"))
 
 
-SERVE_STATEMENTS_SQL = r"""
+_MATCHING_ROWS_SQL = r"""
 WITH led AS (
   SELECT e.user_id, e.id, e.entry_date, e.item, c.name AS category_name, c.is_income,
     CASE WHEN a.tracks_payment THEN e.payment_method END AS payment_method,
@@ -175,6 +208,18 @@ kept AS (
     AND (NOT (l.tracks AND q.payment_filter IN ('Card', 'Cash')) OR l.payment_method = q.payment_filter)
     AND (CASE WHEN q.type_filter = 'Income' THEN COALESCE(l.is_income, false)
               WHEN q.type_filter = 'Expense' THEN COALESCE(NOT l.is_income, false) ELSE true END))
+"""
+
+STATEMENT_TOTALS_SQL = _MATCHING_ROWS_SQL + """
+SELECT r.request_id, COUNT(k.request_id) AS entry_count,
+  CAST(COALESCE(SUM(CASE WHEN k.is_income THEN k.amount END), 0) AS DECIMAL(22,2)) AS income,
+  CAST(-COALESCE(SUM(CASE WHEN NOT k.is_income THEN k.amount END), 0) AS DECIMAL(22,2)) AS spent,
+  CAST(COALESCE(SUM(k.amount), 0) AS DECIMAL(22,2)) AS net
+FROM statement_requests r LEFT JOIN kept k ON k.request_id = r.request_id
+GROUP BY r.request_id
+"""
+
+SERVE_STATEMENTS_SQL = _MATCHING_ROWS_SQL + """
 SELECT request_id, CAST(ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY entry_date, id) - 1 AS INTEGER) AS position,
   id, entry_date, item, category_name, payment_method, amount, running_balance
 FROM kept

@@ -147,6 +147,12 @@ def apply_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_ledger(spark, tables_dir, nxt)
 
 
+def ledger_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the waiting edits, deletions and new entries change in the ledger."""
+    before = Tables(spark, tables_dir).entries
+    return changes.ledger_diff(before, apply_change_batch(spark, tables_dir))
+
+
 def reports_after_changes(spark: SparkSession, tables_dir: str, run_id: str = "") -> DataFrame:
     """Every account's months and balances after the waiting edits, deletions
     and new entries.

@@ -82,6 +82,11 @@ def import_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imports.preview(_classified(Tables(spark, tables_dir)))
 
 
+def import_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The balance each sheet carries over against what the import reaches by then."""
+    return imports.balance_check(_classified(Tables(spark, tables_dir)))
+
+
 def import_commit(spark: SparkSession, tables_dir: str, commit: bool = False,
                   commit_time: dt.datetime = COMMIT_TIME, run_id: str = "") -> DataFrame:
     """The ledger rows the import writes; with ``commit`` they are appended to

@@ -130,6 +130,11 @@ def category_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_month_trend(t.entries, t.categories)
 
 
+def recurring_entries(spark: SparkSession, tables_dir: str, min_months: int = 3) -> DataFrame:
+    """Bills, subscriptions and pay: items booked in several months in a row."""
+    return reports.recurring_entries(Tables(spark, tables_dir).entries, min_months)
+
+
 def home_page_text(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The home page's figures as money text in each account's format. The
     figures of all months and of their categories are published alongside."""

@@ -25,13 +25,17 @@ def monthly_statement(spark: SparkSession, tables_dir: str, month: str = REPORT_
     return statements.monthly_statement(t.entries, t.categories, t.accounts, month)
 
 
+def _resolved(t: Tables, requests: DataFrame) -> DataFrame:
+    # Several steps read the requests; finding newest months scans the ledger.
+    ensure_checkpoint_dir(t.spark)
+    return statements.resolve_requests(requests, t.entries).checkpoint()
+
+
 def _served(t: Tables, actions: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
     requests = t.statement_requests
     if actions is not None:
         requests = requests.where(F.col("action").isin(list(actions)))
-    # Several steps below read the requests; finding newest months scans the ledger.
-    ensure_checkpoint_dir(t.spark)
-    resolved = statements.resolve_requests(requests, t.entries).checkpoint()
+    resolved = _resolved(t, requests)
     ledger_rows = statements.statement_ledger(
         t.entries, t.categories, t.accounts, months=statements.requested_months(resolved),
         months_probe=requests)
@@ -48,6 +52,14 @@ def serve_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return served.drop("user_id")
 
 
+def statement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry count, income, spent and net of every requested statement."""
+    t = Tables(spark, tables_dir)
+    requests = t.statement_requests
+    return statements.statement_totals(_resolved(t, requests), t.entries, t.categories, t.accounts,
+                                       requests_probe=requests)
+
+
 def select_statement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row positions picked on statements turned into entry ids and items."""
     resolved, served = _served(Tables(spark, tables_dir), ("edit", "delete"))
