@@ -11,6 +11,8 @@ from ledgerlake.session import ensure_checkpoint_dir
 # and carriage return. ``bytes.split()`` without arguments splits at exactly these.
 WORD = r"[^\x20\x09-\x0D]+"
 
+PIECE_ROWS = 250_000  # about a gigabyte of texts
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -57,6 +59,12 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def piece_count(rows: DataFrame, least: int) -> int:
+    """Into how many pieces to deal ``rows`` so that a task sorts about
+    ``PIECE_ROWS`` of them at a time, however long the table is."""
+    return max(least, -(-rows.count() // PIECE_ROWS))
+
+
 def broadcast_if_small(stored_rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a stored table of fixed-width rows for broadcast when it has at most
     ``max_rows``; a larger one is left to a shuffle join."""

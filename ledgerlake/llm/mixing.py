@@ -17,12 +17,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import read_table, row_hash, stored, word_count
+from ledgerlake.llm.common import piece_count, read_table, row_hash, stored, word_count
 
 MAX_REPEATS = 3
 MIX_SHARDS = 64
 BLOCKS_PER_SHARD = 1024
-PARTS = 4096  # pieces of a source's random order that are summed on their own
+PARTS = 4096  # pieces of a source's random order that are summed on their own, at least
 
 
 def repeating_weights(sources: Iterable[str | None]) -> dict[str | None, float]:
@@ -77,7 +77,7 @@ def mix_sources(rows: DataFrame, weigh: Callable[[Iterable[str | None]], dict] =
     laid = rows.select(F.struct("*").alias("row"), "source", "size", row_hash(rows, seed).alias("h"))
     # A name that is never null lets the window and the join below share one shuffle.
     named = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    laid = laid.withColumns({"name": named, "part": F.pmod("h", F.lit(PARTS)).cast("int")})
+    laid = laid.withColumns({"name": named, "part": F.pmod("h", F.lit(piece_count(rows, PARTS))).cast("int")})
     parts = stored(laid.groupBy("source", "name", "part").agg(F.sum("size").alias("n")))
     sizes = {r["source"]: r["n"] for r in parts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     total = sum(sizes.values())

@@ -15,10 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import read_table, row_hash
+from ledgerlake.llm.common import piece_count, read_table, row_hash
 
 SHARDS = 24
-BLOCKS = 2048  # keeps blocks small; their counts are all that the driver holds
+BLOCKS = 2048  # at least; longer tables get more, and their counts are all that the driver holds
 NUMPY_LIMIT = 10 ** 9  # numpy draws from fewer rows than this
 
 
@@ -66,7 +66,7 @@ def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarra
 
 
 def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 7,
-                        blocks: int = BLOCKS) -> DataFrame:
+                        blocks: int | None = None) -> DataFrame:
     """Every row of ``df`` once, as a struct ``row`` with its ``shard`` (from 0)
     and its ``slot`` there (from 0, without gaps).
 
@@ -74,6 +74,9 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 7,
     their files. Rows that are equal in all columns are interchangeable and pass
     through one block. With fewer rows than shards, some shards stay empty.
     """
+    if blocks is None:
+        blocks = piece_count(df, BLOCKS)
+
     def mix(salt: int) -> Column:
         return F.xxhash64("h", F.lit(salt))
 

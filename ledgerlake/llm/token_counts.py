@@ -63,5 +63,6 @@ def count_document_tokens(files: DataFrame, end_id: int, token_bytes: int = 2,
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The token files of a folder, for ``count_document_tokens``."""
+    """The token files of a folder, for ``count_document_tokens``. Spark reads a
+    file into one row, so none may exceed 2 GB; write a large corpus as many files."""
     return spark.read.format("binaryFile").load(folder).select("path", "content")

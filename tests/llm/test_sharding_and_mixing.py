@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import mixing, sharding
+from ledgerlake.llm import common, mixing, sharding
 
 
 def test_shards_are_exact_and_without_gaps(spark):
@@ -17,6 +17,17 @@ def test_shards_are_exact_and_without_gaps(spark):
         assert sorted(r.slot for r in placed if r.shard == shard) == list(range(size))
 
 
+def test_long_tables_get_more_pieces(spark, monkeypatch):
+    monkeypatch.setattr(common, "PIECE_ROWS", 10)
+    monkeypatch.setattr(sharding, "BLOCKS", 2)
+    monkeypatch.setattr(mixing, "PARTS", 2)
+    rows = spark.range(95).select("id", F.lit("a").alias("source"), F.lit(2).cast("long").alias("size"))
+    assert common.piece_count(rows, 2) == 10 and common.piece_count(rows, 64) == 64
+    placed = sharding.shuffle_into_shards(rows, 5).select("shard", "slot").collect()
+    assert sorted(placed) == [(shard, slot) for shard in range(5) for slot in range(19)]
+    assert [r.taken for r in mixing.mix_sources(rows).collect()] == [2] * 95
+
+
 def test_every_row_reaches_every_shard_alike(spark):
     seen = Counter()
     for seed in range(12):
