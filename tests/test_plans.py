@@ -3,6 +3,7 @@ partition."""
 
 import pytest
 
+from ledgerlake.__main__ import jobs
 from ledgerlake.plans import changes as change_jobs
 from ledgerlake.plans import reporting, statements
 from tests.compare import data_dir
@@ -33,7 +34,7 @@ def test_filters_and_columns_reach_the_scan(spark):
         assert "item" not in read and "note" not in read
 
 
-ALL_JOBS = __import__("ledgerlake.__main__", fromlist=["jobs"]).jobs()
+ALL_JOBS = jobs()
 
 
 @pytest.mark.parametrize("name", sorted(ALL_JOBS))
