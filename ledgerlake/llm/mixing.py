@@ -1,19 +1,20 @@
 """Mix sources to target weights, counted in words.
 
 Each source's documents are laid end to end in a seeded random order and cut
-into blocks of equal length. The mix has as many blocks as all sources together
-hold. They are awarded one by one to the source with the highest quotient
-target / (2 * blocks so far + 1), which is Sainte-Laguë's method, and the awards
-are dealt to the mix's shards in turn, so every shard has whole blocks of each
-source in about the target proportions. A source gives its blocks from the front
-of its random order; one that owes more than it has starts again from the front.
+into blocks of one word, so that a source of a few words keeps its share beside
+any other. The mix has as many blocks as all sources together hold. Each goes to
+the source with the highest quotient target / (2 * blocks so far + 1), which is
+Sainte-Laguë's method, and the awards are dealt to the mix's shards in turn, so
+every shard has a run of each source in about the target proportions. A source
+gives its blocks from the front of its random order; one that owes more than it
+has starts again from the front.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from ledgerlake.llm.common import piece_count, read_table, row_hash, stored, wor
 
 MAX_REPEATS = 3
 MIX_SHARDS = 64
-BLOCKS_PER_SHARD = 1024
 PARTS = 4096  # pieces of a source's random order that are summed on their own, at least
 
 
@@ -47,20 +47,28 @@ def share_out(sizes: dict, weights: dict, max_repeats: int = MAX_REPEATS) -> dic
     return {s: targets.get(s, 0.0) for s in sizes}
 
 
+def _highest_quotients(targets: np.ndarray, blocks: int) -> np.ndarray:
+    """How many of the ``blocks`` highest quotients each target has. The quotient
+    of the last one is bisected, so the time hardly depends on their number."""
+    low, high = targets.sum() / (2 * (blocks + len(targets))), 2 * targets.max()
+    while low < (middle := (low + high) / 2) < high:
+        if np.floor((targets / middle + 1) / 2).sum() > blocks:
+            low = middle
+        else:
+            high = middle
+    # Quotients next to the bound are compared themselves, as rounding may misplace them.
+    won = np.maximum(np.floor((targets / high + 1) / 2) - 1, 0).astype(np.int64)
+    near = targets[:, None] / (2 * (won[:, None] + np.arange(4)) + 1)
+    best = np.argsort(-near, axis=None, kind="stable")[:blocks - won.sum()]
+    return won + np.bincount(best // 4, minlength=len(targets))
+
+
 def award_blocks(targets: dict, blocks: int, shards: int) -> dict:
     """Blocks of each source after each shard, as running totals."""
     names = [s for s in targets if targets[s] > 0]
-    queue = [(-targets[s], k) for k, s in enumerate(names)]
-    heapq.heapify(queue)
-    won, totals = [0] * len(names), [[] for _ in names]
-    for shard in range(shards):
-        for _ in range(blocks * (shard + 1) // shards - blocks * shard // shards if names else 0):
-            k = queue[0][1]
-            won[k] += 1
-            heapq.heapreplace(queue, (-targets[names[k]] / (2 * won[k] + 1), k))
-        for k, n in enumerate(won):
-            totals[k].append(n)
-    return {s: totals[names.index(s)] if s in names else [0] * shards for s in targets}
+    open_targets = np.array([targets[s] for s in names], float)
+    totals = [_highest_quotients(open_targets, blocks * (k + 1) // shards).tolist() if names else [] for k in range(shards)]
+    return {s: [0] * shards for s in targets} | {s: list(won) for s, won in zip(names, zip(*totals))}
 
 
 def mix_sources(rows: DataFrame, weigh: Callable[[Iterable[str | None]], dict] = repeating_weights,
@@ -82,10 +90,8 @@ def mix_sources(rows: DataFrame, weigh: Callable[[Iterable[str | None]], dict] =
     sizes = {r["source"]: r["n"] for r in parts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     total = sum(sizes.values())
     targets = share_out(sizes, weigh(sizes))
-    blocks = min(total, shards * BLOCKS_PER_SHARD)
-    awarded = award_blocks(targets, blocks, shards)
-    plan = [(s, sizes[s], targets[s], [min(n * total // max(blocks, 1), MAX_REPEATS * sizes[s]) for n in awarded[s]])
-            for s in sizes]
+    awarded = award_blocks(targets, total, shards)
+    plan = [(s, sizes[s], targets[s], [min(n, MAX_REPEATS * sizes[s]) for n in awarded[s]]) for s in sizes]
     plan = F.broadcast(rows.sparkSession.createDataFrame(
         plan, f"plan_source {rows.schema['source'].dataType.simpleString()}, "
               "source_size bigint, target double, ends array<bigint>"))

@@ -56,6 +56,23 @@ def test_blocks_follow_the_highest_quotients():
     assert all(sum(x) == k + 1 for k, x in enumerate(zip(*awarded.values())))
 
 
+def test_many_blocks_are_awarded_as_one_by_one():
+    targets = {"a": 500.0, "b": 500.0, "c": 31.5, "d": 0.0, "e": 0.4, "f": 968.1}
+    won = dict.fromkeys(targets, 0)
+    awarded = mixing.award_blocks(targets, 2000, 2000)
+    for block in range(2000):
+        won[max(won, key=lambda s: targets[s] / (2 * won[s] + 1))] += 1
+        assert {s: awarded[s][block] for s in targets} == won
+
+
+def test_tiny_source_beside_a_huge_one(spark):
+    rows = spark.createDataFrame([(1, "huge", 4_000_000_000), (2, "huge", 500_000_000), (3, "tiny", 2), (4, "tiny", 1)],
+                                 "id long, source string, size long")
+    taken = {r.id: r.taken for r in mixing.mix_sources(rows).select("row.id", "taken").collect()}
+    assert taken[3] == 6 and taken[4] == 3
+    assert sum(taken.values()) == 4_500_000_003
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 10 < 7, "big").when(F.col("id") % 10 < 9, "mid")
                                     .alias("source"), (F.col("id") % 50).alias("size"))
