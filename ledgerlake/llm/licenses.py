@@ -10,7 +10,9 @@ only the words they touch.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterable
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -80,55 +82,80 @@ class NoticeFinder:
     """Templates and the words by which a text is searched for them."""
 
     def __init__(self, notices: dict[str, str], min_coverage: float) -> None:
-        self.templates = {name: text.encode().translate(FOLD).split() for name, text in notices.items()}
+        self.templates = [(name, text.encode().translate(FOLD).split()) for name, text in notices.items()]
+        self.counts = [Counter(words) for _, words in self.templates]
         self.min_coverage = min_coverage
-        self.owners: dict[bytes, list[str]] = defaultdict(list)
-        for name, words in self.templates.items():
-            for word in set(words):
-                self.owners[word].append(name)
-
-    def _windows(self, places: list[int], length: int) -> list[tuple[int, int]]:
-        """Stretches of text with enough template words for a notice. A notice
-        with some words added is up to half longer than its template."""
+        self.owners: dict[bytes, list[int]] = defaultdict(list)
+        for k, counts in enumerate(self.counts):
+            for word in counts:
+                self.owners[word].append(k)
+
+    def _windows(self, words: list[bytes], places: Iterable[int], k: int) -> list[tuple[int, int, int]]:
+        """(words that can correspond at most, start, end) of the first stretch of
+        text with enough words of template ``k``, and of all that overlap it. A
+        notice with some words added is up to half longer than its template."""
+        length, counts = len(self.templates[k][1]), self.counts[k]
         reach, need = length + length // 2 + 1, self.min_coverage * length
+        held, seen, most, found = deque(), Counter(), 0, []
+        for place in places:
+            held.append(place)
+            seen[words[place]] += 1
+            most += seen[words[place]] <= counts[words[place]]
+            while place - held[0] >= reach:
+                gone = words[held.popleft()]
+                most -= seen[gone] <= counts[gone]
+                seen[gone] -= 1
+            if found and held[0] >= found[0][2]:
+                break
+            if most >= need:
+                found.append((most, held[0], place + 1))
+        return found
+
+    def _places(self, words: list[bytes], places: list[int], k: int) -> list[dict]:
+        """Where template ``k`` is covered enough, without overlaps. ``places``
+        are those of its words, in rising order."""
+        name, template = self.templates[k]
         found, first = [], 0
-        for last, place in enumerate(places):
-            while place - places[first] >= reach:
-                first += 1
-            if last - first + 1 >= need:
-                found.append((places[first], place + 1))
+        while windows := self._windows(words, islice(places, first, None), k):
+            # Copies that begin after the first window are left for the next turn.
+            matched, start, end = 0, 0, windows[0][2]
+            for most, a, b in sorted(windows, key=lambda w: (-w[0], w[2])):
+                if most <= matched:
+                    break
+                pairs = align(words[a:b], template)
+                enough = len(pairs) > matched and len(pairs) >= self.min_coverage * len(template)
+                if enough and a + pairs[0][0] < windows[0][2]:
+                    matched, start, end = len(pairs), a + pairs[0][0], a + pairs[-1][0] + 1
+            if matched:
+                # A lesser copy may stand right before the best one.
+                found += self._places(words, places[first:bisect_left(places, start, first)], k)
+                found.append({"license": name, "coverage": matched / len(template), "first_word": start,
+                              "end_word": end, "matched": matched})
+            first = bisect_left(places, end, first)
         return found
 
     def search(self, text: bytes | None) -> list[dict]:
-        """The best place of every notice that covers enough of its template."""
+        """Every place where a notice covers enough of its template."""
         words = (text or b"").translate(FOLD).split()
-        places: dict[str, list[int]] = defaultdict(list)
-        for at, word in enumerate(words):
-            for name in self.owners.get(word, ()):
-                places[name].append(at)
+        times, shared = Counter(words), Counter()
+        for word in times.keys() & self.owners.keys():
+            for k in self.owners[word]:
+                shared[k] += min(times[word], self.counts[k][word])
         found = []
-        for name, where in places.items():
-            template, best = self.templates[name], None
-            for start, end in self._windows(where, len(template)):
-                pairs = align(words[start:end], template)
-                coverage = len(pairs) / len(template)
-                if coverage >= self.min_coverage and (best is None or coverage > best["coverage"]):
-                    best = {"license": name, "coverage": coverage, "first_word": start + pairs[0][0],
-                            "end_word": start + pairs[-1][0] + 1}
-                    if coverage == 1:
-                        break
-            if best:
-                found.append(best)
+        for k, most in shared.items():
+            if most >= self.min_coverage * len(self.templates[k][1]):
+                counts = self.counts[k]
+                found += self._places(words, [at for at, word in enumerate(words) if word in counts], k)
         return self._without_lesser(found)
 
     def _without_lesser(self, found: list[dict]) -> list[dict]:
-        """Of notices that overlap, the one that explains most words stays."""
-        explained = lambda n: n["coverage"] * len(self.templates[n["license"]])
+        """Of places that overlap, the one that explains most words stays."""
         kept: list[dict] = []
-        for notice in sorted(found, key=lambda n: (-n["coverage"], -explained(n), n["license"])):
-            if all(notice["end_word"] <= k["first_word"] or k["end_word"] <= notice["first_word"] for k in kept):
-                kept.append(notice)
-        return sorted(kept, key=lambda n: n["first_word"])
+        for notice in sorted(found, key=lambda n: (-n["matched"], -n["coverage"], n["license"], n["first_word"])):
+            at = bisect_left(kept, notice["end_word"], key=lambda n: n["first_word"])
+            if not at or kept[at - 1]["end_word"] <= notice["first_word"]:
+                kept.insert(at, notice)
+        return [{key: n[key] for key in ("license", "coverage", "first_word", "end_word")} for n in kept]
 
 
 def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None,

@@ -35,13 +35,23 @@ def test_notices_with_changes_are_found():
     for name, notice in licenses.NOTICES.items():
         text = f"{words(rng, 300)}\n{notice}\n{words(rng, 50)} {notice}"
         found = finder.search(text.encode())
-        assert [(n["license"], n["coverage"]) for n in found] == [(name, 1.0)]
-        assert found[0]["first_word"] == 300
+        assert [(n["license"], n["coverage"]) for n in found] == [(name, 1.0)] * 2
+        length = found[0]["end_word"] - 300
+        assert [n["first_word"] for n in found] == [300, 350 + length]
     changed = finder.search(b"This work is licensed under the GNU General Public Licence, version 3.")
     assert changed[0]["license"] == "gpl-3.0" and 0.8 <= changed[0]["coverage"] < 1
     assert finder.search(b"the license of the work under version") == [] == finder.search(None)
 
 
+def test_each_place_has_its_own_license():
+    finder = licenses.NoticeFinder(licenses.NOTICES, 0.8)
+    names = ["agpl-3.0", "gpl-3.0", "cc-by-sa-4.0", "cc-by-4.0", "gpl-3.0", "gpl-3.0", "agpl-3.0"]
+    for gap in (" ", " and some other words between them "):
+        found = finder.search(gap.join(licenses.NOTICES[n] for n in names).encode())
+        assert [(n["license"], n["coverage"]) for n in found] == [(n, 1.0) for n in names]
+    assert len(finder.search(b"All rights reserved. " * 20_000)) == 20_000
+
+
 def test_alignment_is_in_order():
     text, template = b"x a b c d a e".split(), b"a b z d a e".split()
     assert licenses.align(text, template) == [(1, 0), (2, 1), (4, 3), (5, 4), (6, 5)]
