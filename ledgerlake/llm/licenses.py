@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_table
+from ledgerlake.llm.license_texts import LICENSE_TEXTS
 from ledgerlake.llm.toxicity import FOLD
 
 MIN_COVERAGE = 0.8
@@ -38,6 +39,9 @@ NOTICES = {
     "cc0-1.0": "To the extent possible under law, the author has waived all copyright to this work.",
     "all-rights-reserved": "All rights reserved.",
 }
+# All templates of each license.
+TEMPLATES = {name: [*([NOTICES[name]] if name in NOTICES else []), *LICENSE_TEXTS.get(name, [])]
+             for name in NOTICES | LICENSE_TEXTS}
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -81,8 +85,9 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
 class NoticeFinder:
     """Templates and the words by which a text is searched for them."""
 
-    def __init__(self, notices: dict[str, str], min_coverage: float) -> None:
-        self.templates = [(name, text.encode().translate(FOLD).split()) for name, text in notices.items()]
+    def __init__(self, notices: dict[str, str | list[str]], min_coverage: float) -> None:
+        self.templates = [(name, text.encode().translate(FOLD).split()) for name, texts in notices.items()
+                          for text in ([texts] if isinstance(texts, str) else texts)]
         self.counts = [Counter(words) for _, words in self.templates]
         self.min_coverage = min_coverage
         self.owners: dict[bytes, list[int]] = defaultdict(list)
@@ -158,13 +163,14 @@ class NoticeFinder:
         return [{key: n[key] for key in ("license", "coverage", "first_word", "end_word")} for n in kept]
 
 
-def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None,
+def scan_licenses(documents: DataFrame, notices: dict[str, str | list[str]] | None = None,
                   min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``documents`` as a struct ``row``, with ``notices``: an array of license,
     coverage (of the template's words), ``first_word`` and ``end_word``, in the
     text's order. It is empty for texts without a notice, null texts included.
+    ``notices`` names the template or templates of each license to look for.
     """
-    finder = NoticeFinder(NOTICES if notices is None else notices, min_coverage)
+    finder = NoticeFinder(TEMPLATES if notices is None else notices, min_coverage)
 
     @F.pandas_udf("array<struct<license:string,coverage:double,first_word:int,end_word:int>>")
     def search(text: pd.Series) -> pd.Series:

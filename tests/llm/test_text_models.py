@@ -52,6 +52,24 @@ def test_each_place_has_its_own_license():
     assert len(finder.search(b"All rights reserved. " * 20_000)) == 20_000
 
 
+def test_license_texts_with_changes_are_found():
+    """Names and years are made up for the test."""
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, 0.8)
+    rng = random.Random(9)
+    for name, templates in licenses.TEMPLATES.items():
+        for template in templates:
+            text = f"{words(rng, 100)}\nCopyright (c) 2031 Ada Example\n{template}\n{words(rng, 50)}"
+            assert [(n["license"], n["coverage"]) for n in finder.search(text.encode())] == [(name, 1.0)]
+    mit, bsd = licenses.TEMPLATES["mit"][-1], licenses.TEMPLATES["bsd-3-clause"][1]
+    changed = [("mit", mit.replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "ADA EXAMPLE")
+                .replace("publish, distribute, sublicense,", "publish, teach,")),
+               ("bsd-3-clause", bsd.replace("the copyright holder nor", "Example University 2031 nor")
+                .replace("retain the above", "keep the above"))]
+    for name, text in changed:
+        found = finder.search(f"Copyright (c) 2031 Ada Example\n{text}".encode())
+        assert [n["license"] for n in found] == [name] and 0.9 < found[0]["coverage"] < 1
+
+
 def test_alignment_is_in_order():
     text, template = b"x a b c d a e".split(), b"a b z d a e".split()
     assert licenses.align(text, template) == [(1, 0), (2, 1), (4, 3), (5, 4), (6, 5)]
