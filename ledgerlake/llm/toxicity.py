@@ -53,52 +53,77 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
-def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """Hashes of the words whose texts are toxic at least twice or at most half
-    as often as others, by more than chance explains; the clearest ``most``."""
-    every = np.concatenate([*texts, np.empty(0, np.int64)])
-    known, at, times = np.unique(every, return_inverse=True, return_counts=True)
-    hits = np.bincount(at, np.repeat(toxic, [len(t) for t in texts]), len(known))
-    share = toxic.mean()
+def _telling_terms(at: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which words to learn from, given the word and the text of each occurrence.
+
+    First those whose texts are toxic at least twice or at most half as often as
+    the texts without them, by more than chance explains. Then those that change
+    the toxic share of the texts with one of the first, however common they are."""
+    times, share = np.bincount(at), toxic.mean()
+    hits = np.bincount(at, toxic[row])
     surprise = (hits - times * share) / np.sqrt(times * share * (1 - share))
-    lift = (hits + share) / ((times + 1) * share)
-    clear = np.flatnonzero((np.abs(surprise) > MIN_SURPRISE) & ((lift > 2) | (lift < 0.5)))
-    clear = clear[np.argsort(-np.abs(surprise[clear]), kind="stable")[:most]]
-    return np.sort(known[clear])
+    others = (toxic.sum() - hits + share) / (len(toxic) - times + 1)
+    lift = (hits + share) / (times + 1) / others
+    alone = np.flatnonzero((np.abs(surprise) > MIN_SURPRISE) & ((lift > 2) | (lift < 0.5)))
+    telling = np.zeros(len(times), bool)
+    telling[alone] = True
+    starts = np.searchsorted(row, np.arange(len(toxic) + 1))
+    by_word = np.argsort(at, kind="stable")
+    ends = np.cumsum(times)
+    # Twice the log likelihood ratio that chance exceeds under once in all pairs.
+    least = 2 * np.log(2 * max(len(alone), 1) * len(times))
+    for word in alone:
+        texts = row[by_word[ends[word] - times[word]:ends[word]]]
+        share = toxic[texts].mean()
+        if 0 < share < 1:
+            beside = np.concatenate([at[starts[t]:starts[t + 1]] for t in texts])
+            known, place, n = np.unique(beside, return_inverse=True, return_counts=True)
+            bad = np.bincount(place, np.repeat(toxic[texts], starts[texts + 1] - starts[texts]))
+            good = n - bad
+            ratio = 2 * (bad * np.log(np.maximum(bad, 1) / (n * share))
+                         + good * np.log(np.maximum(good, 1) / (n * (1 - share))))
+            telling[known[ratio > least]] = True
+    return telling
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 600, rate: float = 0.05,
-        ridge: float = 1e-6, pair_ridge: float = 1e-2, most_terms: int = 500,
-        seed: int = 5) -> FactorizationMachine:
+        ridge: float = 1e-6, pair_ridge: float = 1e-2, seed: int = 5) -> FactorizationMachine:
     """Learn from texts given as their terms.
 
-    Words that tell nothing about the label are left out first, so they add no
-    noise to long texts. A word that matters only beside another still stands
-    out on its own, as it occurs in more toxic texts than chance would have it.
-    Weights and factors are then fitted together with Adam steps over all rows.
-    Factors are held back more than weights, so pairs explain only what single
-    words leave open. A text without telling words gets the share of toxic
-    labels. Texts with the same words count once.
+    Words that tell nothing about the label, alone or beside a telling word, are
+    left out first, so they add no noise to long texts. Weights and factors are
+    then fitted together with Adam steps over all rows. Factors are held back
+    more than weights, so pairs explain only what single words leave open. A text
+    without telling words gets the share of toxic labels. Texts with the same
+    words count once.
     """
     once = list({(t.tobytes(), y): k for k, (t, y) in enumerate(zip(texts, toxic))}.values())
     texts, toxic = [texts[k] for k in once], toxic[once].astype(np.float32)
     share = (toxic.sum() + 0.1) / (len(toxic) + 1)
     bias = float(np.log(share / (1 - share)))
-    known = _telling_terms(texts, toxic, most_terms) if len(np.unique(toxic)) > 1 else np.empty(0, np.int64)
-    x = np.zeros((len(texts), len(known)), np.float32)
-    for row, own in enumerate(texts):
-        x[row, np.searchsorted(known, own[np.isin(own, known, assume_unique=True)])] = 1
+    known, at = np.unique(np.concatenate([*texts, np.empty(0, np.int64)]), return_inverse=True)
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    telling = (_telling_terms(at, row, toxic.astype(float)) if len(known) and len(np.unique(toxic)) > 1
+               else np.zeros(len(known), bool))
+    kept = telling[at]
+    known, at, row = known[telling], (np.cumsum(telling) - 1)[at[kept]], row[kept]
+    # Only the words that occur are held: by text, and again by word.
+    filled, row_starts = np.unique(row, return_index=True)
+    row_of_word = row[np.argsort(at, kind="stable")]
+    word_starts = np.searchsorted(np.sort(at), np.arange(len(known)))
     weight = np.zeros(len(known), np.float32)
     factors = np.random.default_rng(seed).normal(0, 0.01, (len(known), FACTORS)).astype(np.float32)
     values = [weight, factors]
     speed, energy = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    sums = np.zeros((len(texts), 1 + FACTORS), np.float32)
     for step in range(1, steps + 1 if len(known) else 1):
-        sums = x @ factors
-        odds = bias + x @ weight + 0.5 * ((sums ** 2).sum(1) - x @ (factors ** 2).sum(1))
-        miss = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic) / len(toxic)
-        pull = x.T @ miss
-        slopes = [pull + ridge * weight,
-                  x.T @ (miss[:, None] * sums) - pull[:, None] * factors + pair_ridge * factors]
+        own = np.column_stack([weight - 0.5 * (factors ** 2).sum(1), factors])
+        sums[filled] = np.add.reduceat(own[at], row_starts)
+        odds = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(1)
+        miss = ((1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic) / len(toxic)).astype(np.float32)
+        pulls = np.column_stack([miss, miss[:, None] * sums[:, 1:]])
+        pulls = np.add.reduceat(pulls[row_of_word], word_starts)
+        slopes = [pulls[:, 0] + ridge * weight, pulls[:, 1:] - pulls[:, :1] * factors + pair_ridge * factors]
         for value, slope, v, e in zip(values, slopes, speed, energy):
             v += 0.1 * (slope - v)
             e += 0.01 * (slope ** 2 - e)

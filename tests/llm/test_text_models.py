@@ -19,6 +19,20 @@ def test_pairs_of_harmless_words_are_learned():
     assert both > 0.5 > 0.3 > max(one, other)
 
 
+def test_common_partners_of_a_pair_are_learned():
+    """Made-up texts that are toxic only if two words meet, one or both of them common."""
+    rng = random.Random(6)
+    for often in (0.3, 0.6):
+        texts, toxic = [], []
+        for _ in range(3000):
+            first, second = rng.random() < 0.6, rng.random() < often
+            texts.append(toxicity.terms(" ".join([words(rng, 20), "alpha" * first, "beta" * second]).encode()))
+            toxic.append(float(first and second))
+        model = toxicity.fit(texts, np.array(toxic))
+        both, one, other = (model.score(t) for t in (b"w1 alpha beta", b"w1 alpha w2", b"w1 beta w2"))
+        assert both > 0.5 > 0.3 > max(one, other)
+
+
 def test_held_out_accuracy_with_noise_words():
     rng = random.Random(7)
     texts = [(words(rng, rng.randrange(5, 200)) + (" Harmful!" if k % 10 == 0 else "")).encode() for k in range(2000)]
