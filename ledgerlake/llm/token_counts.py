@@ -11,16 +11,31 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 19
+TASK_BYTES = 64 << 20  # read by one task, about
+
+
+def _read_range(path: str, start: int, size: int) -> bytes:
+    """A byte range of a file that every machine can reach."""
+    if path.startswith("file:"):
+        file = open("/" + path.removeprefix("file:").lstrip("/"), "rb")
+    else:
+        system, name = FileSystem.from_uri(path)
+        file = system.open_input_file(name)
+    with file:
+        file.seek(start)
+        return file.read(size)
 
 
 def count_document_tokens(files: DataFrame, end_id: int, token_bytes: int = 2,
                           block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``path``, ``doc_no`` (from 0 in its file), ``first_token`` and
-    ``n_tokens`` for every document in ``files(path, content)``.
+    ``n_tokens`` for every document in ``files(path, length)``, of which each task
+    reads only its blocks, or in ``files(path, content)``.
 
     An end id right after another, or at the file's start, ends an empty
     document. Tokens after the last end id are a document too; if there are
@@ -28,19 +43,32 @@ def count_document_tokens(files: DataFrame, end_id: int, token_bytes: int = 2,
     ignored. An empty or null file has no documents.
     """
     width = block_tokens * token_bytes
-    whole = F.floor(F.length("content") / token_bytes) * token_bytes
+    held = "content" in files.columns
+    whole = F.floor((F.length("content") if held else F.col("length")) / token_bytes) * token_bytes
     cuts = F.when(whole > 0, F.sequence(F.lit(0), F.floor((whole - 1) / width).cast("int")))
-    blocks = F.transform(cuts, lambda k: F.struct(
-        k.alias("block"), F.substring("content", k * width + 1, F.least(F.lit(width), whole - k * width).cast("int"))
-        .alias("data")))
+    start = F.col("block").cast("long") * width
+    blocks = (files.select("*", whole.alias("whole"), F.explode(cuts).alias("block"))
+              .withColumns({"start": start, "bytes": F.least(F.lit(width), F.col("whole") - start).cast("int")}))
+
+    def ends(data: bytes) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(data, f"<u{token_bytes}") == end_id).astype(np.int32)
+
+    @F.pandas_udf("array<int>")
+    def held_ends(data: pd.Series) -> pd.Series:
+        return data.map(ends)
 
     @F.pandas_udf("array<int>")
-    def ends(data: pd.Series) -> pd.Series:
-        return data.map(lambda d: np.flatnonzero(np.frombuffer(d, f"<u{token_bytes}") == end_id).astype(np.int32))
+    def read_ends(path: pd.Series, start: pd.Series, size: pd.Series) -> pd.Series:
+        return pd.Series([ends(_read_range(*block)) for block in zip(path, start, size)], dtype=object)
 
-    found = (files.select("path", F.explode(blocks).alias("b")).select("path", "b.*")
-             .select("path", "block", (F.length("data") / token_bytes).cast("int").alias("tokens"),
-                     ends("data").alias("ends")))
+    if held:
+        found = held_ends(F.substring("content", (F.col("start") + 1).cast("int"), F.col("bytes")))
+    else:
+        total = files.agg(F.sum("length")).first()[0] or 0
+        blocks = blocks.select("path", "block", "start", "bytes").repartition(
+            max(files.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES)))
+        found = read_ends("path", "start", "bytes")
+    found = blocks.select("path", "block", (F.col("bytes") / token_bytes).cast("int").alias("tokens"), found.alias("ends"))
     base = F.col("block").cast("long") * block_tokens
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     last_end = F.when(F.size("ends") > 0, base + F.element_at("ends", -1))
@@ -63,6 +91,6 @@ def count_document_tokens(files: DataFrame, end_id: int, token_bytes: int = 2,
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The token files of a folder, for ``count_document_tokens``. Spark reads a
-    file into one row, so none may exceed 2 GB; write a large corpus as many files."""
-    return spark.read.format("binaryFile").load(folder).select("path", "content")
+    """The token files of a folder, of any length, for ``count_document_tokens``.
+    Their folder must be one that all machines share."""
+    return spark.read.format("binaryFile").load(folder).select("path", "length")

@@ -45,6 +45,20 @@ def test_documents_that_cross_blocks(spark):
         assert set(found) == expected and len(found) == len(expected)
 
 
+def test_token_files_are_read_in_blocks(spark, tmp_path):
+    ids = [5, 2, 2, 513, 7, 8, 9, 2, 4, 4]
+    (tmp_path / "a b.bin").write_bytes(np.array(ids, "<u2").tobytes() + b"x")
+    (tmp_path / "empty.bin").write_bytes(b"")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "8")  # no longer file may be read into a row
+    try:
+        files = token_counts.read_token_files(spark, str(tmp_path))
+        for block in (1, 3, 100):
+            found = token_counts.count_document_tokens(files, 2, 2, block).select("doc_no", "first_token", "n_tokens")
+            assert sorted(map(tuple, found.collect())) == [(0, 0, 1), (1, 2, 0), (2, 3, 4), (3, 8, 2)]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_weak_parts_need_company(spark):
     """All credentials here are made up for the test."""
     account, key = "ABCD1234EFGH5678IJ", "aB3" + "xY9z" * 9
