@@ -121,6 +121,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None,
     @F.pandas_udf("rule string, verdict string")
     def judge(address: pd.Series) -> pd.DataFrame:
         found = automaton.matches(address.tolist())
+        # A host without a path is blocked like the same host with "/".
+        bare = np.flatnonzero([b"/" not in a and a != b"." for a in address])
+        if len(bare):
+            found[bare, len(longest):] = automaton.matches([address.iloc[k] + b"/" for k in bare])[:, len(longest):]
         sites = found[:, :len(longest)]
         best = np.where(sites.any(axis=1), sites.argmax(axis=1) if longest else 0, len(longest))
         bad = (best == len(longest)) & found[:, len(longest):].any(axis=1)

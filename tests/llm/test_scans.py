@@ -29,6 +29,12 @@ def test_longest_site_rule_decides(spark):
     assert {r.row.url: (r.rule, r.verdict) for r in rows} == urls
 
 
+def test_blocked_hosts_need_no_path(spark):
+    urls = ["https://casino-win.example.net", "https://casino-win.example.net?x=1", "https://win.example.net", None]
+    rows = url_filters.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    assert {r.row.url: (r.path, r.verdict) for r in rows} == dict(zip(urls, [("", "block")] * 2 + [("", "allow")] * 2))
+
+
 def test_documents_that_cross_blocks(spark):
     rng = random.Random(10)
     files, expected = [], set()
