@@ -27,11 +27,11 @@ KINDS = [
     ("hex", "secret", False, r"[0-9a-f]{32,}", 0, 32),
     # Digits and capitals mixed, as in account and key ids.
     ("identifier", "identifier", True,
-     r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,31}(?![A-Za-z0-9])", 0, 16),
+     r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,}(?![A-Za-z0-9])", 0, 16),
     # Digits, capitals and small letters mixed, as in base64 text.
     ("secret", "secret", True,
      r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
-     r"[A-Za-z0-9+/_-]{32,88}(?![A-Za-z0-9+/_-])", 0, 32),
+     r"[A-Za-z0-9+/_-]{32,}(?![A-Za-z0-9+/_-])", 0, 32),
     ("endpoint", "endpoint", True, r"""(?<![A-Za-z0-9])[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]+""", 0, 8),
 ]
 BASE = [kind for kind, _, weak, *_ in KINDS if not weak]

@@ -77,3 +77,11 @@ def test_weak_parts_need_company(spark):
         1: [("identifier", 2, 20), ("secret", 25, 64)],
         4: [("assign", 0, 24), ("endpoint", 25, 49)],
         7: [("hex", 0, 32), ("access", 33, 51)]}
+
+
+def test_long_parts_are_reported(spark):
+    """All credentials here are made up for the test."""
+    account, token = "ABCD1234" * 5, "aB3" + "xY9z5" * 18
+    rows = spark.createDataFrame([(1, f"{account} and {token} end")], "doc_id long, text string")
+    spans = secret_scan.scan_secrets(rows).first().spans
+    assert [(secret_scan.KINDS[s.kind][0], s.start, s.end) for s in spans] == [("identifier", 0, 40), ("secret", 45, 138)]
