@@ -1,17 +1,18 @@
 """Drop lines that many documents repeat, such as menus and legal notices.
 
-The documents come in batches, from the largest ids down. An index holds every
-line met so far as a hash, in runs: tables that are bucketed and sorted by the
-hash. Each batch is merged against the runs. Lines that no run has are new and
-become a run of their own, so the first copy met, the one in the largest id, is
-the one that stays. Lines that a run has only add to the number of documents
-that hold them. Four runs of a level are merged into one of the next, so a
-batch meets few runs, and no run is shuffled again to be compared.
+The documents come in batches, from the largest ids down. An index holds a hash of
+every line met so far in runs: tables that are bucketed and sorted by the hash.
+Each batch is merged against the runs and becomes a run of its own. A line that no
+run has is new, and the document that brought it keeps it; so the copy in the
+largest id stays. Of a line that a run has, only the number of further documents
+is noted. Three runs of a level are merged into one of the next, so a batch meets
+few runs, and no run is shuffled again to be compared.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,47 +22,57 @@ from ledgerlake.llm.common import let, lower_ascii, new_folder, read_table, writ
 MIN_LENGTH = 40
 MIN_DOCS = 5
 BLANKS = " \t\n\x0b\f\r"
-BATCHES = 6  # at least; longer tables get one for every BATCH_ROWS documents
+BATCHES = 4  # at least; longer tables get one for every BATCH_ROWS documents
 BATCH_ROWS = 50_000_000
-RUN_COLUMNS = ["line", "docs", "keeper"]
 
 
 class LineRuns:
-    """Levelled runs of line hashes. A line is in one run only, with the number
-    of documents that held it in the batch that brought it, and the one to keep."""
+    """Levelled runs of line hashes. A row has a ``line``, the number of ``docs`` that
+    held it in the batch of the run, and the ``keeper``, which is null if an earlier
+    run had the line already. There are as many buckets as shuffle partitions."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32, merge_at: int = 4):
-        self.spark, self.folder, self.buckets, self.merge_at = spark, folder, buckets, merge_at
+    def __init__(self, spark: SparkSession, folder: str, merge_at: int = 3):
+        self.spark, self.folder, self.merge_at = spark, folder, merge_at
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
 
+    def _names(self) -> list[str]:
+        return [name for level in self.levels for name in level]
+
     def tables(self) -> list[DataFrame]:
-        return [self.spark.table(name) for level in self.levels for name in level]
+        return [self.spark.table(name) for name in self._names()]
 
-    def add(self, lines: DataFrame) -> DataFrame:
-        """Store the lines that no run has yet. Returns the others, which are copies.
-        ``lines`` has one row for each line, with the columns of a run."""
-        judged = lines.withColumn("known", F.lit(False))
+    def add(self, lines: DataFrame) -> None:
+        """Store a batch, which has one row for each line, with the columns of a run."""
+        lines = lines.repartition(self.buckets, "line")
         for run in self.tables():
-            has = run.select("line", F.lit(True).alias("has"))
-            judged = (judged.join(has, "line", "left")
-                      .withColumn("known", F.col("known") | F.coalesce("has", F.lit(False))).drop("has"))
-        judged = written(judged, f"{self.folder}/judged-{uuid.uuid4().hex}")
-        self._store(judged.where("not known").select(RUN_COLUMNS), 0)
-        return judged.where("known").select(RUN_COLUMNS)
+            has = run.where("keeper is not null").select("line", F.lit(True).alias("has"))
+            lines = lines.join(has, "line", "left").select(
+                "line", "docs", F.when(F.col("has").isNull(), F.col("keeper")).alias("keeper"))
+        self._store(lines, 0)
+
+    def totals(self) -> DataFrame:
+        """Each line once, with all its documents."""
+        return self._merged(self._names())
+
+    def _merged(self, names: list[str]) -> DataFrame:
+        # Read as plain files: Spark takes a union of bucketed tables for bucketed
+        # itself and would not bring the rows of a line together.
+        reader = self.spark.read.schema(self.spark.table(names[0]).schema)
+        rows = reader.parquet(*[f"{self.folder}/{name}" for name in names])
+        return (rows.repartition(self.buckets, "line").groupBy("line")
+                .agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper")))
 
     def _store(self, rows: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
         name = f"line_run_{uuid.uuid4().hex}"
-        (rows.repartition(self.buckets, "line").write.bucketBy(self.buckets, "line").sortBy("line")
+        (rows.write.bucketBy(self.buckets, "line").sortBy("line")
          .option("path", f"{self.folder}/{name}").saveAsTable(name))
         runs = self.levels[level]
         runs.append(name)
         if len(runs) == self.merge_at:
-            merged = self.spark.table(runs[0])
-            for other in runs[1:]:
-                merged = merged.unionAll(self.spark.table(other))
-            self._store(merged, level + 1)
+            self._store(self._merged(runs), level + 1)
             self.levels[level] = []
             self._forget(runs)
 
@@ -71,7 +82,7 @@ class LineRuns:
             self.spark.sql(f"DROP TABLE {name}")
 
     def close(self) -> None:
-        self._forget([name for level in self.levels for name in level])
+        self._forget(self._names())
         self.levels = [[]]
 
 
@@ -93,21 +104,12 @@ def _batch_bounds(documents: DataFrame, rows: int) -> list[int]:
 def repeated_lines(keyed: DataFrame, bounds: list[int], folder: str, min_docs: int = MIN_DOCS) -> DataFrame:
     """(line, keeper) of every line that at least ``min_docs`` documents hold.
     ``keyed`` has ``doc_id``, ``batch`` (0 for the smallest ids) and ``keys``."""
-    spark, runs, copies = keyed.sparkSession, LineRuns(keyed.sparkSession, folder), []
+    runs = LineRuns(keyed.sparkSession, folder)
     for batch in range(len(bounds), -1, -1):
         lines = keyed.where(F.col("batch") == batch).select(
             "doc_id", F.explode(F.array_distinct(F.array_compact("keys"))).alias("line"))
-        copies.append(runs.add(lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))))
-    more = copies[0]
-    for rows in copies[1:]:
-        more = more.unionAll(rows)
-    more = more.groupBy("line").agg(F.sum("docs").alias("more"))
-    found = None
-    for run in runs.tables():
-        common = (run.join(more, "line", "left").where(F.col("docs") + F.coalesce("more", F.lit(0)) >= min_docs)
-                  .select("line", "keeper"))
-        found = common if found is None else found.unionAll(common)
-    found = written(found, f"{folder}/found")
+        runs.add(lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")))
+    found = written(runs.totals().where(F.col("docs") >= min_docs).select("line", "keeper"), f"{folder}/found")
     runs.close()
     return found
 
@@ -122,8 +124,7 @@ def drop_repeated_lines(documents: DataFrame, min_docs: int = MIN_DOCS, min_leng
     empty line. Each row counts as a document; rows that share the largest id all
     keep their line, and a null id is smaller than any other.
     """
-    spark = documents.sparkSession
-    folder = new_folder(spark, "lines")
+    folder = new_folder(documents.sparkSession, "lines")
     body = F.xxhash64("text")
     bounds = _batch_bounds(documents, documents.count())
     above = [F.when(F.col("doc_id") > bound, 1).otherwise(0) for bound in bounds]

@@ -41,22 +41,27 @@ def test_equals_a_table_of_all_lines(spark):
     assert _found(line_dedup.drop_repeated_lines(table, 2, 3)) == _plain(rows, 2, 3)
 
 
-def test_runs_hold_each_line_once_and_are_merged(spark, tmp_path):
-    runs = line_dedup.LineRuns(spark, str(tmp_path), buckets=2, merge_at=2)
-    copies = [sorted(r.line for r in runs.add(spark.range(start, start + 10).selectExpr(
-        "id line", "1L docs", "id keeper")).collect()) for start in (0, 5, 10, 30, 12)]
-    assert copies == [[], [5, 6, 7, 8, 9], [10, 11, 12, 13, 14], [], list(range(12, 20))]
+def _batch(spark, start, end):
+    return spark.range(start, end).selectExpr("id line", "1L docs", f"{start}L keeper")
+
+
+def test_first_copy_stays_and_runs_are_merged(spark, tmp_path):
+    runs = line_dedup.LineRuns(spark, str(tmp_path), merge_at=2)
+    for start in (0, 5, 100, 3, 8):
+        runs.add(_batch(spark, start, start + 10))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
-    held = [r.line for run in runs.tables() for r in run.collect()]
-    assert sorted(held) == [*range(22), *range(30, 40)]
+    held = {r.line: (r.docs, r.keeper) for r in runs.totals().collect()}
+    first = {line: min(s for s in (0, 5) if s <= line < s + 10) for line in range(15)} | {15: 8, 16: 8, 17: 8}
+    met = {line: sum(s <= line < s + 10 for s in (0, 5, 3, 8)) for line in range(18)}
+    assert held == {line: (met[line], first[line]) for line in range(18)} | {k: (1, 100) for k in range(100, 110)}
     runs.close()
 
 
 def test_runs_are_not_shuffled_again(spark, tmp_path):
-    runs = line_dedup.LineRuns(spark, str(tmp_path), buckets=4)
-    runs.add(spark.range(10).selectExpr("id line", "1L docs", "id keeper"))
-    batch = spark.range(5).selectExpr("id line").repartition(4, "line")
-    plan = batch.hint("merge").join(runs.tables()[0], "line", "left")._jdf.queryExecution().executedPlan().toString()
+    runs = line_dedup.LineRuns(spark, str(tmp_path))
+    runs.add(_batch(spark, 0, 10))
+    joined = _batch(spark, 5, 20).hint("merge").join(runs.tables()[0], "line", "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
     runs.close()
 
