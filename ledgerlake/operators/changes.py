@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import DEFAULT_PROFILE, money_digits_sql, signed_money_text
 from ledgerlake.functions.months import utc_date
 from ledgerlake.operators.catalog import resolve_active
-from ledgerlake.operators.common import assign_rising_ids, bounded_broadcast, max_id
+from ledgerlake.operators.common import assign_rising_ids, bounded_broadcast
 from ledgerlake.operators.ledger import enrich
 from ledgerlake.operators.reports import months_and_balances_sql
 from ledgerlake.sources.tables import ENTRY_COLUMNS, MONEY
@@ -131,15 +131,6 @@ def submission_outcomes(reviewed: DataFrame, accepted: DataFrame) -> DataFrame:
     return ok.unionByName(bad)
 
 
-def as_entries(accepted: DataFrame) -> DataFrame:
-    return accepted.select(*ENTRY_COLUMNS)
-
-
-def append_entries(entries: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The next ledger: every stored row unchanged plus the accepted rows."""
-    return entries.select(*ENTRY_COLUMNS).unionByName(as_entries(accepted))
-
-
 def receipts(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
     """Caption ``category · date[ · method]`` and a sign-first amount."""
     prof = bounded_broadcast(accounts.select(
@@ -199,7 +190,8 @@ def apply_edits(entries: DataFrame, reviewed: DataFrame,
                 edits_probe: DataFrame | None = None) -> DataFrame:
     """The next ledger: applied edits overwrite item, date, category,
     amount, note and method (null included); id, owner and creation time
-    stay. A match flag, not ``coalesce``, decides which value wins."""
+    stay. A match flag, not ``coalesce``, decides which value wins. ``entries``
+    that are all edited need no columns but those that stay."""
     fields = ["item", "entry_date", "category_id", "amount", "note", "payment_method"]
     applied = reviewed.where(F.col("status") == "applied").select(
         F.col("id").alias("_eid"), F.lit(True).alias("_hit"),
@@ -208,8 +200,8 @@ def apply_edits(entries: DataFrame, reviewed: DataFrame,
     joined = entries.join(small, entries["id"] == small["_eid"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return joined.select(*[
-        F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c)
-        for c in ENTRY_COLUMNS])
+        F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c) if c in entries.columns else None).alias(c)
+        if c in fields else F.col(c) for c in ENTRY_COLUMNS])
 
 
 # -------------------------------------------------------------- deletions
@@ -274,10 +266,6 @@ WHERE e.user_id IS NOT NULL
 """
 
 
-def next_id_base(entries: DataFrame) -> int:
-    return max_id(entries)
-
-
 SUBMIT_NEW_ENTRIES_SQL = """
 WITH r AS (
   SELECT n.*, c.id AS cid, COALESCE(a.tracks_payment, false) AS tracks,
@@ -361,6 +349,12 @@ SELECT id, user_id, item, entry_date, category_id, amount, note, payment_method,
 FROM (""" + SUBMIT_NEW_ENTRIES_SQL + """) s WHERE status = 'accepted'
 """
 
+UNDO_DELETIONS_SQL = ENTRIES_UPDATE_SQL + """
+UNION ALL
+SELECT id, user_id, item, entry_date, category_id, amount, note, payment_method, created_at
+FROM (""" + SUBMIT_NEW_ENTRIES_SQL + """) s WHERE status = 'accepted'
+"""
+
 LEDGER_DIFF_SQL = """
 SELECT * FROM (
   SELECT COALESCE(o.id, n.id) AS id, CASE WHEN n.id IS NULL THEN o.user_id ELSE n.user_id END AS user_id,

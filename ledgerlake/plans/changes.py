@@ -1,20 +1,30 @@
 """Change jobs: submissions, edits, deletions and the combined batch.
 
-Each job computes the next ledger and publishes it as a new snapshot (see
-:func:`ledgerlake.session.output_root`) after the rejected changes. It starts
-from the stored ledger, or from the newest published one if the session asks for
-that. The stored ledger is never overwritten.
+Each job works out its change from the newest version of the ledger and publishes it
+on top (see :mod:`ledgerlake.sources.versions`), after the rejected changes. It writes
+only rows that are new or edited and the places of those that no longer count. By
+default the change is a draft on the stored ledger, which is never overwritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.operators import catalog, changes, reports
+from ledgerlake.operators.common import bounded_broadcast, max_id
 from ledgerlake.session import ensure_checkpoint_dir, new_run_id, source_output_root
-from ledgerlake.sources.snapshots import LEDGER_ORDER, SnapshotStore, publish_ledger, publish_table
-from ledgerlake.sources.tables import Tables
+from ledgerlake.sources.snapshots import publish_table
+from ledgerlake.sources.tables import ENTRIES, ENTRY_COLUMNS, Tables
+from ledgerlake.sources.versions import Change, LedgerVersions, Version
+
+# Applied edits give every other column.
+STAYING = ["id", "user_id", "created_at"]
+
 
 def _pin(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate that several outputs read (reviewed
@@ -29,7 +39,45 @@ def _review(t: Tables) -> DataFrame:
 
 def _accepted(t: Tables) -> tuple[DataFrame, DataFrame]:
     reviewed = _review(t)
-    return reviewed, changes.accept_submissions(reviewed, changes.next_id_base(t.entries))
+    return reviewed, changes.accept_submissions(reviewed, max_id(t.entries))
+
+
+def _additions(reviewed: DataFrame, history: LedgerVersions, base: Version) -> DataFrame:
+    """Accepted submissions with ids after all others, also their ``seq``."""
+    return changes.accept_submissions(reviewed, history.top_id(base)).select(*ENTRY_COLUMNS, "seq")
+
+
+def _places(history: LedgerVersions, base: Version, keys: DataFrame) -> DataFrame:
+    """Where the entries named by ``keys`` stand, found in one pass over the ledger."""
+    ids = bounded_broadcast(keys.select("id").distinct(), probe=keys)
+    return _pin(history.places(base, *STAYING).join(ids, "id", "left_semi"))
+
+
+def _edited(t: Tables, places: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The reviewed edits, the places of the entries they change, and those anew."""
+    reviewed = _pin(changes.review_edits(t.edits, places, t.categories, t.accounts))
+    hit = places.join(reviewed.where("status = 'applied'").select("id"), "id", "left_semi")
+    return reviewed, hit, changes.apply_edits(hit, reviewed, t.edits)
+
+
+def _deleted(places: DataFrame, keys: DataFrame) -> DataFrame:
+    return places.join(keys.select("user_id", "id").distinct(), ["user_id", "id"], "left_semi")
+
+
+def edit(t: Tables, history: LedgerVersions, base: Version) -> Change:
+    """The waiting edits that apply to a version of the ledger."""
+    _, hit, rows = _edited(t, _places(history, base, t.edits))
+    return Change(rows, hit)
+
+
+def delete(keys: DataFrame, history: LedgerVersions, base: Version) -> Change:
+    """Entries whose owner and id equal one of ``keys``."""
+    return Change(void=_deleted(_places(history, base, keys), keys))
+
+
+def add(reviewed: DataFrame, history: LedgerVersions, base: Version) -> Change:
+    """The accepted ones of reviewed submissions."""
+    return Change(_additions(reviewed, history, base), new_ids=True)
 
 
 def validate_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,20 +114,24 @@ def submit_new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate, sign and resolve submissions; append accepted ones with
     fresh ids; publish the next ledger and the rejects."""
     t = Tables(spark, tables_dir)
-    reviewed, accepted = _accepted(t)
-    outcomes = changes.submission_outcomes(reviewed, accepted)
-    root = source_output_root(spark, tables_dir)
-    publish_table(spark, root, "submission_rejects",
-                  outcomes.where(F.col("status") == "rejected").select("seq", "reason"))
-    publish_ledger(spark, tables_dir, changes.append_entries(t.entries, accepted))
-    return outcomes
+    reviewed, outcomes = _review(t), []
+    publish_table(spark, source_output_root(spark, tables_dir), "submission_rejects",
+                  reviewed.where(F.col("reason").isNotNull()).select("seq", "reason"))
+
+    def change(history: LedgerVersions, base: Version) -> Change:
+        accepted = _pin(_additions(reviewed, history, base))
+        outcomes.append(changes.submission_outcomes(reviewed, accepted))
+        return Change(accepted, new_ids=True)
+
+    t.change_ledger(change)
+    return outcomes[-1]
 
 
 def entries_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next ledger with accepted submissions appended (published as a snapshot)."""
+    """The next ledger with accepted submissions appended (published)."""
     t = Tables(spark, tables_dir)
-    _, accepted = _accepted(t)
-    return publish_ledger(spark, tables_dir, changes.append_entries(t.entries, accepted))
+    reviewed = _review(t)
+    return t.change_ledger(lambda history, base: add(reviewed, history, base))
 
 
 def entry_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,31 +141,32 @@ def entry_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.receipts(accepted, t.accounts)
 
 
-def _edits(t: Tables) -> DataFrame:
-    return _pin(changes.review_edits(t.edits, t.entries, t.categories, t.accounts))
-
-
 def apply_entry_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every edit; the edited ledger is published."""
     t = Tables(spark, tables_dir)
-    reviewed = _edits(t)
-    root = source_output_root(spark, tables_dir)
-    publish_table(spark, root, "edit_rejects",
-                  changes.edit_outcomes(reviewed).where(F.col("status") == "rejected"))
-    publish_ledger(spark, tables_dir, changes.apply_edits(t.entries, reviewed, t.edits))
-    return changes.edit_outcomes(reviewed)
+    outcomes = []
+
+    def change(history: LedgerVersions, base: Version) -> Change:
+        reviewed, hit, rows = _edited(t, _places(history, base, t.edits))
+        outcomes.append(changes.edit_outcomes(reviewed))
+        publish_table(spark, source_output_root(spark, tables_dir), "edit_rejects",
+                      outcomes[-1].where(F.col("status") == "rejected"))
+        return Change(rows, hit)
+
+    t.change_ledger(change)
+    return outcomes[-1]
 
 
 def entries_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next ledger with owner-scoped edits applied (published as a snapshot)."""
+    """The next ledger with owner-scoped edits applied (published)."""
     t = Tables(spark, tables_dir)
-    return publish_ledger(spark, tables_dir, changes.apply_edits(t.entries, _edits(t), t.edits))
+    return t.change_ledger(lambda history, base: edit(t, history, base))
 
 
 def entries_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next ledger without the entries the owners asked to delete (published)."""
     t = Tables(spark, tables_dir)
-    return publish_ledger(spark, tables_dir, changes.delete_keys(t.entries, t.delete_keys))
+    return t.change_ledger(lambda history, base: delete(t.delete_keys, history, base))
 
 
 def edit_drafts(spark: SparkSession, tables_dir: str, whole_units: bool = False) -> DataFrame:
@@ -124,27 +177,30 @@ def edit_drafts(spark: SparkSession, tables_dir: str, whole_units: bool = False)
 
 
 def apply_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edits, then deletions, then additions, as one published snapshot.
+    """Edits, then deletions, then additions, as one published version.
 
-    Ids of additions continue after the largest id of the stored ledger.
-    Rejected edits and submissions are published with their reasons. The
-    result depends only on the inputs, so a rerun after a stop publishes
-    the same snapshot.
+    Ids of additions continue after the largest id of the ledger. Rejected edits and
+    submissions are published with their reasons. The ledger is read once to find the
+    entries named by edits and deletions. A repeated run publishes the same version.
     """
     t = Tables(spark, tables_dir)
-    reviewed_edits = _edits(t)
-    edited = changes.apply_edits(t.entries, reviewed_edits, t.edits)
-    kept = changes.delete_keys(edited, t.delete_keys)
-    reviewed, accepted = _accepted(t)
-    nxt = changes.append_entries(kept, accepted)
-    root = source_output_root(spark, tables_dir)
-    rejects = (changes.edit_outcomes(reviewed_edits).where(F.col("status") == "rejected")
-               .select(F.lit("edit").alias("change"), F.col("id").alias("key"), "user_id", "reason")
-               .unionByName(reviewed.where(F.col("reason").isNotNull()).select(
-                   F.lit("submission").alias("change"), F.col("seq").alias("key"), "user_id",
-                   "reason")))
-    publish_table(spark, root, "change_rejects", rejects)
-    return publish_ledger(spark, tables_dir, nxt)
+    submissions = _review(t)
+
+    def change(history: LedgerVersions, base: Version) -> Change:
+        named = t.edits.select("id").unionByName(t.delete_keys.select("id"))
+        places = _places(history, base, named)
+        edits, hit, rows = _edited(t, places)
+        rejects = (changes.edit_outcomes(edits).where(F.col("status") == "rejected")
+                   .select(F.lit("edit").alias("change"), F.col("id").alias("key"), "user_id", "reason")
+                   .unionByName(submissions.where(F.col("reason").isNotNull()).select(
+                       F.lit("submission").alias("change"), F.col("seq").alias("key"), "user_id", "reason")))
+        publish_table(spark, source_output_root(spark, tables_dir), "change_rejects", rejects)
+        kept = changes.delete_keys(rows, t.delete_keys)
+        added = _additions(submissions, history, base).select(*ENTRY_COLUMNS)
+        void = hit.unionByName(_deleted(places, t.delete_keys), allowMissingColumns=True)
+        return Change(kept.unionByName(added), void.select("file", "at").distinct(), new_ids=True)
+
+    return t.change_ledger(change)
 
 
 def ledger_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,6 +209,19 @@ def ledger_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.ledger_diff(before, apply_change_batch(spark, tables_dir))
 
 
+def _publish_in_turn(spark: SparkSession, tables_dir: str, name: str) -> tuple[LedgerVersions, dict[str, Version]]:
+    """Publish the waiting edits, deletions and additions as a version each, in a
+    history of their own. Steps that it has already are not applied again."""
+    t = Tables(spark, tables_dir)
+    history = t.history(name)
+    steps = {
+        "edits": lambda base: edit(t, history, base),
+        "deletions": lambda base: delete(t.delete_keys, history, base),
+        "additions": lambda base: add(_review(t), history, base),
+    }
+    return history, {step: history.publish(change, step) for step, change in steps.items()}
+
+
 def reports_after_changes(spark: SparkSession, tables_dir: str, run_id: str = "") -> DataFrame:
     """Every account's months and balances after the waiting edits, deletions
     and new entries.
@@ -160,18 +229,40 @@ def reports_after_changes(spark: SparkSession, tables_dir: str, run_id: str = ""
     The three changes are published in turn, each on top of the version before,
     in a history of this run. A restart under the same ``run_id`` goes on after
     the last published step and applies none twice."""
+    history, steps = _publish_in_turn(spark, tables_dir, f"after_changes/{run_id or new_run_id()}")
+    return reports.months_and_balances(history.read(steps["additions"]), Tables(spark, tables_dir).categories)
+
+
+def undo_deletions(spark: SparkSession, tables_dir: str, run_id: str = "") -> DataFrame:
+    """The ledger after the waiting edits, deletions and new entries were published in
+    turn and the deletions then taken back. Deleted entries return as they last stood;
+    what was published later stays. Only the list of void places changes."""
+    history, steps = _publish_in_turn(spark, tables_dir, f"undone/{run_id or new_run_id()}")
+    return history.read(history.undo_deletions(steps["deletions"].number))
+
+
+def concurrent_changes(spark: SparkSession, tables_dir: str, run_id: str = "") -> DataFrame:
+    """The ledger after four jobs changed it at the same time, all from the stored one:
+    edits, deletions, new income and new expenses. ``source`` and ``source_id`` name the
+    stored entry or the submission behind each row.
+
+    Whoever publishes later works its change out again on what the others published, so
+    the result does not depend on who is first."""
     t = Tables(spark, tables_dir)
-    root = source_output_root(spark, tables_dir)
-    store = SnapshotStore(spark, f"{root}/after_changes/{run_id or new_run_id()}")
-    stored = t.entries
-    steps = {
-        "edits": lambda ledger: changes.apply_edits(ledger, _edits(t), t.edits),
-        "deletions": lambda ledger: changes.delete_keys(ledger, t.delete_keys),
-        "additions": lambda ledger: changes.append_entries(ledger, _accepted(t)[1]),
+    history = t.history(f"concurrent/{run_id or new_run_id()}")
+    reviewed = _review(t)
+    sides = t.new_entries.select("seq", "direction")
+    income, expenses = (reviewed.join(sides.where(F.col("direction") == side), "seq", "left_semi")
+                        for side in changes.DIRECTIONS)
+    writers: dict[str, Callable[[Version], Change]] = {
+        "edits": lambda base: edit(t, history, base),
+        "deletions": lambda base: delete(t.delete_keys, history, base),
+        "income": lambda base: add(income, history, base),
+        "expenses": lambda base: add(expenses, history, base),
     }
-    ledger = stored
-    for name, change in steps.items():
-        if store.of_run(name) is None:
-            store.publish(change(ledger), LEDGER_ORDER, name)
-        ledger = spark.read.schema(stored.schema).parquet(store.of_run(name)[1])
-    return reports.months_and_balances(ledger, t.categories)
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for done in [pool.submit(history.publish, change, run) for run, change in writers.items()]:
+            done.result()
+    rows = history.read(history.newest(), T.StructType([*ENTRIES.fields, T.StructField("seq", T.LongType())]))
+    return rows.select(F.when(F.col("seq").isNull(), "ledger").otherwise("new").alias("source"),
+                       F.coalesce("seq", "id").alias("source_id"), *ENTRY_COLUMNS)

@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import imports
-from ledgerlake.operators.common import max_id
 from ledgerlake.session import source_output_root
-from ledgerlake.sources.snapshots import LEDGER_ORDER, SnapshotStore, publish_table
-from ledgerlake.sources.tables import ENTRIES, Tables
+from ledgerlake.sources.snapshots import publish_table
+from ledgerlake.sources.tables import Tables
+from ledgerlake.sources.versions import Change, Version
 
 # Creation time stamped on imported rows by the standard import run.
 COMMIT_TIME = dt.datetime(2026, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -97,11 +97,13 @@ def import_commit(spark: SparkSession, tables_dir: str, commit: bool = False,
     before leaves it unchanged. A restart under the same ``run_id`` after that
     step appends nothing more; without a ``run_id`` every commit is a new one."""
     t = Tables(spark, tables_dir)
-    root = source_output_root(spark, tables_dir)
-    base = SnapshotStore(spark, f"{root}/ledger").read_latest(ENTRIES, before_run=run_id or None)
-    base = t.read("entries") if base is None else base
-    rows = imports.ledger_rows(_classified(t), max_id(base), commit_time)
-    if commit:
-        publish_table(spark, root, "import_rejects", imports.rejects(_classified(t)))
-        publish_table(spark, root, "ledger", base.unionByName(rows), LEDGER_ORDER, run_id or None)
-    return rows
+    history = t.history()
+
+    def rows_on(base: Version) -> DataFrame:
+        return imports.ledger_rows(_classified(t), history.top_id(base), commit_time)
+
+    if not commit:
+        return rows_on(history.before_run(run_id or None))
+    publish_table(spark, source_output_root(spark, tables_dir), "import_rejects", imports.rejects(_classified(t)))
+    version = history.publish(lambda base: Change(rows_on(base), new_ids=True), run_id or None)
+    return rows_on(history.version(version.parent))

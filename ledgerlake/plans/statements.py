@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import changes, statements
+from ledgerlake.operators import statements
 from ledgerlake.session import ensure_checkpoint_dir, source_output_root
 from ledgerlake.plans.reporting import REPORT_MONTH
-from ledgerlake.sources.snapshots import publish_ledger, publish_table
+from ledgerlake.plans.changes import delete
+from ledgerlake.sources.snapshots import publish_table
 from ledgerlake.sources.tables import Tables
 
 
@@ -68,12 +69,11 @@ def select_statement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delete_selected_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries picked by delete requests; the ledger without them is
-    published as the next snapshot."""
+    published as the next version."""
     t = Tables(spark, tables_dir)
     resolved, served = _served(t, ("delete",))
-    picked = statements.picked_rows(resolved, served).select("user_id", "id", "item").distinct()
-    listed = t.statement_requests.select(F.explode("positions"))
-    publish_ledger(spark, tables_dir, changes.delete_keys(t.entries, picked, listed))
+    picked = statements.picked_rows(resolved, served).select("user_id", "id", "item").distinct().checkpoint()
+    t.change_ledger(lambda history, base: delete(picked, history, base))
     return picked
 
 

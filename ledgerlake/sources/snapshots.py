@@ -1,6 +1,6 @@
-"""Versioned ledger snapshots on any Hadoop-compatible storage.
+"""Versioned snapshots of side tables on any Hadoop-compatible storage.
 
-A change never rewrites the table being read. Each publish writes a new
+A table being read is never written over. Each publish writes a new
 folder ``v=<version>-<run>``; Spark's job commit writes ``_SUCCESS`` only
 after every file is in place, and readers take the newest folder that has
 it. A stopped run leaves a folder without the marker, which readers skip,
@@ -9,19 +9,15 @@ so a rerun publishes the same snapshot once.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.session import current_run, ledger_name, new_run_id, source_output_root
+from ledgerlake.session import new_run_id
 
 _FOLDER = re.compile(r"^v=(\d{8})-([0-9a-f]+)$")
 
 
-LEDGER_ORDER = ["user_id", "entry_date", "id"]
-
-
 class SnapshotStore:
     """Snapshots of one table under ``root``."""
 
@@ -53,54 +49,24 @@ class SnapshotStore:
         done = self.committed()
         return done[-1][1] if done else None
 
-    def of_run(self, run_id: str | None) -> tuple[int, str] | None:
-        """(version, path) that the named run has published, if it has."""
-        if run_id is None:
+    def read_latest(self, schema=None) -> DataFrame | None:
+        """The newest snapshot."""
+        path = self.latest_path()
+        if path is None:
             return None
-        return next(((v, p) for v, p in self.committed() if p.endswith(f"-{_run_tag(run_id)}")), None)
-
-    def read_latest(self, schema=None, before_run: str | None = None) -> DataFrame | None:
-        """The newest snapshot, or the one that the named run had started from
-        if it has published before."""
-        done, own = self.committed(), self.of_run(before_run)
-        paths = [p for v, p in done if own is None or v < own[0]]
-        if not paths:
-            return None
-        path = paths[-1]
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
-    def publish(self, df: DataFrame, sort_within: list[str] | None = None,
-                run_id: str | None = None) -> str:
-        """Write ``df`` as the next version and return its folder. A named run
-        that has published already writes nothing and gets its folder again.
-
-        Rows are clustered by ``sort_within`` inside each file so Parquet
-        statistics let later readers skip row groups."""
-        own, done = self.of_run(run_id), self.committed()
-        if own is not None:
-            return own[1]
-        version = done[-1][0] + 1 if done else 1
-        path = f"{self.root}/v={version:08d}-{_run_tag(run_id) if run_id else new_run_id()}"
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        out.write.mode("errorifexists").parquet(path)
+    def publish(self, df: DataFrame) -> str:
+        """Write ``df`` as the next version and return its folder."""
+        done = self.committed()
+        path = f"{self.root}/v={done[-1][0] + 1 if done else 1:08d}-{new_run_id()}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
 
-def _run_tag(run_id: str) -> str:
-    return hashlib.sha1(run_id.encode()).hexdigest()[:12]
-
-
-def publish_table(spark: SparkSession, root: str, name: str, df: DataFrame,
-                  sort_within: list[str] | None = None, run_id: str | None = None) -> DataFrame:
+def publish_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     """Publish ``df`` as the next snapshot of ``root/name`` and read it back
     (cutting the lineage)."""
-    path = SnapshotStore(spark, f"{root}/{name}").publish(df, sort_within, run_id)
+    path = SnapshotStore(spark, f"{root}/{name}").publish(df)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def publish_ledger(spark: SparkSession, tables_dir: str, ledger: DataFrame) -> DataFrame:
-    """Publish the next ledger: on top of the published one if the session
-    builds on it, else as a draft that leaves the shared history alone."""
-    return publish_table(spark, source_output_root(spark, tables_dir), ledger_name(spark), ledger,
-                         LEDGER_ORDER, current_run(spark))

@@ -6,11 +6,13 @@ or an empty result still has the declared columns and types.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlake.session import current_run, reads_newest, source_output_root
-from ledgerlake.sources.snapshots import SnapshotStore
+from ledgerlake.session import current_run, ledger_name, reads_newest, source_output_root
+from ledgerlake.sources.versions import Change, LedgerVersions, Version
 
 MONEY = T.DecimalType(12, 2)
 TOTAL = T.DecimalType(22, 2)  # the type Spark gives a sum of MONEY
@@ -140,12 +142,23 @@ class Tables:
         """The stored ledger, or the newest published one if the session asks
         for it (see :func:`ledgerlake.session.reads_newest`)."""
         if reads_newest(self.spark):
-            store = SnapshotStore(self.spark, f"{source_output_root(self.spark, self.tables_dir)}/ledger")
-            published = store.read_latest(ENTRIES, before_run=current_run(self.spark))
-            if published is not None:
-                return published
+            history = self.history()
+            return history.read(history.before_run(current_run(self.spark)))
         return self.read("entries")
 
+    def history(self, name: str = "ledger") -> LedgerVersions:
+        """Published versions of the ledger, by the name of their history."""
+        root = source_output_root(self.spark, self.tables_dir)
+        return LedgerVersions(self.spark, f"{root}/{name}", table_path(self.tables_dir, "entries"), ENTRIES)
+
+    def change_ledger(self, change: Callable[[LedgerVersions, Version], Change]) -> DataFrame:
+        """Publish a change and return the ledger after it: on top of the newest
+        version if the session builds on that, else as a draft on the stored ledger."""
+        history = self.history(ledger_name(self.spark))
+        on = None if reads_newest(self.spark) else history.start
+        version = history.publish(lambda base: change(history, base), current_run(self.spark), on)
+        return history.read(version)
+
     @property
     def categories(self) -> DataFrame:
         return self.read("categories")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.months import month_key
 from ledgerlake.operators import changes
-from ledgerlake.operators.common import bounded_broadcast
+from ledgerlake.operators.common import bounded_broadcast, max_id
 from ledgerlake.sources.tables import ENTRIES, NEW_ENTRIES, TOTAL
 from ledgerlake.streaming.sinks import BatchSink
 
@@ -124,7 +124,7 @@ def stream_submissions(spark: SparkSession, source_dir: str, entries: DataFrame,
     # One row per batch: the largest id given out so far, committed after
     # the batch's outcomes, so a batch reads only the marker before it.
     marks = BatchSink(spark, f"{out_dir.rstrip('/')}/_high_water")
-    start_id = changes.next_id_base(entries)
+    start_id = max_id(entries)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reviewed = changes.review_submissions(batch, categories, accounts)

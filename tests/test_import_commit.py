@@ -6,8 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import imports
-from ledgerlake.session import source_output_root
-from ledgerlake.sources.snapshots import SnapshotStore
+from ledgerlake.sources.tables import Tables
 from tests.compare import data_dir
 
 
@@ -17,16 +16,16 @@ def test_dry_run_then_two_commits(spark):
     previous = spark.conf.get("spark.ledgerlake.outputDir", None)
     spark.conf.set("spark.ledgerlake.outputDir", out)
     try:
-        store = SnapshotStore(spark, f"{source_output_root(spark, tables)}/ledger")
+        history = Tables(spark, tables).history()
         dry = imports.import_commit(spark, tables)
-        assert store.committed() == []
+        assert history.numbers() == []
         n_rows = dry.count()
         entries = spark.read.parquet(os.path.join(tables, "entries.parquet")).count()
         first = imports.import_commit(spark, tables, commit=True)
         assert sorted(r.id for r in first.collect()) == sorted(r.id for r in dry.collect())
-        assert store.read_latest().count() == entries + n_rows
+        assert history.read(history.newest()).count() == entries + n_rows
         second = imports.import_commit(spark, tables, commit=True)
-        latest = store.read_latest()
+        latest = history.read(history.newest())
         assert latest.count() == entries + 2 * n_rows
         assert latest.select("id").distinct().count() == latest.count()
         assert second.agg(F.min("id")).first()[0] > first.agg(F.max("id")).first()[0]

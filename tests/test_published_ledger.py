@@ -6,10 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import changes, imports, reporting
-from ledgerlake.session import source_output_root
-from ledgerlake.sources import snapshots
-from ledgerlake.sources.snapshots import SnapshotStore
 from ledgerlake.sources.tables import Tables
+from ledgerlake.sources.versions import LedgerVersions
 from tests.compare import data_dir
 
 
@@ -50,7 +48,7 @@ def test_reports_show_append_edit_and_delete_in_turn(spark, settings):
 def test_drafts_leave_the_shared_ledger_alone(spark, settings):
     tables = data_dir("sf0.001")
     changes.entries_delete(spark, tables)
-    assert SnapshotStore(spark, f"{source_output_root(spark, tables)}/ledger").committed() == []
+    assert Tables(spark, tables).history().numbers() == []
 
 
 def test_named_run_is_applied_once(spark, settings):
@@ -59,30 +57,28 @@ def test_named_run_is_applied_once(spark, settings):
     settings("spark.ledgerlake.runId", "monday")
     first = _ids(changes.entries_append(spark, tables))
     assert _ids(changes.entries_append(spark, tables)) == first
-    assert len(SnapshotStore(spark, f"{source_output_root(spark, tables)}/ledger").committed()) == 1
+    assert Tables(spark, tables).history().numbers() == [1]
 
 
-@pytest.mark.parametrize("stop_at", ["import_rejects", "ledger", None])
+@pytest.mark.parametrize("stop_at", ["rejects", "version", None])
 def test_import_stopped_around_each_write(spark, settings, monkeypatch, stop_at):
     tables = data_dir("sf0.001")
     dry = _ids(imports.import_commit(spark, tables))
-    publish = snapshots.publish_table
-
-    def stopping(session, root, name, *rest):
-        if name == stop_at:
+    if stop_at:
+        def stop(*_):
             raise RuntimeError("stopped")
-        return publish(session, root, name, *rest)
 
-    monkeypatch.setattr(imports, "publish_table", stopping)
-    if stop_at:
+        # Before the rejects, or between the new rows and the version that names them.
+        monkeypatch.setattr(*((imports, "publish_table") if stop_at == "rejects" else (LedgerVersions, "_claim")), stop)
         with pytest.raises(RuntimeError):
             imports.import_commit(spark, tables, commit=True, run_id="june")
     else:
         imports.import_commit(spark, tables, commit=True, run_id="june")
-    monkeypatch.setattr(imports, "publish_table", publish)
+    monkeypatch.undo()
     again = imports.import_commit(spark, tables, commit=True, run_id="june")
     ledger = Tables(spark, tables).read("entries")
-    newest = SnapshotStore(spark, f"{source_output_root(spark, tables)}/ledger").read_latest()
+    history = Tables(spark, tables).history()
+    newest = history.read(history.newest())
     assert _ids(again) == dry
     assert newest.count() == ledger.count() + len(dry) and dry <= _ids(newest)
 

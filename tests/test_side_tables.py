@@ -5,9 +5,15 @@ import tempfile
 from ledgerlake.plans import reporting
 from ledgerlake.session import source_output_root
 from ledgerlake.sources.snapshots import SnapshotStore
+from ledgerlake.sources.tables import Tables
 from tests.compare import data_dir
 
 
+def _draft(spark, tables):
+    history = Tables(spark, tables).history("ledger_draft")
+    return history.read(history.newest())
+
+
 def test_month_report_side_tables(spark):
     tables = data_dir("sf0.01")
     previous = spark.conf.get("spark.ledgerlake.outputDir", None)
@@ -41,7 +47,7 @@ def test_change_batch_rejects_are_published(spark):
         ledger = change_jobs.apply_change_batch(spark, tables)
         root = source_output_root(spark, tables)
         rejects = SnapshotStore(spark, f"{root}/change_rejects").read_latest()
-        published = SnapshotStore(spark, f"{root}/ledger_draft").read_latest()
+        published = _draft(spark, tables)
         edits = change_jobs.apply_entry_edits(spark, tables).where(F.col("status") == "rejected")
         subs = change_jobs.submit_new_entries(spark, tables).where(F.col("status") == "rejected")
         assert rejects.where(F.col("reason").isNull()).count() == 0
@@ -95,7 +101,7 @@ def test_selected_deletions_leave_the_published_ledger(spark):
     try:
         picked = statement_jobs.delete_selected_entries(spark, tables)
         root = source_output_root(spark, tables)
-        ledger = SnapshotStore(spark, f"{root}/ledger_draft").read_latest()
+        ledger = _draft(spark, tables)
         stored = Tables(spark, tables).entries
         assert picked.count() > 0
         assert ledger.count() == stored.count() - picked.count()

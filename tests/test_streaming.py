@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.common import max_id
 from ledgerlake.sources.tables import ENTRIES
 from ledgerlake.streaming import ledger_streams
 from tests.golden import frames
@@ -67,7 +68,7 @@ def test_submission_stream_restart_matches_batch(spark):
                                                  out, state)
     reviewed = changes.review_submissions(t.new_entries, t.categories, t.accounts)
     batch = changes.submission_outcomes(reviewed, changes.accept_submissions(
-        reviewed, changes.next_id_base(t.entries)))
+        reviewed, max_id(t.entries)))
     assert streamed.count() == batch.count() == t.new_entries.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
     ledger = ledger_streams.streamed_ledger(spark, t.entries, out)
