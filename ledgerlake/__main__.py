@@ -26,7 +26,8 @@ def jobs() -> dict:
     for module in JOB_MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
+            if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
+                    and "tables_dir" in inspect.signature(fn).parameters):
                 found[name] = fn
     return found
 

@@ -29,7 +29,7 @@ def bounded_broadcast(df: DataFrame, probe: DataFrame | None = None) -> DataFram
 
 # Ordered prefixes: a key with more rows than HEAVY_KEY_ROWS is cut into
 # (day, id // PREFIX_BLOCK_ROWS) buckets, so no window partition holds more
-# than PREFIX_BLOCK_ROWS of its rows; other keys use one bucket per month.
+# than PREFIX_BLOCK_ROWS of its rows.
 HEAVY_KEY_ROWS = 1_000_000
 PREFIX_BLOCK_ROWS = 65_536
 
@@ -37,7 +37,6 @@ PREFIX_BLOCK_ROWS = 65_536
 def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
                    running: str | None = None, position: str | None = None,
                    date_col: str = "entry_date", id_col: str = "id",
-                   where: Column | None = None, count_where_only: bool = False,
                    heavy_rows: int = HEAVY_KEY_ROWS,
                    block_rows: int = PREFIX_BLOCK_ROWS) -> DataFrame:
     """Per ``keys``, in ``(date_col, id_col)`` order: the 1-based ``position``
@@ -53,47 +52,30 @@ def ordered_prefix(df: DataFrame, keys: list[str], *, value: str | None = None,
     bucket totals (an aggregation combined map-side) are prefix-summed over
     the key's days, then over the blocks of each day, and added back by a join. When no key is heavy,
     adaptive execution drops that branch at run time.
-
-    ``where`` keeps only rows meeting it (whole calendar months of each
-    key, such as one statement month) while running sums still count every
-    row of ``df``; with ``count_where_only`` positions count kept rows only.
-    Then every key is bucketed (ordinary keys by month), so that only the
-    kept rows are sorted.
     """
     heavy = F.broadcast(
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > heavy_rows).select(*keys, F.lit(True).alias("_heavy")))
     block = F.expr(f"`{id_col}` div {int(block_rows)}").cast("long")
-    measures = dict(value=value, running=running, position=position, date_col=date_col,
-                    id_col=id_col)
-    if where is None:
-        order = Window.partitionBy(*keys).orderBy(date_col, id_col)
-        light = df.join(heavy, keys, "left_anti")
-        if position:
-            light = light.withColumn(position, F.row_number().over(order))
-        if running:
-            light = light.withColumn(running, F.sum(value).over(
-                order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(TOTAL))
-        hot = df.join(heavy, keys, "left_semi")
-        hot = hot.select(*hot.columns, F.col(date_col).alias("_bd"), block.alias("_bb"))
-        return light.unionByName(_bucketed(hot, keys, **measures))
-    is_heavy = F.coalesce(F.col("_heavy"), F.lit(False))
-    b = df.join(heavy, keys, "left").select(
-        *df.columns,
-        F.when(is_heavy, F.col(date_col)).otherwise(F.trunc(date_col, "month")).alias("_bd"),
-        F.when(is_heavy, block).otherwise(F.lit(0).cast("long")).alias("_bb"))
-    return _bucketed(b, keys, where=where, count_where_only=count_where_only, **measures)
-
-
-def _bucketed(b: DataFrame, keys: list[str], *, value, running, position, date_col, id_col,
-              where: Column | None = None, count_where_only: bool = False) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy(date_col, id_col)
+    light = df.join(heavy, keys, "left_anti")
+    if position:
+        light = light.withColumn(position, F.row_number().over(order))
+    if running:
+        light = light.withColumn(running, F.sum(value).over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(TOTAL))
+    hot = df.join(heavy, keys, "left_semi")
+    hot = hot.select(*hot.columns, F.col(date_col).alias("_bd"), block.alias("_bb"))
+    return light.unionByName(_bucketed(hot, keys, value=value, running=running, position=position,
+                                       date_col=date_col, id_col=id_col))
+
+
+def _bucketed(b: DataFrame, keys: list[str], *, value, running, position, date_col, id_col) -> DataFrame:
     """Two-level prefix over rows carrying bucket columns ``_bd``, ``_bb``."""
-    kept = where if where is not None else F.lit(True)
     bucket_keys = [*keys, "_bd", "_bb"]
     aggs, totals = [], []
     if position:
-        counted = F.when(kept, F.lit(1)) if count_where_only else F.lit(1)
-        aggs.append(F.count(counted).alias("_b_rows"))
+        aggs.append(F.count(F.lit(1)).alias("_b_rows"))
         totals.append("_b_rows")
     if running:
         aggs.append(F.sum(value).alias("_b_sum"))
@@ -112,7 +94,7 @@ def _bucketed(b: DataFrame, keys: list[str], *, value, running, position, date_c
             (F.col(c) + F.col(c + "_day")).alias(c + "_before") for c in totals])
     in_bucket = Window.partitionBy(*bucket_keys).orderBy(date_col, id_col)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = b if where is None else b.where(kept)
+    x = b
     if position:
         x = x.withColumn("_pos_in_b", F.row_number().over(in_bucket))
     if running:
@@ -126,6 +108,29 @@ def _bucketed(b: DataFrame, keys: list[str], *, value, running, position, date_c
     return out.drop(*[c for c in helpers if c in out.columns])
 
 
+def balances_in_months(entries: DataFrame, wanted: Column, earlier: Column) -> DataFrame:
+    """The ``wanted`` entries, whole months of accounts, with the ``running_balance``
+    over the whole history and the 1-based ``position`` among an account's wanted ones,
+    both in (entry_date, id) order.
+
+    Only the wanted months are sorted, each day of an account on its own. The rest is
+    summed: each sum counts from its date ``earlier`` on, which is null or a day of the
+    same month."""
+    kept = F.coalesce(wanted, F.lit(False))
+    days = entries.groupBy("user_id", F.when(kept, F.col("entry_date")).otherwise(earlier).alias("_day")).agg(
+        F.sum("amount").alias("_sum"), F.count(F.when(kept, 1)).alias("_rows"))
+    before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = days.select(F.col("user_id").alias("_user"), "_day", "_rows", *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_sum", "_rows")]).where("_rows > 0")
+    day = Window.partitionBy("user_id", "entry_date").orderBy("id")
+    rows = entries.where(wanted).withColumns({
+        "_sum": F.sum("amount").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_at": F.row_number().over(day)})
+    return (rows.join(openings, (F.col("user_id") == F.col("_user")) & (F.col("entry_date") == F.col("_day")))
+            .select(*entries.columns, (F.col("_sum_before") + F.col("_sum")).cast(TOTAL).alias("running_balance"),
+                    (F.col("_rows_before") + F.col("_at")).cast("int").alias("position")))
+
+
 def max_id(entries: DataFrame) -> int:
     """Largest ledger id, 0 for an empty ledger (one scalar to the driver)."""
     top = entries.agg(F.max("id").alias("h")).first()["h"]

@@ -8,10 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.months import in_month, month_key, month_label, prev_month_key
+from ledgerlake.functions.months import month_key, month_label, parse_month, prev_month_key
 from ledgerlake.functions.money import DEFAULT_PROFILE
 from ledgerlake.functions.text import item_matches
-from ledgerlake.operators.common import bounded_broadcast, ordered_prefix
+from ledgerlake.operators.common import balances_in_months, bounded_broadcast, ordered_prefix
 from ledgerlake.sources.tables import ENTRY_COLUMNS
 
 
@@ -35,32 +35,30 @@ def enrich(entries: DataFrame, categories: DataFrame) -> DataFrame:
     return entries.join(cats, entries["category_id"] == cats["_cat_id"], "left").drop("_cat_id")
 
 
-def with_running_balance(entries: DataFrame, name: str = "running_balance",
-                         months: DataFrame | None = None,
-                         months_probe: DataFrame | None = None,
-                         where=None) -> DataFrame:
+def with_running_balance(entries: DataFrame) -> DataFrame:
     """Cumulative amount per account in ``(entry_date, id)`` order, exact
-    ``decimal(22,2)``. Null owners are dropped first.
-
-    With ``months`` (``user_id``, ``month`` pairs), only entries of those
-    account-months are returned; their balances still count the whole
-    history, but only their rows are sorted. ``months_probe`` bounds the
-    size of ``months`` for the broadcast check. With ``where`` (a predicate
-    selecting whole months), only rows meeting it are returned, again with
-    whole-history balances."""
+    ``decimal(22,2)``. Null owners are dropped first."""
+    return ordered_prefix(owned(entries), ["user_id"], value="amount", running="running_balance")
+
+
+def month_balances(entries: DataFrame, month: str) -> DataFrame:
+    """One month of every account with whole-history balances and positions. Earlier
+    entries are only summed, later ones not read."""
+    start, end = parse_month(month)
+    return balances_in_months(owned(entries).where(F.col("entry_date") < F.lit(end)),
+                              F.col("entry_date") >= F.lit(start), F.lit(None).cast("date"))
+
+
+def balances_of_months(entries: DataFrame, months: DataFrame, months_probe: DataFrame | None = None) -> DataFrame:
+    """The entries of the (``user_id``, ``month``) pairs of ``months`` with balances over
+    the whole history. ``months_probe`` bounds the size of ``months`` for the broadcast
+    check."""
     rows = owned(entries)
-    if months is not None:
-        wanted = bounded_broadcast(
-            months.select(F.col("user_id").alias("_wu"), F.col("month").alias("_wm")).distinct()
-            .withColumn("_wanted", F.lit(True)), probe=months_probe)
-        rows = (rows.withColumn("_month", month_key("entry_date"))
-                .join(wanted, (F.col("user_id") == F.col("_wu"))
-                      & (F.col("_month") == F.col("_wm")), "left")
-                .select(*rows.columns, "_wanted"))
-        out = ordered_prefix(rows, ["user_id"], value="amount", running=name,
-                             where=F.col("_wanted"))
-        return out.drop("_wanted")
-    return ordered_prefix(rows, ["user_id"], value="amount", running=name, where=where)
+    wanted = bounded_broadcast(months.select(F.col("user_id").alias("_wu"), F.col("month").alias("_wm")).distinct(),
+                               probe=months_probe)
+    marked = rows.join(wanted, (F.col("user_id") == F.col("_wu")) & (month_key("entry_date") == F.col("_wm")), "left")
+    return balances_in_months(marked.select(*rows.columns, F.col("_wm").isNotNull().alias("_wanted")),
+                              F.col("_wanted"), F.trunc("entry_date", "month")).drop("_wanted")
 
 
 def month_buckets(entries: DataFrame) -> DataFrame:
@@ -84,12 +82,6 @@ def filter_date_range(entries: DataFrame, start: dt.date | None, end: dt.date |
     return with_running_balance(rows)
 
 
-def filter_month(entries: DataFrame, month: str) -> DataFrame:
-    """One calendar month, with the balance earned over the whole history:
-    the balance is computed first and the month is kept afterwards."""
-    return with_running_balance(entries, where=in_month("entry_date", month))
-
-
 def filter_entry_type(enriched: DataFrame, type_filter: str) -> DataFrame:
     """``Income`` / ``Expense`` by the category flag, never by the sign;
     ``All`` keeps every row, unknown categories included."""

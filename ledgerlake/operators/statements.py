@@ -4,16 +4,17 @@ picked on a statement for editing or deletion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_digits_sql, money_text
-from ledgerlake.functions.months import in_month, month_key, month_start_of_key
+from ledgerlake.functions.months import month_key, month_start_of_key
 from ledgerlake.functions.text import item_matches, pattern_is_valid
 from ledgerlake.operators.changes import EDIT_DRAFTS_SQL, drafts
-from ledgerlake.operators.common import bounded_broadcast, ordered_prefix
+from ledgerlake.operators.common import HEAVY_KEY_ROWS, bounded_broadcast, ordered_prefix
 from ledgerlake.session import ensure_checkpoint_dir
-from ledgerlake.operators.ledger import enrich, owned, with_profiles, with_running_balance
+from ledgerlake.operators.ledger import (balances_of_months, enrich, month_balances, owned, with_profiles,
+                                         with_running_balance)
 from ledgerlake.sources.tables import TOTAL
 
 
@@ -28,26 +29,22 @@ def monthly_statement(entries: DataFrame, categories: DataFrame, accounts: DataF
                       month: str) -> DataFrame:
     """Every account's statement of ``month`` as display text, unfiltered.
 
-    Balances are computed over the whole history first; positions count
-    only the month's rows, 0-based in (entry_date, id) order."""
-    rows = ordered_prefix(owned(entries), ["user_id"], value="amount", running="running_balance",
-                          position="_pos", where=in_month("entry_date", month),
-                          count_where_only=True)
-    rows = with_profiles(enrich(rows, categories), accounts)
+    Balances count the whole history; positions only the month's rows, 0-based in
+    (entry_date, id) order."""
+    rows = with_profiles(enrich(month_balances(entries, month), categories), accounts)
     return rows.select(
-        "user_id", (F.col("_pos") - 1).alias("position"), "id",
+        "user_id", (F.col("position") - 1).alias("position"), "id",
         F.date_format("entry_date", "yyyy-MM-dd").alias("date_text"), "item", "category_name",
         "payment_method", money_text("amount").alias("amount_text"),
         money_text("running_balance").alias("balance_text"))
 
 
 def statement_ledger(entries: DataFrame, categories: DataFrame, accounts: DataFrame,
-                     months: DataFrame | None = None,
-                     months_probe: DataFrame | None = None) -> DataFrame:
-    """Owned entries with running balance, category, month key, and the
-    payment method blanked for accounts that do not track it; limited to
-    the (user_id, month) pairs of ``months`` when given."""
-    rows = with_running_balance(entries, months=months, months_probe=months_probe)
+                     months: DataFrame, months_probe: DataFrame | None = None) -> DataFrame:
+    """The entries of the (user_id, month) pairs of ``months`` with running balance,
+    category, month key, and the payment method blanked for accounts that do not
+    track it."""
+    rows = balances_of_months(entries, months, months_probe)
     return _described(rows, categories, accounts).select(
         "user_id", "id", "entry_date", "item", "category_name", "is_income", "payment_method",
         "tracks_payment", "amount", "running_balance", "month")
@@ -123,7 +120,11 @@ def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
     if materialise:
         ensure_checkpoint_dir(kept.sparkSession)
         kept = kept.checkpoint()
-    kept = ordered_prefix(kept, ["request_id"], position="_pos")
+    if materialise and kept.count() <= HEAVY_KEY_ROWS:  # then no request has more
+        order = Window.partitionBy("request_id").orderBy("entry_date", "id")
+        kept = kept.withColumn("_pos", F.row_number().over(order))
+    else:
+        kept = ordered_prefix(kept, ["request_id"], position="_pos")
     return kept.select(
         "request_id", (F.col("_pos") - 1).alias("position"), "id", "user_id", "entry_date",
         "item", "category_name", "payment_method", "amount", "running_balance")

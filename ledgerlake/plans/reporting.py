@@ -197,7 +197,7 @@ def filter_date_range(spark: SparkSession, tables_dir: str, start: dt.date = RAN
 
 def filter_month(spark: SparkSession, tables_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     """One month of every ledger, keeping balances earned over the whole history."""
-    return ledger.filter_month(Tables(spark, tables_dir).entries, month).select(
+    return ledger.month_balances(Tables(spark, tables_dir).entries, month).select(
         "id", "user_id", "entry_date", "amount", "running_balance")
 
 

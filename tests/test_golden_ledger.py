@@ -89,7 +89,7 @@ def test_share_rounds_half_to_even(spark):
 def test_date_range_restarts_balance_but_month_keeps_history(g):
     ranged = by(ledger.filter_date_range(g["entries"], dt.date(2024, 1, 1), None).collect(), "id")
     assert ranged[3]["running_balance"] == D("1125")
-    month = by(ledger.filter_month(g["entries"], "2024-01").collect(), "id")
+    month = by(ledger.month_balances(g["entries"], "2024-01").collect(), "id")
     assert month[3]["running_balance"] == D("925") and 2 not in month
 
 

@@ -25,6 +25,7 @@ def test_no_python_and_no_single_partition(spark, job):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     df = reporting.filter_month(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "entries" in line]

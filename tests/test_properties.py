@@ -96,20 +96,19 @@ def test_prefix_blocks_match_one_window(spark, t, heavy_rows, block_rows):
     assert got.count() == brute.count() and got.exceptAll(brute).count() == 0
 
 
-@pytest.mark.parametrize("heavy_rows", [0, 40, 10 ** 9])
-def test_prefix_on_month_subset_keeps_history(spark, t, heavy_rows):
+def test_month_balances_keep_history(spark, t):
     from pyspark.sql import Window
 
-    from ledgerlake.functions.months import in_month
-    from ledgerlake.operators.common import ordered_prefix
+    from ledgerlake.functions.months import month_key
     rows = ledger.owned(t.entries)
-    march = in_month("entry_date", "2025-03")
     order = Window.partitionBy("user_id").orderBy("entry_date", "id")
-    full = (rows.withColumn("rb", F.sum("amount").over(
-                order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(22,2)"))
-            .where(march)
-            .withColumn("pos", F.row_number().over(order).cast("int")).select("id", "rb", "pos"))
-    part = ordered_prefix(rows, ["user_id"], value="amount", running="rb", position="pos",
-                          heavy_rows=heavy_rows, block_rows=5, where=march,
-                          count_where_only=True).select("id", "rb", "pos")
-    assert part.count() == full.count() > 0 and part.exceptAll(full).count() == 0
+    full = rows.withColumn("running_balance", F.sum("amount").over(
+        order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(22,2)"))
+    march = full.where(month_key("entry_date") == "2025-03").withColumn(
+        "position", F.row_number().over(order)).select("id", "running_balance", "position")
+    found = ledger.month_balances(t.entries, "2025-03").select(march.columns)
+    assert found.count() == march.count() > 0 and found.exceptAll(march).count() == 0
+    asked = rows.where("pmod(hash(id), 40) = 0").select("user_id", month_key("entry_date").alias("month"))
+    some = full.withColumn("month", month_key("entry_date")).join(asked.distinct(), ["user_id", "month"], "left_semi")
+    found = ledger.balances_of_months(t.entries, asked).select("id", "running_balance")
+    assert found.count() == some.count() > 0 and found.exceptAll(some.select(found.columns)).count() == 0

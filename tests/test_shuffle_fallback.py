@@ -7,6 +7,7 @@ from ledgerlake.operators import changes, common, ledger, reports, statements
 from ledgerlake.plans import changes as change_jobs
 from ledgerlake.plans import reporting
 from ledgerlake.plans import statements as statement_jobs
+from ledgerlake.sources import versions
 from tests.compare import assert_same, data_dir
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_same_rows_without_broadcasts(spark, monkeypatch, job, sql):
     monkeypatch.setattr(common, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(versions, "BROADCAST_PLACES", -1)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
