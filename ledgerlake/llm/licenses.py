@@ -4,15 +4,14 @@ A text is aligned with a template as the patience diff does it: words that occur
 once in both are anchors, the longest run of anchors in the same order is kept,
 and the gaps between them are aligned in the same way, where more words have
 become unique. So small changes, such as another year or a missing comma, cost
-only the words they touch.
+only the words they touch. The name and the version of a license are different: all of
+their words must be there, with none in between, as one word makes another license.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterable
-from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +27,27 @@ MIN_COVERAGE = 0.8
 NOTICES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "mit": "Released under the MIT License.",
+    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "lgpl-2.1": "This library is licensed under the GNU Lesser General Public License, version 2.1.",
     "lgpl-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
     "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "mpl-1.1": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "bsd-3-clause": "Use of this source code is governed by a BSD-style license.",
-    "cc-by-4.0": "Licensed under CC BY 4.0.",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
     "cc0-1.0": "To the extent possible under law, the author has waived all copyright to this work.",
     "all-rights-reserved": "All rights reserved.",
-}
+} | {f"cc-{terms.lower()}-{version}": f"Licensed under CC {terms} {version}." for version in ("2.0", "2.5", "3.0", "4.0")
+     for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")}
+# Names and versions, which must stand in a text as they do in a template.
+NAMES = [
+    *("Apache", "MIT", "Mozilla Public", "BSD"),
+    *(f"GNU {kind}General Public" for kind in ("", "Lesser ", "Library ", "Affero ")),
+    *(f"{word} {version}" for word in ("version", "v.") for version in ("1", "1.1", "2", "2.0", "2.1", "3")),
+    *(f"CC {terms} {version}" for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+      for version in ("2.0", "2.5", "3.0", "4.0")),
+    *(f"Creative Commons {terms} 4.0" for terms in ("Attribution", "Attribution-ShareAlike", "Attribution-NonCommercial")),
+]
 # All templates of each license.
 TEMPLATES = {name: [*([NOTICES[name]] if name in NOTICES else []), *LICENSE_TEXTS.get(name, [])]
              for name in NOTICES | LICENSE_TEXTS}
@@ -82,27 +91,44 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def _words(text: str) -> list[bytes]:
+    return text.encode().translate(FOLD).split()
+
+
+def _names_in(template: list[bytes]) -> list[range]:
+    """Where names and versions stand in a template."""
+    names = [_words(name) for name in NAMES]
+    return [range(at, at + len(name)) for name in names for at in range(len(template)) if template[at:at + len(name)] == name]
+
+
 class NoticeFinder:
     """Templates and the words by which a text is searched for them."""
 
     def __init__(self, notices: dict[str, str | list[str]], min_coverage: float) -> None:
-        self.templates = [(name, text.encode().translate(FOLD).split()) for name, texts in notices.items()
+        self.templates = [(name, _words(text)) for name, texts in notices.items()
                           for text in ([texts] if isinstance(texts, str) else texts)]
         self.counts = [Counter(words) for _, words in self.templates]
+        self.names = [_names_in(words) for _, words in self.templates]
         self.min_coverage = min_coverage
         self.owners: dict[bytes, list[int]] = defaultdict(list)
         for k, counts in enumerate(self.counts):
             for word in counts:
                 self.owners[word].append(k)
 
-    def _windows(self, words: list[bytes], places: Iterable[int], k: int) -> list[tuple[int, int, int]]:
+    def _is_named(self, pairs: list[tuple[int, int]], k: int) -> bool:
+        """Whether every name in template ``k`` stands in the text without a gap."""
+        at = {there: here for here, there in pairs}
+        return all(at.get(place, -1) == at.get(name[0], -2) + n for name in self.names[k] for n, place in enumerate(name))
+
+    def _windows(self, words: list[bytes], places: list[int], first: int, k: int) -> list[tuple[int, int, int]]:
         """(words that can correspond at most, start, end) of the first stretch of
-        text with enough words of template ``k``, and of all that overlap it. A
-        notice with some words added is up to half longer than its template."""
+        text with enough words of template ``k``, from ``places[first]`` on, and of all
+        that overlap it. A notice with some words added is up to half longer than its template."""
         length, counts = len(self.templates[k][1]), self.counts[k]
         reach, need = length + length // 2 + 1, self.min_coverage * length
         held, seen, most, found = deque(), Counter(), 0, []
-        for place in places:
+        for n in range(first, len(places)):
+            place = places[n]
             held.append(place)
             seen[words[place]] += 1
             most += seen[words[place]] <= counts[words[place]]
@@ -121,7 +147,7 @@ class NoticeFinder:
         are those of its words, in rising order."""
         name, template = self.templates[k]
         found, first = [], 0
-        while windows := self._windows(words, islice(places, first, None), k):
+        while windows := self._windows(words, places, first, k):
             # Copies that begin after the first window are left for the next turn.
             matched, start, end = 0, 0, windows[0][2]
             for most, a, b in sorted(windows, key=lambda w: (-w[0], w[2])):
@@ -129,7 +155,7 @@ class NoticeFinder:
                     break
                 pairs = align(words[a:b], template)
                 enough = len(pairs) > matched and len(pairs) >= self.min_coverage * len(template)
-                if enough and a + pairs[0][0] < windows[0][2]:
+                if enough and self._is_named(pairs, k) and a + pairs[0][0] < windows[0][2]:
                     matched, start, end = len(pairs), a + pairs[0][0], a + pairs[-1][0] + 1
             if matched:
                 # A lesser copy may stand right before the best one.

@@ -71,8 +71,8 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 7,
     and its ``slot`` there (from 0, without gaps).
 
     The result depends on the rows and the seed only, not on their order or
-    their files. Rows that are equal in all columns are interchangeable and pass
-    through one block. With fewer rows than shards, some shards stay empty.
+    their files. Rows that are equal in all columns are numbered first, so each takes
+    a way of its own. With fewer rows than shards, some shards stay empty.
     """
     if blocks is None:
         blocks = piece_count(df, BLOCKS)
@@ -80,7 +80,9 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 7,
     def mix(salt: int) -> Column:
         return F.xxhash64("h", F.lit(salt))
 
-    rows = df.select(F.struct("*").alias("row"), row_hash(df, seed).alias("h")).select(
+    same = F.row_number().over(Window.partitionBy("same").orderBy("same"))
+    rows = df.select(F.struct("*").alias("row"), row_hash(df, seed).alias("same")).select(
+        "row", F.xxhash64("same", same).alias("h")).select(
         "row", "h", F.pmod(mix(1), F.lit(blocks)).cast("int").alias("block"))
     counts = [0] * blocks
     for block, n in rows.groupBy("block").count().collect():

@@ -1,9 +1,10 @@
 import random
 import re
+import time
 
 import numpy as np
 
-from ledgerlake.llm import secret_scan, token_counts, url_filters
+from ledgerlake.llm import licenses, secret_scan, token_counts, url_filters
 
 
 def _glob(glob, text):
@@ -85,3 +86,31 @@ def test_long_parts_are_reported(spark):
     rows = spark.createDataFrame([(1, f"{account} and {token} end")], "doc_id long, text string")
     spans = secret_scan.scan_secrets(rows).first().spans
     assert [(secret_scan.KINDS[s.kind][0], s.start, s.end) for s in spans] == [("identifier", 0, 40), ("secret", 45, 138)]
+
+
+def test_license_names_and_versions_are_exact():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, licenses.MIN_COVERAGE)
+    expected = {
+        "Licensed under CC BY-ND 4.0.": ["cc-by-nd-4.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa-4.0"],
+        "Licensed under CC BY 3.0.": ["cc-by-3.0"],
+        "Licensed under CC BY 9.0.": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["agpl-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": ["mpl-1.1"],
+        "This work is now licensed under a GNU General Public License, version 3.": ["gpl-3.0"],
+    }
+    assert {text: [n["license"] for n in finder.search(text.encode())] for text in expected} == expected
+
+
+def test_license_search_takes_linear_time():
+    finder = licenses.NoticeFinder(licenses.TEMPLATES, licenses.MIN_COVERAGE)
+
+    def seconds(notices):
+        text = b"Released under the MIT License. " * notices
+        start = time.process_time()
+        assert len(finder.search(text)) == notices
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(20_000) < 8 * seconds(5_000)

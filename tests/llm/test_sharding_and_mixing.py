@@ -17,6 +17,16 @@ def test_shards_are_exact_and_without_gaps(spark):
         assert sorted(r.slot for r in placed if r.shard == shard) == list(range(size))
 
 
+def test_copies_are_spread_as_by_chance(spark):
+    rows = spark.range(3000).select((F.col("id") % 1000).alias("id"))
+    placed = sharding.shuffle_into_shards(rows, 4, blocks=4).select("row.id", "shard", "slot").collect()
+    assert Counter(r.id for r in placed) == dict.fromkeys(range(1000), 3)
+    order = [r.id for r in sorted(placed, key=lambda r: (r.shard, r.slot))]
+    assert sum(a == b for a, b in zip(order, order[1:])) < 12  # 2 are expected
+    together = Counter(frozenset(Counter(r.shard for r in placed if r.id == k).values()) for k in range(300))
+    assert together[frozenset([3])] < 45  # 19 are expected
+
+
 def test_long_tables_get_more_pieces(spark, monkeypatch):
     monkeypatch.setattr(common, "PIECE_ROWS", 10)
     monkeypatch.setattr(sharding, "BLOCKS", 2)
