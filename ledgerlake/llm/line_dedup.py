@@ -12,7 +12,6 @@ few runs, and no run is shuffled again to be compared.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
