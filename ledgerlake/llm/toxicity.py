@@ -23,6 +23,7 @@ LABEL_LIMIT = 10_000
 TOXIC_SCORE = 0.3
 FACTORS = 4
 MIN_SURPRISE = 5.0  # standard deviations; with 100,000 words, chance exceeds it under once
+PROBE_SURPRISE = 4.0  # from here on a word is searched for partners, also if it changes the share little
 # Letters, digits and bytes of non-ASCII characters, with A-Z in lower case;
 # every other byte ends a word.
 FOLD = bytes(c | 0x20 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -57,43 +58,49 @@ def _telling_terms(at: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.nda
     """Which words to learn from, given the word and the text of each occurrence.
 
     First those whose texts are toxic at least twice or at most half as often as
-    the texts without them, by more than chance explains. Then those that change
-    the toxic share of the texts with one of the first, however common they are."""
+    the texts without them, by more than chance explains. Then pairs: each of these
+    words, and each whose texts are toxic a little more often than others, is held
+    against all words beside it. A word that changes the toxic share of its
+    texts tells something, and so does the word that it was found beside."""
     times, share = np.bincount(at), toxic.mean()
     hits = np.bincount(at, toxic[row])
     surprise = (hits - times * share) / np.sqrt(times * share * (1 - share))
     others = (toxic.sum() - hits + share) / (len(toxic) - times + 1)
     lift = (hits + share) / (times + 1) / others
-    alone = np.flatnonzero((np.abs(surprise) > MIN_SURPRISE) & ((lift > 2) | (lift < 0.5)))
-    telling = np.zeros(len(times), bool)
-    telling[alone] = True
+    telling = (np.abs(surprise) > MIN_SURPRISE) & ((lift > 2) | (lift < 0.5))
+    probes = np.flatnonzero((telling | (surprise > PROBE_SURPRISE)) & (hits > 0) & (hits < times))
     starts = np.searchsorted(row, np.arange(len(toxic) + 1))
     by_word = np.argsort(at, kind="stable")
     ends = np.cumsum(times)
     # Twice the log likelihood ratio that chance exceeds under once in all pairs.
-    least = 2 * np.log(2 * max(len(alone), 1) * len(times))
-    for word in alone:
-        texts = row[by_word[ends[word] - times[word]:ends[word]]]
-        share = toxic[texts].mean()
-        if 0 < share < 1:
-            beside = np.concatenate([at[starts[t]:starts[t + 1]] for t in texts])
-            known, place, n = np.unique(beside, return_inverse=True, return_counts=True)
-            bad = np.bincount(place, np.repeat(toxic[texts], starts[texts + 1] - starts[texts]))
-            good = n - bad
+    least = 2 * np.log(2 * max(len(probes), 1) * len(times))
+    for word in probes:
+        share = hits[word] / times[word]
+        # No partner can exceed the ratio of one that marks all the toxic texts, or all others.
+        if 2 * max(-hits[word] * np.log(share), (hits[word] - times[word]) * np.log(1 - share)) > least:
+            texts = row[by_word[ends[word] - times[word]:ends[word]]]
+            bad, good = (np.bincount(np.concatenate([at[starts[t]:starts[t + 1]] for t in texts[toxic[texts] == label]]),
+                                     minlength=len(times)) for label in (1, 0))
+            known = np.flatnonzero(bad + good)
+            bad, good = bad[known], good[known]
+            n = bad + good
             ratio = 2 * (bad * np.log(np.maximum(bad, 1) / (n * share))
                          + good * np.log(np.maximum(good, 1) / (n * (1 - share))))
-            telling[known[ratio > least]] = True
+            partners = known[ratio > least]
+            telling[partners] = True
+            telling[word] |= len(partners) > 0
     return telling
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, steps: int = 600, rate: float = 0.05,
-        ridge: float = 1e-6, pair_ridge: float = 1e-2, seed: int = 5) -> FactorizationMachine:
+        ridge: float = 1e-6, pair_ridge: float = 3e-4, seed: int = 5) -> FactorizationMachine:
     """Learn from texts given as their terms.
 
     Words that tell nothing about the label, alone or beside a telling word, are
     left out first, so they add no noise to long texts. Weights and factors are
     then fitted together with Adam steps over all rows. Factors are held back
-    more than weights, so pairs explain only what single words leave open. A text
+    more than weights, so pairs explain only what single words leave open; but little
+    enough that a pair in one of a thousand texts is still learned. A text
     without telling words gets the share of toxic labels. Texts with the same
     words count once.
     """

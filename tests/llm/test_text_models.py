@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from ledgerlake.llm import licenses, toxicity
 from tests.llm.texts import words
@@ -33,6 +34,21 @@ def test_common_partners_of_a_pair_are_learned():
         assert both > 0.5 > 0.3 > max(one, other)
 
 
+@pytest.mark.parametrize("often", [0.08, 0.1, 0.15, 0.2])
+def test_pairs_are_learned_beside_a_toxic_word(often):
+    """Made-up texts: one in ten is toxic through one word, all others only if two
+    words meet that look almost harmless alone."""
+    rng = random.Random(1)
+    texts, toxic = [], []
+    for _ in range(10_000):
+        first, second, insult = (rng.random() < share for share in (often, often, 0.1))
+        texts.append(toxicity.terms(" ".join([words(rng, 20), "alpha" * first, "beta" * second, "insult" * insult]).encode()))
+        toxic.append(float(insult or (first and second)))
+    model = toxicity.fit(texts, np.array(toxic))
+    assert model.score(b"alpha beta") > 0.5 and model.score(b"insult") > 0.5
+    assert model.score(b"alpha") < 0.3 and model.score(b"beta") < 0.3
+
+
 def test_held_out_accuracy_with_noise_words():
     rng = random.Random(7)
     texts = [(words(rng, rng.randrange(5, 200)) + (" Harmful!" if k % 10 == 0 else "")).encode() for k in range(2000)]
