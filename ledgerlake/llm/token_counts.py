@@ -15,6 +15,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.common import stored
+
 BLOCK_TOKENS = 1 << 19
 TASK_BYTES = 64 << 20  # read by one task, about
 
@@ -68,18 +70,22 @@ def count_document_tokens(files: DataFrame, end_id: int, token_bytes: int = 2,
         blocks = blocks.select("path", "block", "start", "bytes").repartition(
             max(files.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES)))
         found = read_ends("path", "start", "bytes")
-    found = blocks.select("path", "block", (F.col("bytes") / token_bytes).cast("int").alias("tokens"), found.alias("ends"))
+    tokens = (F.col("bytes") / token_bytes).cast("int").alias("tokens")
+    found = stored(blocks.select("path", "block", tokens, found.alias("ends")))
     base = F.col("block").cast("long") * block_tokens
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_end = F.when(F.size("ends") > 0, base + F.element_at("ends", -1))
-    is_last = F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull()
-    stitched = found.select(
-        "path", base.alias("base"), "tokens", "ends", is_last.alias("is_last"),
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("docs_before"),
-        (F.coalesce(F.last(last_end, ignorenulls=True).over(earlier), F.lit(-1)) + 1).alias("open_since"))
+    # The scan passes one short row per block; the end ids stay where they were found.
+    marks = found.select("path", "block", F.size("ends").alias("n"),
+                         F.when(F.size("ends") > 0, base + F.element_at("ends", -1)).alias("last_end"))
+    order = Window.partitionBy("path").orderBy("block")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = marks.select(
+        "path", "block", F.lead("block").over(order).isNull().alias("is_last"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("docs_before"),
+        (F.coalesce(F.last("last_end", ignorenulls=True).over(earlier), F.lit(-1)) + 1).alias("open_since"))
+    stitched = found.join(scanned, ["path", "block"])
     # The last block closes what is still open at the end of the file.
     final = F.when(F.col("is_last"), F.array("tokens")).otherwise(F.array().cast("array<int>"))
-    closed = stitched.select("path", "base", "is_last", "docs_before", "open_since", F.size("ends").alias("n_ends"),
+    closed = stitched.select("path", base.alias("base"), "docs_before", "open_since", F.size("ends").alias("n_ends"),
                              F.concat("ends", final).alias("ends"))
     spans = F.transform("ends", lambda end, k: F.struct(
         F.when(k == 0, F.col("open_since")).otherwise(F.col("base") + F.get("ends", k - 1) + 1).alias("first_token"),

@@ -3,6 +3,7 @@ import re
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import licenses, secret_scan, token_counts, url_filters
 
@@ -66,6 +67,19 @@ def test_token_files_are_read_in_blocks(spark, tmp_path):
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
+def test_one_long_file_is_counted_in_many_tasks(spark, tmp_path):
+    """A run of made-up ids, 2 after every second one."""
+    (tmp_path / "long.bin").write_bytes(np.array([5, 2] * 4000, "<u2").tobytes())
+    found = token_counts.count_document_tokens(token_counts.read_token_files(spark, str(tmp_path)), 2, 2, 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would join such small parts
+    try:
+        by_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(by_task) == 4000 > 2 * max(by_task)
+    assert found.agg(F.sum("doc_no"), F.min("n_tokens"), F.max("n_tokens")).first() == (4000 * 3999 // 2, 1, 1)
+
+
 def test_weak_parts_need_company(spark):
     """All credentials here are made up for the test."""
     account, key = "ABCD1234EFGH5678IJ", "aB3" + "xY9z" * 9
