@@ -82,7 +82,8 @@ def count_document_tokens(files: DataFrame, end_id: int, token_bytes: int = 2,
         "path", "block", F.lead("block").over(order).isNull().alias("is_last"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("docs_before"),
         (F.coalesce(F.last("last_end", ignorenulls=True).over(earlier), F.lit(-1)) + 1).alias("open_since"))
-    stitched = found.join(scanned, ["path", "block"])
+    # A shuffle by both spreads a file over all tasks; sending the end ids to the scan's rows would not.
+    stitched = found.join(scanned.hint("shuffle_hash"), ["path", "block"])
     # The last block closes what is still open at the end of the file.
     final = F.when(F.col("is_last"), F.array("tokens")).otherwise(F.array().cast("array<int>"))
     closed = stitched.select("path", base.alias("base"), "docs_before", "open_since", F.size("ends").alias("n_ends"),
