@@ -387,3 +387,16 @@ WHERE s.status = 'accepted'
 """
 
 REPORTS_AFTER_CHANGES_SQL = months_and_balances_sql(APPLY_CHANGE_BATCH_SQL)
+
+REFRESHED_BALANCES_SQL = """
+WITH later AS (SELECT id, user_id, entry_date, amount FROM (""" + APPLY_CHANGE_BATCH_SQL + """) a),
+stored AS (SELECT id, user_id, entry_date, amount FROM entries),
+changed AS ((SELECT * FROM later EXCEPT ALL SELECT * FROM stored)
+            UNION ALL (SELECT * FROM stored EXCEPT ALL SELECT * FROM later)),
+starts AS (SELECT user_id, MIN(entry_date) AS since FROM changed WHERE user_id IS NOT NULL GROUP BY user_id),
+balances AS (
+  SELECT *, CAST(SUM(amount) OVER (PARTITION BY user_id ORDER BY entry_date, id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS running_balance
+  FROM later)
+SELECT b.* FROM balances b JOIN starts s ON b.user_id = s.user_id AND b.entry_date >= s.since
+"""

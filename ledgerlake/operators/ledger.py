@@ -12,7 +12,7 @@ from ledgerlake.functions.months import month_key, month_label, parse_month, pre
 from ledgerlake.functions.money import DEFAULT_PROFILE
 from ledgerlake.functions.text import item_matches
 from ledgerlake.operators.common import balances_in_months, bounded_broadcast, ordered_prefix
-from ledgerlake.sources.tables import ENTRY_COLUMNS
+from ledgerlake.sources.tables import ENTRY_COLUMNS, TOTAL
 
 
 def owned(entries: DataFrame) -> DataFrame:
@@ -157,6 +157,20 @@ SELECT e.id, e.user_id, e.category_id, e.amount, c.name AS category_name, c.is_i
 FROM entries e LEFT JOIN categories c ON e.category_id = c.id
 """
 
+def balances_since(entries: DataFrame, day_totals: DataFrame, starts: DataFrame) -> DataFrame:
+    """Running balances of the accounts in ``starts(user_id, since)``, from that day on.
+
+    What was booked before comes from stored day totals, so no earlier entry is sorted
+    and other accounts are left out before any shuffle of the ledger."""
+    before = (day_totals.join(starts, "user_id").where("entry_date < since")
+              .groupBy("user_id").agg(F.sum("total").alias("opening")))
+    later = entries.join(starts, "user_id").where("entry_date >= since").select("id", "user_id", "entry_date", "amount")
+    sums = ordered_prefix(later, ["user_id"], value="amount", running="own")
+    balance = (F.col("own") + F.coalesce("opening", F.lit(0))).cast(TOTAL)
+    return sums.join(before, "user_id", "left").select(
+        "id", "user_id", "entry_date", "amount", balance.alias("running_balance"))
+
+
 RUNNING_BALANCE_SQL = """
 SELECT id, user_id, entry_date, amount,
   CAST(SUM(amount) OVER (PARTITION BY user_id ORDER BY entry_date, id

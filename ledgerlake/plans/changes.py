@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators import catalog, changes, reports
+from ledgerlake.operators import catalog, changes, ledger, reports
 from ledgerlake.operators.common import bounded_broadcast, max_id
 from ledgerlake.session import ensure_checkpoint_dir, new_run_id, source_output_root
 from ledgerlake.sources.snapshots import publish_table
@@ -233,6 +233,21 @@ def reports_after_changes(spark: SparkSession, tables_dir: str, run_id: str = ""
     return reports.months_and_balances(history.read(steps["additions"]), Tables(spark, tables_dir).categories)
 
 
+def refreshed_balances(spark: SparkSession, tables_dir: str, run_id: str = "") -> DataFrame:
+    """The running balances that the waiting edits, deletions and new entries may alter:
+    those of each account they touch, from the first day that they touch.
+
+    The history of this run keeps day totals, which give the balances before that day.
+    Stored balances of all other entries stay valid."""
+    name = f"refreshed/{run_id or new_run_id()}"
+    before = Tables(spark, tables_dir).history(name).keep_day_totals("day totals")
+    history, steps = _publish_in_turn(spark, tables_dir, name)
+    after = steps["additions"]
+    starts = _pin(history.changed_entries(before, after).where("user_id IS NOT NULL")
+                  .groupBy("user_id").agg(F.min("entry_date").alias("since")))
+    return ledger.balances_since(history.read(after), history.day_totals(after), starts)
+
+
 def undo_deletions(spark: SparkSession, tables_dir: str, run_id: str = "") -> DataFrame:
     """The ledger after the waiting edits, deletions and new entries were published in
     turn and the deletions then taken back. Deleted entries return as they last stood;

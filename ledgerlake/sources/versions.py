@@ -5,6 +5,10 @@ rows, and the folders that list void places: rows of those files, by file and ro
 number, which were deleted or replaced. A change so writes only the rows it adds and
 the places it makes void, however long the ledger is. Version 0 is the stored table.
 
+A history may also keep every account's total of each day. A change then writes the day
+totals of what it adds and takes away, so balances can go on from any day without the
+entries before it.
+
 Several jobs may change the ledger at once. A version's number belongs to the job that
 publishes it first. The others work out their change again, on top of that version,
 so none is lost and no id is given twice.
@@ -16,6 +20,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PLACE = T.StructType([T.StructField("file", T.LongType()), T.StructField("at", T.LongType())])
+DAY_TOTAL = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("entry_date", T.DateType()),
+                          T.StructField("total", T.DecimalType(22, 2))])
 # Void places that are sent to every task, about 50 bytes each. With more of them the
 # ledger is joined by shuffle, until it is compacted.
 BROADCAST_PLACES = 1_000_000
@@ -47,6 +54,7 @@ class Version:
     void_count: int = 0
     top_id: int | None = None  # None: the stored table's
     runs: dict[str, int] = field(default_factory=dict)  # versions of named runs so far
+    day_totals: list[str] = field(default_factory=list)  # empty: not kept
 
 
 class LedgerVersions:
@@ -138,6 +146,60 @@ class LedgerVersions:
             return version.top_id
         return self.read(self.start).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
+
+    # ----------------------------------------------------------- day totals
+
+    def changed_entries(self, before: Version, after: Version) -> DataFrame:
+        """``id``, ``user_id``, ``entry_date`` and ``amount`` of entries in which two
+        versions differ, and ``n``: how many more of them the later one has, negative for
+        fewer. Only added files are read whole; old ones only if places in them became
+        void or count again. The ledger must not have been compacted in between."""
+        if not set(before.rows) <= set(after.rows):
+            raise ValueError(f"version {after.number} no longer has the files of version {before.number}")
+        columns = ["id", "user_id", "entry_date", "amount"]
+        parts = [self.read(before).limit(0).select(*columns, F.lit(1).alias("n"))]
+        added = [path for path in after.rows if path not in before.rows]
+        if added:
+            parts.append(self.places(replace(after, rows=added), *columns).select(*columns, F.lit(1).alias("n")))
+        for valid, gone, n in ((before, after, -1), (after, before, 1)):
+            void = [path for path in gone.void if path not in valid.void]
+            if void:
+                keys = self.spark.read.schema(PLACE).parquet(*void)
+                small = gone.void_count <= BROADCAST_PLACES
+                rows = self.places(replace(valid, rows=before.rows), *columns)
+                parts.append(rows.join(F.broadcast(keys) if small else keys, ["file", "at"], "left_semi")
+                             .select(*columns, F.lit(n).alias("n")))
+        return reduce(DataFrame.unionByName, parts).groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+
+    def _write_totals(self, entries: DataFrame) -> str:
+        folder = f"{self.root}/parts/{uuid.uuid4().hex}/day_totals"
+        (entries.groupBy("user_id", "entry_date").agg(F.sum(F.col("amount") * F.col("n")).alias("total"))
+         .select(*[F.col(c.name).cast(c.dataType) for c in DAY_TOTAL]).write.parquet(folder))
+        return folder
+
+    def _with_totals(self, before: Version, after: Version) -> Version:
+        """``after`` with the day totals of its change, if ``before`` has any."""
+        if not before.day_totals:
+            return after
+        return replace(after, day_totals=[*before.day_totals, self._write_totals(self.changed_entries(before, after))])
+
+    def keep_day_totals(self, run: str | None = None) -> Version:
+        """Publish the newest version with the day totals of all its entries. From then on
+        every change adds its own. A named run that did this before gets its version again."""
+        while True:
+            newest = self.newest()
+            if run is not None and run in newest.runs:
+                return self.version(newest.runs[run])
+            totals = newest.day_totals or [self._write_totals(self.read(newest).withColumn("n", F.lit(1)))]
+            runs = newest.runs | ({run: newest.number + 1} if run is not None else {})
+            version = replace(newest, number=newest.number + 1, parent=newest.number, runs=runs, day_totals=totals)
+            if self._claim(version):
+                return version
+
+    def day_totals(self, version: Version) -> DataFrame:
+        """Each account's ``total`` of each day, in one or several parts that add up."""
+        return self.spark.read.schema(DAY_TOTAL).parquet(*version.day_totals)
+
     # -------------------------------------------------------------- changes
 
     def publish(self, change: Callable[[Version], Change], run: str | None = None,
@@ -159,7 +221,8 @@ class LedgerVersions:
             if self._claim(version):
                 return version
 
-    def _written(self, base: Version, change: Change) -> Version:
+    def _written(self, start: Version, change: Change) -> Version:
+        base = start
         folder = f"{self.root}/parts/{uuid.uuid4().hex}"
         if change.rows is not None:
             change.rows.write.parquet(f"{folder}/rows")
@@ -170,7 +233,7 @@ class LedgerVersions:
             change.void.select(*PLACE.names).write.parquet(f"{folder}/void")
             count = self.spark.read.schema(PLACE).parquet(f"{folder}/void").count()
             base = replace(base, void=[*base.void, f"{folder}/void"], void_count=base.void_count + count)
-        return base
+        return self._with_totals(start, base)
 
     def undo_deletions(self, number: int) -> Version:
         """Publish the ledger with the rows that a version deleted, as they last stood.
@@ -187,6 +250,7 @@ class LedgerVersions:
                 raise ValueError(f"the deletions of version {number} no longer stand by themselves")
             version = replace(newest, number=newest.number + 1, parent=newest.number,
                               void=[path for path in newest.void if path not in own])
+            version = self._with_totals(newest, version)
             if self._claim(version):
                 return version
 
@@ -197,6 +261,9 @@ class LedgerVersions:
             newest = self.newest()
             folder = f"{self.root}/parts/{uuid.uuid4().hex}/rows"
             self.read(newest).sortWithinPartitions(*order).write.parquet(folder)
-            version = replace(newest, number=newest.number + 1, parent=newest.number, rows=[folder], void=[], void_count=0)
+            totals = ([self._write_totals(self.day_totals(newest).select("*", F.col("total").alias("amount"), F.lit(1).alias("n")))]
+                      if newest.day_totals else [])
+            version = replace(newest, number=newest.number + 1, parent=newest.number, rows=[folder], void=[], void_count=0,
+                              day_totals=totals)
             if self._claim(version):
                 return version

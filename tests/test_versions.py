@@ -111,3 +111,27 @@ def test_four_jobs_at_once_equal_one_batch(spark, scale):
     renumbered = {r["id"]: stored_top + k for k, r in enumerate(new, 1)}
     found = [tuple(renumbered.get(r["id"], r["id"]) if c == "id" else r[c] for c in ENTRY_COLUMNS) for r in rows]
     assert names == ENTRY_COLUMNS and normalise(found) == normalise(expected)
+
+
+def test_day_totals_follow_every_change(spark, history):
+    """Totals kept by each version equal those of its entries, also after an undo."""
+    def same(version):
+        kept = history.day_totals(version).groupBy("user_id", "entry_date").agg(F.sum("total").alias("t")).where("t <> 0")
+        full = history.read(version).groupBy("user_id", "entry_date").agg(F.sum("amount").alias("t")).where("t <> 0")
+        assert sorted(map(str, kept.collect())) == sorted(map(str, full.collect()))
+
+    first = history.keep_day_totals("start")
+    same(first)
+    added = history.publish(lambda base: Change(_entries(spark, 100, 150), new_ids=True))
+    same(added)
+    deleted = history.publish(_delete(history, 3, 120))
+    same(deleted)
+    changed = {r.id: r.n for r in history.changed_entries(first, deleted).collect()}
+    assert changed == {3: -1} | {k: 1 for k in range(100, 150) if k != 120}
+    undone = history.undo_deletions(deleted.number)
+    same(undone)
+    assert [r.n for r in history.changed_entries(deleted, undone).collect()] == [1, 1]
+    same(history.compact(["id"]))
+    assert history.keep_day_totals("start") == first
+    with pytest.raises(ValueError):
+        history.changed_entries(first, history.newest())
