@@ -75,3 +75,13 @@ def test_submission_stream_restart_matches_batch(spark):
     accepted = batch.where("status = 'accepted'")
     assert ledger.count() == t.entries.count() + accepted.count()
     assert accepted.select("id").exceptAll(ledger.select("id")).count() == 0
+
+
+def test_a_backlog_is_read_by_every_core(spark):
+    from ledgerlake.streaming.sinks import BatchSink
+    work = tempfile.mkdtemp(prefix="stream-")
+    spark.createDataFrame(_rows(1, 60, "u"), ENTRIES).repartition(6).write.parquet(f"{work}/in")
+    files = len(spark.read.parquet(f"{work}/in").inputFiles())
+    rows = ledger_streams.stream_balances(spark, f"{work}/in", f"{work}/out", f"{work}/state")
+    assert rows.first()["balance"] == sum(r[5] for r in _rows(1, 60, "u") if r[1])
+    assert len(BatchSink(spark, f"{work}/out").committed()) == -(-files // spark.sparkContext.defaultParallelism)
