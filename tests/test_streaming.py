@@ -85,3 +85,12 @@ def test_a_backlog_is_read_by_every_core(spark):
     rows = ledger_streams.stream_balances(spark, f"{work}/in", f"{work}/out", f"{work}/state")
     assert rows.first()["balance"] == sum(r[5] for r in _rows(1, 60, "u") if r[1])
     assert len(BatchSink(spark, f"{work}/out").committed()) == -(-files // spark.sparkContext.defaultParallelism)
+
+
+def test_batches_save_only_changed_state(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    spark.createDataFrame(_rows(1, 60, "u"), ENTRIES).write.parquet(f"{work}/in")
+    ledger_streams.stream_balances(spark, f"{work}/in", f"{work}/out", f"{work}/state")
+    saved = [name for _, _, names in os.walk(f"{work}/state/state") for name in names]
+    assert any(name.endswith(".changelog") for name in saved)
+    assert not any(name.endswith(".zip") for name in saved)
