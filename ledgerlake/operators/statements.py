@@ -4,19 +4,24 @@ picked on a statement for editing or deletion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import money_digits_sql, money_text
 from ledgerlake.functions.months import month_key, month_start_of_key
 from ledgerlake.functions.text import item_matches, pattern_is_valid
 from ledgerlake.operators.changes import EDIT_DRAFTS_SQL, drafts
-from ledgerlake.operators.common import HEAVY_KEY_ROWS, bounded_broadcast, ordered_prefix
+from ledgerlake.operators.common import bounded_broadcast, ordered_prefix
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.operators.ledger import (balances_of_months, enrich, month_balances, owned, with_profiles,
                                          with_running_balance)
 from ledgerlake.sources.tables import TOTAL
 
+# Entries of an account's month that are filtered together for a request.
+BLOCK_ROWS = 16_384
+
 
 def formatted_amounts(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Amount and running balance as money text in each account's style."""
@@ -40,14 +45,18 @@ def monthly_statement(entries: DataFrame, categories: DataFrame, accounts: DataF
 
 
 def statement_ledger(entries: DataFrame, categories: DataFrame, accounts: DataFrame,
-                     months: DataFrame, months_probe: DataFrame | None = None) -> DataFrame:
-    """The entries of the (user_id, month) pairs of ``months`` with running balance,
-    category, month key, and the payment method blanked for accounts that do not
-    track it."""
-    rows = balances_of_months(entries, months, months_probe)
+                     months: DataFrame | None = None, months_probe: DataFrame | None = None) -> DataFrame:
+    """The entries of the (user_id, month) pairs of ``months``, or all, with running
+    balance, category, month key, and the payment method blanked for accounts that do
+    not track it. ``place`` counts an account's rows here in (entry_date, id) order."""
+    if months is None:
+        rows = ordered_prefix(owned(entries), ["user_id"], value="amount", running="running_balance",
+                              position="position")
+    else:
+        rows = balances_of_months(entries, months, months_probe)
     return _described(rows, categories, accounts).select(
         "user_id", "id", "entry_date", "item", "category_name", "is_income", "payment_method",
-        "tracks_payment", "amount", "running_balance", "month")
+        "tracks_payment", "amount", "running_balance", "month", F.col("position").alias("place"))
 
 
 def _described(rows: DataFrame, categories: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -88,46 +97,85 @@ def matching_rows(requests: DataFrame, ledger_rows: DataFrame,
     The request table is broadcast when it is small, so the ledger streams
     through the join without a shuffle; the hot account's month is split
     by adaptive skew handling otherwise."""
-    reqs = requests.where(F.col("report_month").isNotNull() & F.col("pattern_ok")).select(
-        "request_id", F.col("user_id").alias("_req_user"), F.col("report_month").alias("_req_month"),
-        "search_term", "searching", "category_names", "payment_filter", "type_filter")
-    reqs = bounded_broadcast(reqs, probe=requests_probe)
+    reqs = bounded_broadcast(_asked(requests), probe=requests_probe)
     rows = ledger_rows.join(reqs, (ledger_rows["user_id"] == reqs["_req_user"])
                             & (ledger_rows["month"] == reqs["_req_month"]), "inner")
+    return rows.where(_keeps(F.col))
+
+
+def _asked(requests: DataFrame) -> DataFrame:
+    """The month and filters of every request that can have rows."""
+    return requests.where(F.col("report_month").isNotNull() & F.col("pattern_ok")).select(
+        "request_id", F.col("user_id").alias("_req_user"), F.col("report_month").alias("_req_month"),
+        "search_term", "searching", "category_names", "payment_filter", "type_filter")
+
+
+def _keeps(entry: Callable[[str], Column]) -> Column:
+    """Whether a request's filters keep an entry, whose fields ``entry`` gives by name."""
     names = F.col("category_names")
     pf, tf = F.col("payment_filter"), F.col("type_filter")
-    keep = (
-        (~F.col("searching") | item_matches(F.col("item"), F.col("search_term")))
-        & (names.isNull() | (F.size(names) == 0)
-           | F.coalesce(F.array_contains(names, F.col("category_name")), F.lit(False)))
-        & (~(F.col("tracks_payment") & F.coalesce(pf.isin("Card", "Cash"), F.lit(False)))
-           | F.coalesce(F.col("payment_method") == pf, F.lit(False)))
-        & F.when(tf == "Income", F.coalesce(F.col("is_income"), F.lit(False)))
-           .when(tf == "Expense", F.coalesce(~F.col("is_income"), F.lit(False)))
-           .otherwise(F.lit(True)))
-    return rows.where(keep)
-
-
-def serve(requests: DataFrame, ledger_rows: DataFrame, materialise: bool = True,
-          requests_probe: DataFrame | None = None) -> DataFrame:
+    return (
+        (names.isNull() | (F.size(names) == 0)
+         | F.coalesce(F.array_contains(names, entry("category_name")), F.lit(False)))
+        & (~(entry("tracks_payment") & F.coalesce(pf.isin("Card", "Cash"), F.lit(False)))
+           | F.coalesce(entry("payment_method") == pf, F.lit(False)))
+        & F.when(tf == "Income", F.coalesce(entry("is_income"), F.lit(False)))
+           .when(tf == "Expense", F.coalesce(~entry("is_income"), F.lit(False)))
+           .otherwise(F.lit(True))
+        & (~F.col("searching") | item_matches(entry("item"), F.col("search_term"))))
+
+
+SERVED = ["id", "entry_date", "item", "category_name", "payment_method", "amount", "running_balance"]
+
+
+def serve(requests: DataFrame, ledger_rows: DataFrame, requests_probe: DataFrame | None = None,
+          block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The statement rows of every request, 0-based ``position`` in
-    (entry_date, id) order after the request's filters."""
-    # Materialise the filtered rows once (they are the output anyway), so
-    # numbering them does not run the join and the regex filters twice.
-    kept = matching_rows(requests, ledger_rows, requests_probe).select(
-        "request_id", "id", "user_id", "entry_date", "item", "category_name", "payment_method",
-        "amount", "running_balance")
-    if materialise:
-        ensure_checkpoint_dir(kept.sparkSession)
-        kept = kept.checkpoint()
-    if materialise and kept.count() <= HEAVY_KEY_ROWS:  # then no request has more
-        order = Window.partitionBy("request_id").orderBy("entry_date", "id")
-        kept = kept.withColumn("_pos", F.row_number().over(order))
-    else:
-        kept = ordered_prefix(kept, ["request_id"], position="_pos")
-    return kept.select(
-        "request_id", (F.col("_pos") - 1).alias("position"), "id", "user_id", "entry_date",
-        "item", "category_name", "payment_method", "amount", "running_balance")
+    (entry_date, id) order after the request's filters.
+
+    A busy account has many requests for months of many entries, so the answers far
+    outgrow both tables. They are never shuffled, sorted or stored: each month's entries
+    are put in order once, in blocks of ``block_rows``, and a request filters whole
+    blocks. Positions in a later block continue after what the earlier ones keep."""
+    spark = requests.sparkSession
+    ensure_checkpoint_dir(spark)
+    same_id = F.count(F.lit(1)).over(Window.partitionBy("request_id"))
+    requests = requests.withColumn("_single", F.col("request_id").isNotNull() & (same_id == 1))
+    key = ["user_id", "month", "block"]
+    blocks = (ledger_rows.withColumn("block", F.expr(f"place div {int(block_rows)}"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *key).groupBy(*key)
+              .agg(F.sort_array(F.collect_list(F.struct("place", *SERVED, "is_income", "tracks_payment")))
+                   .alias("entries")).checkpoint())
+    asked = _asked(requests.where("_single"))
+    # A month goes on in another block once in ``block_rows`` entries at most.
+    going_on = blocks.groupBy("user_id", "month").agg(F.max("block").alias("_last"), F.min("block").alias("_first"))
+    going_on = F.broadcast(going_on.where("_first < _last").drop("_first"))
+    earlier = blocks.join(going_on, ["user_id", "month"]).where("block < _last")
+    upto = Window.partitionBy("request_id").orderBy("block")
+    before = _filtered(earlier, asked, requests_probe).select(
+        "request_id", "block", F.size("kept").alias("_n")).select(
+        "request_id", F.struct(F.col("block") + 1, F.sum("_n").over(upto)).alias("_before"))
+    before = before.groupBy("request_id").agg(F.map_from_entries(F.collect_list("_before")).alias("before"))
+    answers = _filtered(blocks, asked.join(before, "request_id", "left"), requests_probe).select(
+        "request_id", "user_id", F.coalesce(F.col("before")[F.col("block")], F.lit(0)).alias("_start"),
+        F.posexplode("kept").alias("_at", "_entry"))
+    answers = answers.select("request_id", (F.col("_start") + F.col("_at")).cast("int").alias("position"),
+                             "user_id", *[F.col("_entry")[c].alias(c) for c in SERVED])
+    shared = requests.where(~F.col("_single"))
+    if not shared.isEmpty():  # requests under one id are numbered together
+        rows = blocks.select("user_id", "month", F.inline("entries"))
+        kept = matching_rows(shared, rows, requests_probe).select("request_id", "user_id", *SERVED)
+        kept = ordered_prefix(kept.checkpoint(), ["request_id"], position="_pos")
+        answers = answers.unionByName(kept.withColumn("position", F.col("_pos") - 1).drop("_pos"))
+    return answers.select("request_id", "position", "id", "user_id", *SERVED[1:])
+
+
+def _filtered(blocks: DataFrame, asked: DataFrame, requests_probe: DataFrame | None) -> DataFrame:
+    """Every request with the blocks of its month, of which ``kept`` are the entries that
+    its filters keep."""
+    asked = bounded_broadcast(asked, probe=requests_probe)
+    return blocks.join(asked, (F.col("user_id") == F.col("_req_user")) & (F.col("month") == F.col("_req_month"))
+                       ).withColumn("kept", F.filter("entries", lambda e: _keeps(lambda name: e[name])))
 
 
 def statement_totals(requests: DataFrame, entries: DataFrame, categories: DataFrame,
